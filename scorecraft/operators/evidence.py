@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecraft import TARGET
+from scorecraft.functions import isotonic
 from scorecraft.operators.binning import BinSpec, filled_value, training_bin
 
 IV_EPS = 1e-6
@@ -56,10 +56,10 @@ def woe_table(counts: DataFrame) -> DataFrame:
     return (
         counts.filter(F.col("level").isNotNull())
         .select("feature", "level", "good", "bad", g.alias("_g"), b.alias("_b"))
-        .withColumn("_G", F.sum("_g").over(per_feature))
-        .withColumn("_B", F.sum("_b").over(per_feature))
+        .withColumn("_g_total", F.sum("_g").over(per_feature))
+        .withColumn("_b_total", F.sum("_b").over(per_feature))
         .select("feature", "level", "good", "bad",
-                F.log((F.col("_g") / F.col("_G")) / (F.col("_b") / F.col("_B"))).alias("woe"))
+                F.log((F.col("_g") / F.col("_g_total")) / (F.col("_b") / F.col("_b_total"))).alias("woe"))
     )
 
 
@@ -130,49 +130,6 @@ def monotonicity(rates: DataFrame) -> DataFrame:
     return agg.select("feature", "n_bins", (F.col("_up") | F.col("_down")).alias("monotonic"), direction.alias("direction"))
 
 
-def _isotonic(bad: np.ndarray, rows: np.ndarray, rising: bool) -> list[list[int]]:
-    """Pool-adjacent-violators on pooled rates; returns the blocks of bin positions."""
-    blocks: list[list] = []  # [bad, rows, members]
-    for i in range(len(rows)):
-        blocks.append([float(bad[i]), float(rows[i]), [i]])
-        while len(blocks) > 1:
-            a, b = blocks[-2], blocks[-1]
-            ra, rb = a[0] / a[1], b[0] / b[1]
-            if (ra > rb) if rising else (ra < rb):
-                blocks[-2:] = [[a[0] + b[0], a[1] + b[1], a[2] + b[2]]]
-            else:
-                break
-    return [blk[2] for blk in blocks]
-
-
-def _rebin_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("bin").reset_index(drop=True)
-    bad = pdf["bad"].to_numpy(dtype=float)
-    rows = pdf["rows"].to_numpy(dtype=float)
-    rate = bad / rows
-    best = None
-    for rising in (True, False):
-        blocks = _isotonic(bad, rows, rising)
-        fit = np.empty(len(rows))
-        for members in blocks:
-            fit[members] = bad[members].sum() / rows[members].sum()
-        sse = float(np.sum(rows * (rate - fit) ** 2))
-        if best is None or sse < best[0]:
-            best = (sse, rising, fit)
-    _, rising, fit = best
-    out, start = [], 0
-    for i in range(1, len(rows) + 1):
-        if i == len(rows) or fit[i] != fit[start]:
-            members = list(range(start, i))
-            out.append((
-                pdf["feature"].iloc[0], len(out), int(pdf["bin"].iloc[start]), int(pdf["bin"].iloc[i - 1]),
-                int(rows[members].sum()), float(bad[members].sum() / rows[members].sum()),
-                "rising" if rising else "falling",
-            ))
-            start = i
-    return pd.DataFrame(out, columns=["feature", "new_bin", "first_bin", "last_bin", "rows", "bad_rate", "direction"])
-
-
 REBIN_SCHEMA = "feature string, new_bin int, first_bin int, last_bin int, rows long, bad_rate double, direction string"
 
 
@@ -182,9 +139,12 @@ def monotonic_rebin(rates: DataFrame) -> DataFrame:
     Both directions are fitted with pool-adjacent-violators, the one with the lower weighted squared
     error is kept (rising on a tie) and neighbours with equal fitted rate merge. Each group is one
     feature's observed bins, at most the number of bins asked for, so the grouped Pandas step holds
-    a bounded handful of rows whatever the data size.
+    a bounded handful of rows whatever the data size. The helper module is shipped with the task,
+    so executors need no copy of the package for this step.
     """
-    return rates.select("feature", "bin", "rows", "bad").groupBy("feature").applyInPandas(_rebin_group, REBIN_SCHEMA)
+    cloudpickle.register_pickle_by_value(isotonic)
+    return rates.select("feature", "bin", "rows", "bad").groupBy("feature").applyInPandas(
+        isotonic.rebin_group, REBIN_SCHEMA)
 
 
 def merged_specs(specs: dict[str, BinSpec], merged_rows: list) -> dict[str, BinSpec]:

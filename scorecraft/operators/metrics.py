@@ -1,8 +1,10 @@
 """Validation metrics on scored rows: ROC AUC, score deciles, decile KS, gains table and PSI.
 
 Every metric first reduces the rows to one row per distinct score (per group) with its good and bad
-counts, so the ordered steps work on distinct scores and the running sums go through the bucketed
-helper in ``ordered``; optional group keys (model, month) give one result per group.
+counts, so the ordered steps work on distinct scores. Optional group keys (sample side, model,
+month) give one result per group from a single job. Cut points (deciles, percentile edges) are a
+handful of doubles per group; they are computed exactly, kept on the driver under a checked bound
+and applied back as literal arrays, so the scored rows are never joined to them.
 """
 
 from __future__ import annotations
@@ -12,16 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorecraft.operators.ordered import GROUP, exact_quantiles, running_totals
+from scorecraft.operators.ordered import exact_quantiles_dict, running_totals
 
 PSI_EPS = 1e-6
+SCORE_DECIMALS = 9
+MAX_EDGE_GROUPS = 10_000
 
 
 def with_row(df: DataFrame, small: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach every row of a small, bounded table (one row, or a handful) to every row of ``df``
-    through a constant equi-join key; the small side is broadcast by size."""
-    return df.withColumn("_k", F.lit(0)).join(small.withColumn("_k", F.lit(0)), "_k", how).drop("_k")
-SCORE_DECIMALS = 9
+    """Attach every row of a one-row table to every row of ``df`` through a constant equi-join key;
+    the one-row side is broadcast."""
+    return df.withColumn("_k", F.lit(0)).join(F.broadcast(small.withColumn("_k", F.lit(0))), "_k", how).drop("_k")
 
 
 def rounded_score(c: Column) -> Column:
@@ -36,11 +39,30 @@ def score_counts(scored: DataFrame, keys: Sequence[str], score: str, label: str)
     ).withColumn("good", F.col("total") - F.col("bad"))
 
 
+def _lit_array(values: Sequence[float]) -> Column:
+    return F.array(*[F.lit(float(x)) for x in values])
+
+
+def group_edges(keys: Sequence[str], edges: dict[tuple, list[float]]) -> Column:
+    """The edge array of the row's group, as literals; null for a group without edges."""
+    if not keys:
+        e = edges.get(())
+        return _lit_array(e) if e is not None else F.lit(None).cast("array<double>")
+    expr = None
+    for key, e in edges.items():
+        cond = None
+        for k, v in zip(keys, key):
+            c = F.col(k) == F.lit(v)
+            cond = c if cond is None else cond & c
+        expr = F.when(cond, _lit_array(e)) if expr is None else expr.when(cond, _lit_array(e))
+    return F.lit(None).cast("array<double>") if expr is None else expr
+
+
 def roc_auc(scored: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "loan_status") -> DataFrame:
     """Exact AUC with ties counting one half: sum over distinct scores s of
     ``bad_s * (good below s + good_s / 2)`` over ``bad * good``. Returns keys, auc, bad, good."""
     counts = score_counts(scored, keys, score, label)
-    rows, _ = running_totals(counts, keys, "score", ["good"])
+    rows, _ = running_totals(counts, keys, ["score"], ["good"])
     gkeys = list(keys)
     terms = rows.select(
         *gkeys,
@@ -54,19 +76,25 @@ def roc_auc(scored: DataFrame, keys: Sequence[str] = (), score: str = "score", l
 
 
 def approx_roc_auc(scored: DataFrame, score: str = "score", label: str = "loan_status", bins: int = 10000) -> DataFrame:
-    """AUC through at most ``bins`` thresholds: scores are reduced to approximate quantile cut
-    points by a bounded sketch, pairs tied within one cut count one half."""
-    cuts = scored.agg(F.percentile_approx(score, [i / bins for i in range(1, bins)], 10 * bins).alias("_c"))
-    tagged = with_row(scored, cuts).select(
-        F.size(F.filter("_c", lambda c: c < F.col(score))).alias("_score"), label
-    )
+    """AUC through at most ``bins`` thresholds: approximate quantile cut points from a bounded
+    sketch, each row placed by binary search among them, and pairs in one interval counted one
+    half. bad and good are exact."""
+    from pyspark.ml.feature import Bucketizer
+
+    r = scored.agg(F.percentile_approx(score, [i / bins for i in range(1, bins)], 10 * bins).alias("_c")).first()
+    cuts = sorted({float(c) for c in (r["_c"] or [])})
+    splits = [float("-inf")] + cuts + [float("inf")]
+    tagged = Bucketizer(splits=splits, inputCol=score, outputCol="_score", handleInvalid="keep").transform(
+        scored.select(F.col(score).cast("double").alias(score), label))
     return roc_auc(tagged, (), "_score", label)
 
 
-def decile_edges(counts: DataFrame, keys: Sequence[str], q: int = 10) -> DataFrame:
-    """Distinct interpolated score quantiles at i / q per group: ``(keys, edges)``."""
-    qs = exact_quantiles(counts, keys, "score", "total", [(i, q) for i in range(q + 1)], "_e")
-    return qs.select(*keys, F.array_distinct("_e").alias("edges"))
+def decile_edges(counts: DataFrame, keys: Sequence[str], q: int = 10) -> dict[tuple, list[float]]:
+    """Distinct interpolated score quantiles at i / q per group (one group per key tuple)."""
+    qs = exact_quantiles_dict(counts, keys, "score", "total", [(i, q) for i in range(q + 1)])
+    if len(qs) > MAX_EDGE_GROUPS:
+        raise ValueError(f"{len(qs)} groups of decile edges are too many to keep as literals")
+    return {g: sorted(set(v)) for g, v in qs.items()}
 
 
 def decile_of(score: Column, edges: Column) -> Column:
@@ -75,37 +103,37 @@ def decile_of(score: Column, edges: Column) -> Column:
     return F.when(F.size(edges) < 2, F.lit(0)).otherwise(F.size(F.filter(inner, lambda e: e < score)))
 
 
-def score_deciles(scored: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "loan_status",
-                  q: int = 10) -> DataFrame:
-    """Total, bad and good rows per score decile (cut at the group's own quantiles, repeated cuts dropped)."""
-    counts = score_counts(scored, keys, score, label)
-    if keys:
-        edges = decile_edges(counts, keys, q)
-        joined = counts.join(edges, list(keys))
-    else:
-        edges = decile_edges(counts.withColumn(GROUP, F.lit(0)), [GROUP], q)
-        joined = counts.withColumn(GROUP, F.lit(0)).join(edges, [GROUP])
-    tagged = joined.withColumn("decile", decile_of(F.col("score"), F.col("edges")))
+def deciles_from_counts(counts: DataFrame, keys: Sequence[str], edges: dict[tuple, list[float]]) -> DataFrame:
+    e = group_edges(keys, edges)
+    tagged = counts.withColumn("_edges", e).withColumn("decile", decile_of(F.col("score"), F.col("_edges")))
     out = tagged.groupBy(*keys, "decile").agg(
-        F.first("edges").alias("_edges"),
+        F.first("_edges").alias("_edges"),
         F.sum("total").alias("total"), F.sum("bad").alias("bad"), F.sum("good").alias("good"),
     )
     return out.select(
-        *keys, "decile",
+        *keys, F.col("decile").cast("int").alias("decile"),
         F.col("_edges")[F.col("decile")].alias("lower"),
         F.coalesce(F.try_element_at("_edges", F.col("decile") + 2), F.col("_edges")[F.col("decile")]).alias("upper"),
-        "total", "bad", "good",
+        F.col("total").cast("long").alias("total"), F.col("bad").cast("long").alias("bad"),
+        F.col("good").cast("long").alias("good"),
         (F.size("_edges") >= 2).alias("_cut"),
     )
 
 
+def score_deciles(scored: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "loan_status",
+                  q: int = 10) -> DataFrame:
+    """Total, bad and good rows per score decile (cut at the group's own quantiles, repeated cuts dropped)."""
+    counts = score_counts(scored, keys, score, label).persist()
+    return deciles_from_counts(counts, keys, decile_edges(counts, keys, q))
+
+
 def gains_table(deciles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Cumulative bad and good shares per decile, lowest score first, and their gap."""
-    w_all = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    w_cum = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("decile").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    cb = F.try_divide(F.sum("bad").over(w_cum).cast("double"), F.sum("bad").over(w_all))
-    cg = F.try_divide(F.sum("good").over(w_cum).cast("double"), F.sum("good").over(w_all))
+    """Cumulative bad and good shares per decile, lowest score first, and their gap (one small
+    window per group over at most ten rows)."""
+    part = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    w_cum = part.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cb = F.try_divide(F.sum("bad").over(w_cum).cast("double"), F.sum("bad").over(part))
+    cg = F.try_divide(F.sum("good").over(w_cum).cast("double"), F.sum("good").over(part))
     return deciles.select(
         *keys, "decile", "total", "bad", "good",
         (F.col("bad") / F.col("total")).alias("bad_rate"),
@@ -113,10 +141,7 @@ def gains_table(deciles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ).withColumn("gap", F.abs(F.col("cum_bad_share") - F.col("cum_good_share")))
 
 
-def ks_statistic(scored: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "loan_status") -> DataFrame:
-    """Decile KS per group: the largest gap between cumulative bad and good shares, and the lowest
-    decile reaching it; null for a constant score or a one-class group."""
-    gains = gains_table(score_deciles(scored, keys, score, label), keys)
+def ks_from_gains(gains: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     agg = gains.groupBy(*keys).agg(
         F.max("gap").alias("_ks"), F.bool_and("_cut").alias("_cut"),
         F.sum("bad").alias("_b"), F.sum("good").alias("_g"),
@@ -126,77 +151,94 @@ def ks_statistic(scored: DataFrame, keys: Sequence[str] = (), score: str = "scor
     return agg.select(*keys, F.when(ok, F.col("_ks")).alias("ks"), F.when(ok, F.col("_at")).cast("int").alias("at_decile"))
 
 
-def ks_value(scored: DataFrame, score: str = "score", label: str = "loan_status") -> float | None:
-    r = ks_statistic(scored, (), score, label).first()
-    return None if r is None else r["ks"]
-
-
-def psi_edges(expected: DataFrame, score: str = "score", buckets: int = 10) -> list[float] | None:
-    """Interpolated percentiles of the expected sample at k / buckets, repeats kept.
-    The result is ``buckets + 1`` numbers, small enough to keep on the driver and reuse."""
-    counts = expected.groupBy(F.col(score).alias("score")).agg(F.count(F.lit(1)).alias("total"))
-    r = exact_quantiles(counts, (), "score", "total", [(k, buckets) for k in range(buckets + 1)], "_e").first()
-    return None if r is None else [float(x) for x in r["_e"]]
+def ks_statistic(scored: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "loan_status") -> DataFrame:
+    """Decile KS per group: the largest gap between cumulative bad and good shares, and the lowest
+    decile reaching it; null for a constant score or a one-class group."""
+    return ks_from_gains(gains_table(score_deciles(scored, keys, score, label), keys), keys)
 
 
-def psi_bucket(score: Column, edges: Sequence[float]) -> Column:
-    """Bucket k is [e_k, e_k+1); the last is closed at both ends; outside the range gives null."""
-    arr = F.array(*[F.lit(float(e)) for e in edges[1:]])
-    k = F.least(F.size(F.filter(arr, lambda e: e <= score)), F.lit(len(edges) - 2))
-    return F.when((score >= F.lit(edges[0])) & (score <= F.lit(edges[-1])), k)
+def approx_ks(scored: DataFrame, score: str = "score", label: str = "loan_status",
+              accuracy: int = 100_000) -> DataFrame:
+    """Decile KS with decile edges from a bounded quantile sketch; ends are the exact min and max."""
+    probs = [i / 10 for i in range(1, 10)]
+    r = scored.agg(F.min(score).alias("lo"), F.max(score).alias("hi"),
+                   F.percentile_approx(score, probs, accuracy).alias("mid")).first()
+    edges = {} if r["lo"] is None else {(): sorted({float(r["lo"]), *map(float, r["mid"]), float(r["hi"])})}
+    counts = score_counts(scored, (), score, label)
+    return ks_from_gains(gains_table(deciles_from_counts(counts, (), edges)))
 
 
-def psi_buckets(expected: DataFrame, actual: DataFrame, keys: Sequence[str] = (), score: str = "score",
-                buckets: int = 10, edges: Sequence[float] | None = None) -> DataFrame:
-    """Shares of the expected and actual samples per bucket of the expected percentiles.
+def edges_by_group(expected: DataFrame, keys: Sequence[str], score: str = "score",
+                   buckets: int = 10) -> dict[tuple, list[float]]:
+    """Interpolated percentiles at k / buckets (repeats kept) of the expected sample per group.
 
-    Actual values outside the expected range fall in no bucket but stay in the denominator.
-    Returns ``(keys, bucket, lower, upper, expected_share, actual_share, n_expected, n_actual)``.
+    Each group yields ``buckets + 1`` doubles; the number of groups is checked, so what reaches the
+    driver has a proven bound.
     """
-    spark = expected.sparkSession
-    if edges is None:
-        edges = psi_edges(expected, score, buckets)
-    if edges is None:
-        return None
-    exp_counts = expected.groupBy(psi_bucket(F.col(score), edges).alias("bucket")).agg(F.count(F.lit(1)).alias("_ne"))
-    n_exp = exp_counts.agg(F.sum("_ne").alias("n_expected"))
-    act_counts = actual.groupBy(*keys, psi_bucket(F.col(score), edges).alias("bucket")).agg(F.count(F.lit(1)).alias("_na"))
-    n_act = act_counts.groupBy(*keys).agg(F.sum("_na").alias("n_actual"))
-    grid = spark.createDataFrame([(k, float(edges[k]), float(edges[k + 1])) for k in range(buckets)],
-                                 "bucket int, lower double, upper double")
-    groups = with_row(n_act, grid)
-    out = with_row(
-        groups.join(act_counts.filter(F.col("bucket").isNotNull()), [*keys, "bucket"], "left")
-        .join(exp_counts.filter(F.col("bucket").isNotNull()), ["bucket"], "left"),
-        n_exp,
+    counts = expected.groupBy(*keys, F.col(score).alias("score")).agg(F.count(F.lit(1)).alias("total"))
+    qs = exact_quantiles_dict(counts, keys, "score", "total", [(k, buckets) for k in range(buckets + 1)])
+    if len(qs) > MAX_EDGE_GROUPS:
+        raise ValueError(f"{len(qs)} groups of percentile edges are too many to keep as literals")
+    return qs
+
+
+def approx_edges_by_group(expected: DataFrame, keys: Sequence[str], score: str = "score", buckets: int = 10,
+                          accuracy: int = 100_000) -> dict[tuple, list[float]]:
+    """Percentile edges from a mergeable sketch (rank error about 1 / accuracy); ends are exact."""
+    probs = [k / buckets for k in range(1, buckets)]
+    qs = expected.groupBy(*keys).agg(
+        F.min(score).alias("_lo"), F.max(score).alias("_hi"),
+        F.percentile_approx(score, probs, accuracy).alias("_mid"),
     )
+    n = qs.count()
+    if n > MAX_EDGE_GROUPS:
+        raise ValueError(f"{n} groups of percentile edges are too many to keep as literals")
+    return {
+        tuple(r[k] for k in keys): [float(r["_lo"])] + [float(x) for x in r["_mid"]] + [float(r["_hi"])]
+        for r in qs.collect()
+    }
+
+
+def bucket_in(score: Column, edges: Column, buckets: int = 10) -> Column:
+    """Bucket k is [e_k, e_k+1); the last bucket is closed at both ends; outside the range is null."""
+    upper = F.slice(edges, 2, buckets)
+    k = F.least(F.size(F.filter(upper, lambda e: e <= score)), F.lit(buckets - 1))
+    return F.when((score >= edges[0]) & (score <= edges[buckets]), k)
+
+
+def psi_shares(expected: DataFrame, actual: DataFrame, expected_keys: Sequence[str], actual_keys: Sequence[str],
+               edges: dict[tuple, list[float]], score: str = "score", buckets: int = 10) -> DataFrame:
+    """Expected and actual shares per bucket of each group's expected percentiles.
+
+    ``actual_keys`` must contain ``expected_keys``. Every bucket of every actual group appears, so an
+    empty actual bucket still contributes its term. Values outside the expected range fall in no
+    bucket but stay in the denominator. Both samples are reduced to counts per (group, bucket)
+    before anything is joined.
+    """
+    ek, ak = list(expected_keys), list(actual_keys)
+    e_col = group_edges(ek, edges)
+    exp_counts = expected.groupBy(*ek, bucket_in(F.col(score), e_col, buckets).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("_ne"))
+    n_exp = exp_counts.groupBy(*ek).agg(F.sum("_ne").alias("n_expected"))
+    act_counts = actual.groupBy(*ak, bucket_in(F.col(score), e_col, buckets).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("_na"))
+    n_act = act_counts.groupBy(*ak).agg(F.sum("_na").alias("n_actual"))
+    grid = n_act.select(*ak, "n_actual", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
+    out = grid.join(act_counts.filter(F.col("bucket").isNotNull()), [*ak, "bucket"], "left")
+    out = out.join(exp_counts.filter(F.col("bucket").isNotNull()), [*ek, "bucket"], "left")
+    out = out.join(n_exp, ek, "inner") if ek else with_row(out, n_exp)
     return out.select(
-        *keys, "bucket", "lower", "upper",
+        *ak, "bucket",
+        e_col[F.col("bucket")].alias("lower"), e_col[F.col("bucket") + 1].alias("upper"),
         (F.coalesce("_ne", F.lit(0)) / F.col("n_expected")).alias("expected_share"),
         (F.coalesce("_na", F.lit(0)) / F.col("n_actual")).alias("actual_share"),
         F.col("n_expected").cast("long").alias("n_expected"), F.col("n_actual").cast("long").alias("n_actual"),
     )
 
 
-def psi_from_buckets(shares: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """PSI per group: sum of (a - e) * ln((a + 1e-6) / (e + 1e-6))."""
+def psi_by_group(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """PSI per group from its bucket shares, with both sample sizes."""
     a, e = F.col("actual_share"), F.col("expected_share")
     term = (a - e) * F.log((a + PSI_EPS) / (e + PSI_EPS))
     return shares.groupBy(*keys).agg(
-        F.sum(term).alias("psi"), F.first("n_expected").alias("n_expected"), F.first("n_actual").alias("n_actual")
-    )
-
-
-def psi(expected: DataFrame, actual: DataFrame, score: str = "score", buckets: int = 10) -> DataFrame:
-    """One row: psi, n_expected, n_actual; psi is null when either sample is empty."""
-    spark = expected.sparkSession
-    shares = psi_buckets(expected, actual, (), score, buckets)
-    if shares is None:
-        n_act = actual.count()
-        return spark.createDataFrame([(None, 0, n_act)], "psi double, n_expected long, n_actual long")
-    out = with_row(spark.range(1).select(), psi_from_buckets(shares), how="left")
-    return out.select(
-        F.when((F.col("n_expected") > 0) & (F.col("n_actual") > 0), F.col("psi")).alias("psi"),
-        F.coalesce("n_expected", F.lit(0)).cast("long").alias("n_expected"),
-        F.coalesce("n_actual", F.lit(0)).cast("long").alias("n_actual"),
-    )
+        F.sum(term).alias("psi"), F.first("n_expected").alias("n_expected"), F.first("n_actual").alias("n_actual"))

@@ -1,26 +1,29 @@
 """Order statistics without sending a whole group to one task.
 
-Running sums, exact ranks and exact quantiles all need rows in order. A window ordered over a
-whole feature (or over all scores) would put every row of that group into one task. Instead the
-rows are first cut into order-respecting buckets whose bounds come from an approximate quantile
-sketch, each bucket is totalled, the small table of bucket totals gives each bucket its offset, and
-the final ordered window runs inside one bucket only. Bucket size is about the group size divided
-by ``n_buckets``, however large the group.
-
-Inputs are usually already reduced to one row per distinct ``(keys, value)`` with a count, so the
-work scales with the number of distinct values, not with the number of rows.
+Running sums, exact ranks and exact quantiles need rows in order. A window ordered over a whole
+group (a feature, or all scores of a model) would put that group into one task. Instead the rows
+are range-partitioned on ``(group, order)`` the way a distributed sort does it, each partition is
+totalled, and the small table of partition totals (partitions x groups rows, checked before it is
+collected) gives every partition its starting offset. The ordered window then runs inside one range
+partition only, whose size Spark's sampled range bounds keep near the table size over the partition
+count, however large a group is. Equal order values always share a partition.
+
+Inputs are usually already reduced to one row per distinct ``(group, value)`` with a count, so the
+ordered work grows with the number of distinct values rather than rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 GROUP = "_grp"
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 256
+MAX_SUMMARY_ROWS = 1_000_000
 
 
 def _with_group(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -30,139 +33,167 @@ def _with_group(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str
     return df.withColumn(GROUP, F.lit(0)), [GROUP]
 
 
-def order_buckets(
-    df: DataFrame, keys: Sequence[str], order_col: str, n_buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Tag each row with ``_bucket``: buckets follow ``order_col`` within ``keys``.
+def _partitions(df: DataFrame, n_parts: int | None) -> int:
+    if n_parts:
+        return n_parts
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
-    Bounds are approximate quantiles of ``order_col`` per key (a bounded sketch, merged map-side),
-    so buckets hold similar numbers of rows. Equal values always share a bucket.
-    """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(order_col), probs, 20 * n_buckets).alias("_bounds")
-    )
-    # One row per key holding n_buckets - 1 doubles.
-    tagged = df.join(bounds, list(keys))
-    return tagged.withColumn(
-        BUCKET, F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
-    ).drop("_bounds")
+
+def _collect_bounded(df: DataFrame, what: str) -> list:
+    n = df.count()
+    if n > MAX_SUMMARY_ROWS:
+        raise ValueError(f"{n} rows of {what} are too many to keep on the driver")
+    return df.collect()
 
 
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
-    order_col: str,
+    order_cols: Sequence[str] | str,
     measures: Sequence[str],
-    n_buckets: int = DEFAULT_BUCKETS,
-    bucket: Column | None = None,
-    tie_cols: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Inclusive running sums ``cum_<m>`` of ``measures`` along ``order_col`` within ``keys``.
-
-    Rows should be distinct in ``keys`` plus the order columns. ``bucket`` may give an
-    order-respecting bucket expression directly (for example a hash prefix); otherwise buckets come
-    from approximate quantiles of ``order_col``. Returns the rows with ``_bucket`` and the running
-    sums, and the bucket table ``(keys, _bucket, _off_<m>, _tot_<m>)``.
+    n_parts: int | None = None,
+) -> tuple[DataFrame, dict[tuple, dict[str, int]]]:
+    """Inclusive running sums ``cum_<m>`` of ``measures`` along ``order_cols`` within ``keys``.
+
+    Rows tied on ``keys`` plus ``order_cols`` are summed in an arbitrary order among themselves, so
+    callers either make the order unique or reduce ties to one row first. Returns the rows (with
+    ``_bucket`` and the running sums) and the group totals ``{key tuple: {measure: total}}``.
     """
-    df, keys = _with_group(df, keys)
-    if bucket is not None:
-        tagged = df.withColumn(BUCKET, bucket)
-    else:
-        tagged = order_buckets(df, keys, order_col, n_buckets)
-    totals = tagged.groupBy(*keys, BUCKET).agg(*[F.sum(m).alias(f"_tot_{m}") for m in measures])
-    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        BUCKET,
-        *[F.col(f"_tot_{m}") for m in measures],
-        *[F.coalesce(F.sum(f"_tot_{m}").over(before), F.lit(0)).alias(f"_off_{m}") for m in measures],
+    order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    df, gk = _with_group(df, keys)
+    parts = _partitions(df, n_parts)
+    ranged = (
+        df.repartitionByRange(parts, *[F.col(c) for c in gk + order_cols])
+        .withColumn(BUCKET, F.spark_partition_id())
+        .persist()
+    )
+    totals = ranged.groupBy(*gk, BUCKET).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+    rows = sorted(
+        _collect_bounded(totals, "partition totals"),
+        key=lambda r: (tuple((r[k] is None, r[k]) for k in gk), r[BUCKET]),
+    )
+    offsets, group_totals = [], {}
+    for r in rows:
+        g = tuple(r[k] for k in gk)
+        acc = group_totals.setdefault(g, {m: 0 for m in measures})
+        offsets.append((*g, r[BUCKET], *[acc[m] for m in measures]))
+        for m in measures:
+            acc[m] += int(r[m] or 0)
+    schema = StructType(
+        [totals.schema[k] for k in gk]
+        + [totals.schema[BUCKET]]
+        + [StructField(f"_off_{m}", LongType()) for m in measures]
     )
+    spark = df.sparkSession
+    off_df = spark.createDataFrame(offsets, schema)
     inside = (
-        Window.partitionBy(*keys, BUCKET)
-        .orderBy(order_col, *tie_cols)
+        Window.partitionBy(*gk, BUCKET).orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    rows = tagged.join(offsets.select(*keys, BUCKET, *[f"_off_{m}" for m in measures]), [*keys, BUCKET])
-    rows = rows.select(
-        *[c for c in tagged.columns],
+    # The offsets table holds one row per (group, partition), a bounded size checked above.
+    out = ranged.join(F.broadcast(off_df), [*gk, BUCKET]).select(
+        *ranged.columns,
         *[(F.col(f"_off_{m}") + F.sum(m).over(inside)).alias(f"cum_{m}") for m in measures],
     )
-    return rows, offsets
+    if not keys:
+        out = out.drop(GROUP)
+        group_totals = {(): v for v in group_totals.values()}
+    return out, group_totals
 
 
-def exact_quantiles(
+def _lerp(lo: float, hi: float, t: float) -> float:
+    """Linear interpolation, evaluated from the nearer end for accuracy."""
+    diff = hi - lo
+    return hi - diff * (1 - t) if t >= 0.5 else lo + diff * t
+
+
+def quantile_positions(n: int, fractions: Sequence[tuple[int, int]]) -> list[tuple[int, int, Fraction]]:
+    """0-based ranks (lo, hi) and interpolation weight of each quantile num / den at (n - 1) * num / den."""
+    out = []
+    for num, den in fractions:
+        pos = Fraction((n - 1) * num, den)
+        lo = pos.numerator // pos.denominator
+        frac = pos - lo
+        out.append((lo, lo + 1 if frac else lo, frac))
+    return out
+
+
+def exact_quantiles_dict(
     counts: DataFrame,
     keys: Sequence[str],
     value_col: str,
     count_col: str,
     fractions: Sequence[tuple[int, int]],
-    out_col: str = "quantiles",
     midpoint_mean: bool = False,
-    n_buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Exact interpolated quantiles from a table of distinct values and their counts.
+    n_parts: int | None = None,
+) -> dict[tuple, list[float]]:
+    """Exact interpolated quantiles per group from a table of distinct values and their counts.
 
     For each fraction ``num / den`` the quantile sits at 0-based position ``(n - 1) * num / den`` of
-    the ascending values (repeats counted), interpolated as ``lo + (hi - lo) * frac`` between the
-    neighbouring values; the position is computed in integer arithmetic. With
-    ``midpoint_mean`` a position halfway between two values gives their mean ``(lo + hi) / 2``,
-    the usual definition of a median. Returns ``keys`` plus ``out_col``, an array in the order of
-    ``fractions``; keys without rows get no row.
+    the ascending values, repeats counted, and is interpolated between its two neighbours. With
+    ``midpoint_mean`` a position halfway between two values gives their mean ``(lo + hi) / 2``.
+    Only the rows holding a wanted rank (two per fraction and group at most) reach the driver.
     """
-    counts, gkeys = _with_group(counts, keys)
-    rows, offsets = running_totals(counts, gkeys, value_col, [count_col], n_buckets)
-    n_per_key = offsets.groupBy(*gkeys).agg(F.sum(f"_tot_{count_col}").alias("_n"))
-    frac_arr = F.array(
-        *[F.struct(F.lit(i).alias("idx"), F.lit(a).alias("num"), F.lit(b).alias("den")) for i, (a, b) in enumerate(fractions)]
-    )
-    targets = (
-        n_per_key.filter(F.col("_n") > 0)
-        .select(*gkeys, "_n", F.explode(frac_arr).alias("f"))
-        .select(
-            *gkeys,
-            F.col("f.idx").alias("idx"),
-            F.col("f.den").alias("den"),
-            ((F.col("_n") - 1) * F.col("f.num")).alias("_p"),
-        )
-        .select(
-            *gkeys,
-            "idx",
-            "den",
-            (F.col("_p") - F.pmod(F.col("_p"), F.col("den").cast("long"))).cast("long").alias("_lo_num"),
-            F.pmod(F.col("_p"), F.col("den").cast("long")).alias("_rem"),
-        )
-        .withColumn("_r_lo", (F.col("_lo_num") / F.col("den")).cast("long"))
-    )
-    wanted = targets.select(*gkeys, "idx", F.lit("lo").alias("side"), F.col("_r_lo").alias("_r")).unionByName(
-        targets.filter(F.col("_rem") > 0).select(
-            *gkeys, "idx", F.lit("hi").alias("side"), (F.col("_r_lo") + 1).alias("_r")
-        )
-    )
-    # Which bucket holds each wanted rank: a join of two small tables (keys x fractions, keys x buckets).
-    located = wanted.join(
-        offsets.select(*gkeys, BUCKET, f"_off_{count_col}", f"_tot_{count_col}"), gkeys
-    ).filter(
-        (F.col(f"_off_{count_col}") <= F.col("_r"))
-        & (F.col("_r") < F.col(f"_off_{count_col}") + F.col(f"_tot_{count_col}"))
-    ).select(*gkeys, BUCKET, "idx", "side", "_r")
-    cum = f"cum_{count_col}"
-    hits = (
-        rows.join(located, [*gkeys, BUCKET])
-        .filter((F.col(cum) - F.col(count_col) <= F.col("_r")) & (F.col("_r") < F.col(cum)))
-        .groupBy(*gkeys, "idx")
-        .agg(
-            F.max(F.when(F.col("side") == "lo", F.col(value_col))).alias("_lo"),
-            F.max(F.when(F.col("side") == "hi", F.col(value_col))).alias("_hi"),
-        )
-    )
-    frac_of = targets.select(*gkeys, "idx", (F.col("_rem") / F.col("den")).alias("_frac"))
-    interp = F.when(F.col("_hi").isNull(), F.col("_lo"))
-    if midpoint_mean:
-        interp = interp.when(F.col("_frac") == 0.5, (F.col("_lo") + F.col("_hi")) / 2)
-    interp = interp.otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac"))
-    values = hits.join(frac_of, [*gkeys, "idx"]).select(*gkeys, "idx", interp.alias("_q"))
-    out = values.groupBy(*gkeys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("idx", "_q"))), lambda s: s["_q"]).alias(out_col)
-    )
-    return out if keys else out.drop(GROUP)
+    rows, totals = running_totals(counts, keys, [value_col], [count_col], n_parts)
+    gk = list(keys)
+    wanted = {}
+    for g, t in totals.items():
+        n = t[count_col]
+        if n <= 0:
+            continue
+        ranks = sorted({r for lo, hi, _ in quantile_positions(n, fractions) for r in (lo, hi)})
+        wanted[g] = ranks
+    if not wanted:
+        return {}
+    cum = F.col(f"cum_{count_col}")
+    start = cum - F.col(count_col)
+    if gk:
+        rank_schema = StructType([rows.schema[k] for k in gk] + [StructField("_ranks", ArrayType(LongType()))])
+        rank_df = rows.sparkSession.createDataFrame([(*g, r) for g, r in wanted.items()], rank_schema)
+        hits = rows.join(F.broadcast(rank_df), gk).filter(F.exists("_ranks", lambda r: (start <= r) & (r < cum)))
+    else:
+        ranks = wanted[()]
+        arr = F.array(*[F.lit(int(r)) for r in ranks])
+        hits = rows.filter(F.exists(arr, lambda r: (start <= r) & (r < cum)))
+    found: dict[tuple, list[tuple[int, int, float]]] = {}
+    for r in _collect_bounded(hits.select(*gk, value_col, count_col, f"cum_{count_col}"), "quantile hits"):
+        g = tuple(r[k] for k in gk)
+        c = int(r[f"cum_{count_col}"])
+        found.setdefault(g, []).append((c - int(r[count_col]), c, float(r[value_col])))
+    out = {}
+    for g, ranges in found.items():
+        n = totals[g][count_col]
+
+        def at(rank: int) -> float:
+            for s, e, v in ranges:
+                if s <= rank < e:
+                    return v
+            raise RuntimeError("rank not found")
+
+        vals = []
+        for lo, hi, frac in quantile_positions(n, fractions):
+            a, b = at(lo), at(hi)
+            if hi == lo or a == b:
+                vals.append(a)
+            elif midpoint_mean and frac == Fraction(1, 2):
+                vals.append((a + b) / 2)
+            else:
+                vals.append(_lerp(a, b, float(frac)))
+        out[g] = vals
+    return out
+
+
+def exact_quantiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value_col: str,
+    count_col: str,
+    fractions: Sequence[tuple[int, int]],
+    out_col: str = "quantiles",
+    midpoint_mean: bool = False,
+    n_parts: int | None = None,
+) -> DataFrame:
+    """As ``exact_quantiles_dict``, returned as a small DataFrame ``(keys, out_col)``."""
+    res = exact_quantiles_dict(counts, keys, value_col, count_col, fractions, midpoint_mean, n_parts)
+    schema = StructType([counts.schema[k] for k in keys] + [StructField(out_col, ArrayType(DoubleType()))])
+    return counts.sparkSession.createDataFrame([(*g, v) for g, v in res.items()], schema)

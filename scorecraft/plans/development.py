@@ -48,7 +48,9 @@ def label_quality_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_target_select(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.feature_target_select(applications(spark, base), FEATURES)
+    """The eleven model inputs in table order, then the target, for every application row."""
+    apps = applications(spark, base)
+    return prepare.feature_target_select(apps, [c for c in apps.columns if c in FEATURES])
 
 
 def column_roles(spark: SparkSession, base: str) -> DataFrame:
@@ -227,3 +229,16 @@ def train_scorecard(spark: SparkSession, base: str) -> DataFrame:
     rows = training_rows(spark, base)
     t = train(rows.filter(F.col("sample") == "train"))
     return coefficient_rows(t)
+
+
+def rebinned_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Scorecard trained with non-monotonic numeric bins merged to monotonic bad rates before WOE."""
+    prepare.require_two_classes(dev_sample(spark, base))
+    rows = training_rows(spark, base)
+    t = train(rows.filter(F.col("sample") == "train"), rebin=True)
+    out = [
+        (p, f, k, len(t.card.numeric[f]) if k == "numeric" else None, c, t.card.intercept)
+        for p, f, k, c in t.card.ordered
+    ]
+    return spark.createDataFrame(
+        out, "position int, feature string, kind string, n_bins int, coefficient double, intercept double")

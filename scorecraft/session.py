@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,8 +14,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     It is read from ``spark.checkpoint.dir`` (or from a directory already given to the
-    SparkContext). Jobs that cut lineage or keep streaming state need it; the library never
-    falls back to a machine-local folder.
+    SparkContext). Jobs that cut lineage or keep streaming state need it. On a cluster it must be
+    set; only a local-mode session without one gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -22,9 +23,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors before running this job"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors before running this job"
+            )
+        # In local mode the one machine is the whole cluster, so a fresh local folder is shared.
+        root = tempfile.mkdtemp(prefix="scorecraft-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)
     return root.rstrip("/")
 
