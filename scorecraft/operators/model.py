@@ -4,41 +4,85 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.classification import LogisticRegression
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft import TARGET
 
 
+def _moments(encoded: DataFrame, features: Sequence[str], label: str, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Gradient and Hessian of the summed log loss at ``beta`` (intercept first), and the loss,
+    from one aggregation over the rows: 1 + k + k(k + 1) / 2 sums for k features."""
+    xs = [F.lit(1.0)] + [F.col(f) for f in features]
+    z = F.lit(float(beta[0]))
+    for b, x in zip(beta[1:], xs[1:]):
+        z = z + F.lit(float(b)) * x
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    y = F.col(label).cast("double")
+    r = p - y
+    w = p * (F.lit(1.0) - p)
+    # log(1 + exp(z)) - y z, written to stay finite for large |z|.
+    loss = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - y * z
+    k = len(xs)
+    aggs = [F.sum(r * x).alias(f"g{i}") for i, x in enumerate(xs)]
+    aggs += [F.sum(w * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs.append(F.sum(loss).alias("loss"))
+    row = encoded.agg(*aggs).first()
+    g = np.array([row[f"g{i}"] for i in range(k)], dtype=float)
+    h = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            h[i, j] = h[j, i] = row[f"h{i}_{j}"]
+    return g, h, float(row["loss"])
+
+
 def fit_logistic(encoded: DataFrame, features: Sequence[str], label: str = TARGET,
-                 max_iter: int = 1000, tol: float = 1e-12) -> tuple[float, list[float], int]:
+                 max_iter: int = 100, tol: float = 1e-9) -> tuple[float, list[float], int]:
     """Minimise ``sum(log loss) + |w|^2 / 2`` with an unpenalised intercept on unscaled columns.
 
-    MLlib averages the loss over rows, so the same minimiser comes from ``regParam = 1 / n`` with
-    standardisation off. The optimiser aggregates gradients across executors; the rows never leave
-    them. Returns (intercept, coefficients in ``features`` order, training rows).
+    Newton's method: each step is one distributed aggregation of the gradient and Hessian (the
+    rows never leave the executors; only k + 1 + (k + 1)(k + 2) / 2 numbers reach the driver) and a
+    (k + 1)-sized solve. The objective is strictly convex, so steps are damped only when they fail
+    to decrease it; iteration stops when every gradient component is below ``tol * n``.
+    Returns (intercept, coefficients in ``features`` order, training rows).
     """
-    n = encoded.count()
+    stats = encoded.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("bad")).first()
+    n, bad = int(stats["n"]), float(stats["bad"] or 0.0)
     if n == 0:
         raise ValueError("no training rows")
-    if not features:
-        bad = encoded.agg(F.sum(label)).first()[0] or 0
-        good = n - bad
-        if bad == 0 or good == 0:
-            raise ValueError("the target needs both classes to train")
-        import math
-        return math.log(bad / good), [], n
-    vec = VectorAssembler(inputCols=list(features), outputCol="_x").transform(
-        encoded.select(*features, F.col(label).cast("double").alias("_y"))
-    )
-    lr = LogisticRegression(
-        featuresCol="_x", labelCol="_y", maxIter=max_iter, tol=tol, regParam=1.0 / n,
-        elasticNetParam=0.0, standardization=False, fitIntercept=True, family="binomial",
-    )
-    model = lr.fit(vec)
-    return float(model.intercept), [float(c) for c in model.coefficients], n
+    if bad == 0 or bad == n:
+        raise ValueError("the target needs both classes to train")
+    k = len(features)
+    beta = np.zeros(k + 1)
+    beta[0] = math.log(bad / (n - bad))
+    penalty = np.ones(k + 1)
+    penalty[0] = 0.0
+
+    def objective(moments, b):
+        return moments[2] + 0.5 * float(np.sum(penalty * b * b))
+
+    cur = _moments(encoded, features, label, beta)
+    for _ in range(max_iter):
+        g = cur[0] + penalty * beta
+        if np.max(np.abs(g)) < tol * n:
+            break
+        step = np.linalg.solve(cur[1] + np.diag(penalty), g)
+        f0, t = objective(cur, beta), 1.0
+        cand = beta - step
+        nxt = _moments(encoded, features, label, cand)
+        # A full step is taken unless it clearly raises the objective; then it is halved.
+        while objective(nxt, cand) > f0 + 1e-12 * abs(f0) and t > 1e-6:
+            t *= 0.5
+            cand = beta - t * step
+            nxt = _moments(encoded, features, label, cand)
+        moved = float(np.max(np.abs(cand - beta)))
+        beta, cur = cand, nxt
+        if moved < 1e-14 * max(1.0, float(np.max(np.abs(beta)))):
+            break
+    return float(beta[0]), [float(c) for c in beta[1:]], n
 
 
 def log_odds(intercept: float, terms: Sequence[tuple[float, Column]]) -> Column:
