@@ -18,11 +18,18 @@ from scorecraft.operators.binning import (
 )
 from scorecraft.operators.model import fit_logistic
 from scorecraft.operators.sampling import stratified_split as split_rows
+from scorecraft.plans.sql_fragments import DEVELOPMENT_SAMPLE_SQL, clean_double, numeric_long
 from scorecraft.plans.training import coefficient_rows, fit_woe, train_scorecard as train
 from scorecraft.session import cut_lineage
 from scorecraft.sources.tables import read_table
 
 KEY = "application_id"
+APPLICATION_COLUMNS = (
+    "application_id", "branch_code", "application_ts", "person_age", "person_income", "person_home_ownership",
+    "person_emp_length", "loan_intent", "loan_grade", "loan_amnt", "loan_int_rate", "loan_percent_income",
+    "cb_person_default_on_file", "cb_person_cred_hist_length", "loan_status",
+)
+DOUBLE_COLUMNS = ("person_emp_length", "loan_int_rate", "loan_percent_income")
 
 
 def applications(spark: SparkSession, base: str) -> DataFrame:
@@ -242,3 +249,77 @@ def rebinned_scorecard(spark: SparkSession, base: str) -> DataFrame:
     ]
     return spark.createDataFrame(
         out, "position int, feature string, kind string, n_bins int, coefficient double, intercept double")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+LABEL_COUNTS_SQL = """
+SELECT loan_status, count(*) AS rows, coalesce(loan_status IN (0, 1), false) AS valid
+FROM loan_applications GROUP BY loan_status
+"""
+
+FEATURE_TARGET_SQL = """
+SELECT person_age, person_income, person_home_ownership, person_emp_length, loan_intent, loan_grade, loan_amnt,
+       loan_int_rate, loan_percent_income, cb_person_default_on_file, cb_person_cred_hist_length, loan_status
+FROM loan_applications
+"""
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {clean_double(c) if c in DOUBLE_COLUMNS else c}) AS distinct_values "
+    f"FROM loan_applications"
+    for c in APPLICATION_COLUMNS
+)
+
+NUMERIC_PROFILE_SQL = f"""
+SELECT feature, count(*) AS rows, count(*) - count(x) AS nulls, min(x) AS min, max(x) AS max, avg(x) AS mean,
+       count(DISTINCT x) AS distinct_values
+FROM ({numeric_long(f"({DEVELOPMENT_SAMPLE_SQL})", "application_id")}) GROUP BY feature
+"""
+
+MEDIAN_IMPUTE_SQL = f"""
+SELECT feature, quantile_cont(x, 0.5) AS median, count(*) - count(x) AS filled
+FROM ({numeric_long(f"({DEVELOPMENT_SAMPLE_SQL})", "application_id")}) GROUP BY feature
+"""
+
+FILLED_VALUES_SQL = f"""
+SELECT v.feature, coalesce(v.x, m.median) AS x
+FROM ({numeric_long(f"({DEVELOPMENT_SAMPLE_SQL})", "application_id")}) v JOIN ({MEDIAN_IMPUTE_SQL}) m USING (feature)
+"""
+
+DROP_CONSTANT_RAW_SQL = f"""
+SELECT feature, count(DISTINCT x) AS distinct_values, count(DISTINCT x) > 1 AS kept
+FROM ({FILLED_VALUES_SQL}) GROUP BY feature
+"""
+
+QUANTILE_BINS_SQL = f"""
+SELECT feature, edges, len(edges) - 1 AS n_bins FROM (
+    SELECT feature,
+           list_sort(list_distinct(quantile_cont(x, [{", ".join(str(i / 10) for i in range(11))}]))) AS edges
+    FROM ({FILLED_VALUES_SQL}) GROUP BY feature
+)
+"""
+
+EQUAL_WIDTH_BINS_SQL = f"""
+SELECT feature,
+       CASE WHEN min(x) = max(x) OR min(x) IS NULL THEN []::DOUBLE[]
+            ELSE list_transform(range(11), lambda i: CASE WHEN i = 0 THEN min(x) - 0.001 * (max(x) - min(x))
+                                                     WHEN i = 10 THEN max(x)
+                                                     ELSE min(x) + i * (max(x) - min(x)) / 10 END) END AS edges
+FROM ({FILLED_VALUES_SQL}) GROUP BY feature
+"""
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH d AS ({DEVELOPMENT_SAMPLE_SQL}),
+c AS (SELECT loan_status, count(*) AS n FROM d GROUP BY loan_status),
+tot AS (SELECT sum(n) AS n, (3 * sum(n) + 9) // 10 AS t FROM c),
+q AS (SELECT c.loan_status, (tot.t * c.n) // tot.n AS base, (tot.t * c.n) % tot.n AS rem FROM c, tot),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, loan_status) AS rr FROM q),
+quota AS (SELECT loan_status, base + CASE WHEN rr <= (SELECT t FROM tot) - (SELECT sum(base) FROM q) THEN 1 ELSE 0 END
+          AS quota FROM r),
+o AS (SELECT application_id, loan_status,
+             row_number() OVER (PARTITION BY loan_status
+                                ORDER BY md5('42:' || CAST(application_id AS VARCHAR)), application_id) AS k
+      FROM d)
+SELECT o.application_id, o.loan_status, CASE WHEN o.k <= quota.quota THEN 'test' ELSE 'train' END AS sample
+FROM o JOIN quota USING (loan_status)
+"""

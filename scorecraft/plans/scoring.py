@@ -14,6 +14,7 @@ from scorecraft.operators import scoring as sc
 from scorecraft.operators.bundle import bundle_checks
 from scorecraft.operators.metrics import rounded_score
 from scorecraft.operators.prepare import development_sample
+from scorecraft.plans.sql_fragments import CHAMPION, scored_sql
 from scorecraft.session import scratch_path
 from scorecraft.sources.tables import read_table
 
@@ -228,3 +229,11 @@ def _exact_bin(card: sc.Scorecard, feature: str, v):
             cond = cond | (v == F.lit(lv.exact_lower))
         expr = F.when(cond, F.lit(lv.bin)) if expr is None else expr.when(cond, F.lit(lv.bin))
     return F.lit(None).cast("int") if expr is None else expr
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+SCORE_APPLICATIONS_SQL = f"""
+WITH a AS (SELECT row_number() OVER () AS rid, * FROM loan_applications)
+SELECT a.* EXCLUDE (rid), s.pd FROM a JOIN ({scored_sql("a", "rid", CHAMPION)}) s ON s.rid = a.rid
+"""

@@ -16,6 +16,7 @@ from scorecraft.operators import scoring as sc
 from scorecraft.operators.evidence import IV_EPS
 from scorecraft.operators.prepare import development_sample
 from scorecraft.operators.sampling import stratified_split
+from scorecraft.plans.sql_fragments import DEV_CHAMPION_SCORES_SQL, REQUEST_CHAMPION_SCORES_SQL, psi_sql
 from scorecraft.plans.scoring import (
     applications, champion_card, dev_scores, distinct_requests, published_cards, published_tables,
 )
@@ -362,3 +363,67 @@ def characteristic_stability(spark: SparkSession, base: str) -> DataFrame:
     term = (a - e) * F.log((a + IV_EPS) / (e + IV_EPS))
     return joined.groupBy("feature", "month").agg(
         F.sum(term).alias("csi"), F.first(F.col("_unm") / F.col("_tot")).alias("unmatched"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+ROC_AUC_SQL = f"""
+WITH c AS (SELECT score, sum(loan_status) AS bad, count(*) - sum(loan_status) AS good
+           FROM ({DEV_CHAMPION_SCORES_SQL}) GROUP BY score),
+r AS (SELECT *, sum(good) OVER (ORDER BY score ROWS UNBOUNDED PRECEDING) - good AS below FROM c)
+SELECT CASE WHEN sum(bad) > 0 AND sum(good) > 0
+            THEN sum(bad * (below + good / 2.0)) / (sum(bad) * sum(good)) END AS auc,
+       sum(bad) AS bad, sum(good) AS good
+FROM r
+"""
+
+SCORE_DECILES_SQL = f"""
+WITH s AS ({DEV_CHAMPION_SCORES_SQL}),
+e AS (SELECT list_sort(list_distinct(quantile_cont(score, [{", ".join(str(i / 10) for i in range(11))}]))) AS edges
+      FROM s),
+t AS (SELECT s.*, e.edges,
+             CASE WHEN len(e.edges) < 2 THEN 0
+                  ELSE len(list_filter(e.edges[2:len(e.edges) - 1], lambda x: x < s.score)) END AS decile
+      FROM s, e)
+SELECT decile, any_value(edges)[decile + 1] AS lower,
+       coalesce(any_value(edges)[decile + 2], any_value(edges)[decile + 1]) AS upper,
+       count(*) AS total, sum(loan_status) AS bad, count(*) - sum(loan_status) AS good
+FROM t GROUP BY decile
+"""
+
+GAINS_TABLE_SQL = f"""
+SELECT decile, total, bad, good, bad / total AS bad_rate,
+       sum(bad) OVER w / sum(bad) OVER () AS cum_bad_share,
+       sum(good) OVER w / sum(good) OVER () AS cum_good_share,
+       abs(sum(bad) OVER w / sum(bad) OVER () - sum(good) OVER w / sum(good) OVER ()) AS gap
+FROM ({SCORE_DECILES_SQL})
+WINDOW w AS (ORDER BY decile ROWS UNBOUNDED PRECEDING)
+"""
+
+KS_STATISTIC_SQL = f"""
+WITH g AS ({GAINS_TABLE_SQL})
+SELECT max(gap) AS ks, min(decile) FILTER (WHERE gap = (SELECT max(gap) FROM g)) AS at_decile FROM g
+"""
+
+PSI_BUCKETS_SQL = f"""
+SELECT bucket, lower, upper, expected_share, actual_share
+FROM ({psi_sql(f"SELECT score FROM ({DEV_CHAMPION_SCORES_SQL})", f"SELECT score FROM ({REQUEST_CHAMPION_SCORES_SQL})")})
+"""
+
+PSI_SQL = f"""
+SELECT sum((actual_share - expected_share) * ln((actual_share + 1e-6) / (expected_share + 1e-6))) AS psi,
+       any_value(n_expected) AS n_expected, any_value(n_actual) AS n_actual
+FROM ({psi_sql(f"SELECT score FROM ({DEV_CHAMPION_SCORES_SQL})", f"SELECT score FROM ({REQUEST_CHAMPION_SCORES_SQL})")})
+"""
+
+IV_RATING_SQL = """
+WITH l AS (SELECT model_id, feature, good, bad,
+                  good / sum(good) OVER (PARTITION BY model_id, feature) AS g,
+                  bad / sum(bad) OVER (PARTITION BY model_id, feature) AS b
+           FROM scorecard_levels WHERE good IS NOT NULL AND bad IS NOT NULL),
+iv AS (SELECT model_id, feature, sum((g - b) * ln((g + 1e-6) / (b + 1e-6))) AS iv FROM l GROUP BY ALL)
+SELECT k.model_id, k.feature, iv.iv,
+       CASE WHEN iv.iv IS NULL THEN NULL WHEN iv.iv < 0.02 THEN 'useless' WHEN iv.iv < 0.10 THEN 'weak'
+            WHEN iv.iv < 0.30 THEN 'good' WHEN iv.iv <= 0.50 THEN 'very strong' ELSE 'suspected leakage' END AS band
+FROM (SELECT DISTINCT model_id, feature FROM scorecard_levels) k LEFT JOIN iv USING (model_id, feature)
+"""
