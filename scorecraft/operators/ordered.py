@@ -40,10 +40,10 @@ def _partitions(df: DataFrame, n_parts: int | None) -> int:
 
 
 def _collect_bounded(df: DataFrame, what: str) -> list:
-    n = df.count()
-    if n > MAX_SUMMARY_ROWS:
-        raise ValueError(f"{n} rows of {what} are too many to keep on the driver")
-    return df.collect()
+    rows = df.limit(MAX_SUMMARY_ROWS + 1).collect()
+    if len(rows) > MAX_SUMMARY_ROWS:
+        raise ValueError(f"more than {MAX_SUMMARY_ROWS} rows of {what} are too many to keep on the driver")
+    return rows
 
 
 def running_totals(

@@ -7,6 +7,7 @@ narrow projection with no shuffle and no Python evaluation, and it works unchang
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -49,6 +50,7 @@ class Scorecard:
     n_train: int | None = None
     name: str | None = None
     version: str | None = None
+    category_rows: dict[str, int] = field(default_factory=dict)
 
     @property
     def ordered(self) -> list[tuple[int, str, str, float]]:
@@ -95,12 +97,47 @@ def load_scorecards(models: DataFrame, levels: DataFrame) -> dict[int, Scorecard
             card.methods[f] = r["method"]
         else:
             card.categorical.setdefault(f, {})[r["category"]] = (woe, r["good"], r["bad"])
+            card.category_rows[f] = card.category_rows.get(f, 0) + 1
     for card in cards.values():
         for f in card.numeric:
             card.numeric[f].sort(key=lambda lv: lv.bin)
     return cards
 
 
+def card_problems(card: Scorecard) -> list[str]:
+    """Checks a compiled scorecard must pass before it scores anything (the same rules as the
+    bundle checks, applied to the already collected model)."""
+    out = []
+    if card.format_version != 2:
+        out.append("format_version")
+    if card.target != "loan_status":
+        out.append("target")
+    positions = sorted(p for p, _, _, _ in card.features)
+    names = [f for _, f, _, _ in card.features]
+    if positions != list(range(len(positions))) or len(set(names)) != len(names):
+        out.append("feature positions")
+    for _, f, kind, coef in card.features:
+        if kind == "numeric":
+            levels = card.numeric.get(f, [])
+            if not levels or f in card.categorical:
+                out.append(f"levels of {f}")
+                continue
+            bins_ok = [lv.bin for lv in levels] == list(range(len(levels))) and all(
+                lv.lower is not None and lv.upper is not None and lv.lower < lv.upper for lv in levels
+            ) and all(a.upper == b.lower for a, b in zip(levels, levels[1:]))
+            if not bins_ok:
+                out.append(f"bins of {f}")
+        else:
+            if not card.categorical.get(f) or f in card.numeric or card.category_rows.get(f, 0) != len(card.categorical[f]) \
+                    or None in card.categorical[f]:
+                out.append(f"categories of {f}")
+        if not math.isfinite(coef):
+            out.append(f"coefficient of {f}")
+    if not math.isfinite(card.intercept):
+        out.append("intercept")
+    return out
+
+
 def champion(cards: dict[int, Scorecard], status: str = "champion") -> Scorecard:
     found = [c for c in cards.values() if c.status == status]
     if len(found) != 1:

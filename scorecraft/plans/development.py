@@ -19,8 +19,8 @@ from scorecraft.operators.binning import (
 from scorecraft.operators.model import fit_logistic
 from scorecraft.operators.sampling import stratified_split as split_rows
 from scorecraft.plans.sql_fragments import DEVELOPMENT_SAMPLE_SQL, clean_double, numeric_long
-from scorecraft.plans.training import coefficient_rows, fit_woe, train_scorecard as train
-from scorecraft.session import cut_lineage
+from scorecraft.plans.training import coefficient_rows, fit_woe, publish, train_scorecard as train
+from scorecraft.session import cut_lineage, scratch_path
 from scorecraft.sources.tables import read_table
 
 KEY = "application_id"
@@ -37,7 +37,8 @@ def applications(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dev_sample(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.development_sample(applications(spark, base))
+    """The development sample, kept in memory (spilling to disk) for the several passes a job makes."""
+    return prepare.development_sample(applications(spark, base)).persist()
 
 
 def _feature_order(spark: SparkSession, features) -> DataFrame:
@@ -231,18 +232,35 @@ def training_rows(spark: SparkSession, base: str) -> DataFrame:
     return split_rows(d, KEY, TARGET, 0.3, 42)
 
 
+def next_model_id(spark: SparkSession, base: str) -> int:
+    """An id for a newly trained model: one above the published ids."""
+    r = read_table(spark, base, "scorecard_models").agg(F.max("model_id")).first()[0]
+    return int(r or 0) + 1
+
+
 def train_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Train on the training side of the split and publish the bundle with metrics and IV."""
+    prepare.quarantined_labels(applications(spark, base)).write.mode("overwrite").parquet(
+        scratch_path(spark, "label_quarantine"))
     prepare.require_two_classes(dev_sample(spark, base))
     rows = training_rows(spark, base)
     t = train(rows.filter(F.col("sample") == "train"))
+    publish(t, rows.filter(F.col("sample") == "train"), rows.filter(F.col("sample") == "test"),
+            next_model_id(spark, base), scratch_path(spark, "trained_bundle"))
     return coefficient_rows(t)
 
 
 def rebinned_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    """Scorecard trained with non-monotonic numeric bins merged to monotonic bad rates before WOE."""
+    """Scorecard trained with non-monotonic numeric bins merged to monotonic bad rates before WOE;
+    its bundle and the old and new bins per feature are written as tables."""
     prepare.require_two_classes(dev_sample(spark, base))
     rows = training_rows(spark, base)
     t = train(rows.filter(F.col("sample") == "train"), rebin=True)
+    root = scratch_path(spark, "rebinned_bundle")
+    publish(t, rows.filter(F.col("sample") == "train"), rows.filter(F.col("sample") == "test"),
+            next_model_id(spark, base), root)
+    if t.fit.rebinned is not None:
+        t.fit.rebinned.write.mode("overwrite").parquet(f"{root}/merged_bins")
     out = [
         (p, f, k, len(t.card.numeric[f]) if k == "numeric" else None, c, t.card.intercept)
         for p, f, k, c in t.card.ordered

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft.operators import scoring as sc
-from scorecraft.operators.bundle import bundle_checks
 from scorecraft.operators.metrics import rounded_score
 from scorecraft.operators.prepare import development_sample
 from scorecraft.plans.sql_fragments import CHAMPION, scored_sql
@@ -29,11 +28,12 @@ def published_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFra
 def published_cards(spark: SparkSession, base: str, require_valid: bool = True) -> dict[int, sc.Scorecard]:
     """Every published scorecard, compiled; refuses to go on when any bundle fails its checks."""
     models, levels = published_tables(spark, base)
+    cards = sc.load_scorecards(models, levels)
     if require_valid:
-        bad = [r["model_id"] for r in bundle_checks(models, levels).filter(~F.col("valid")).collect()]
+        bad = {mid: p for mid, card in cards.items() if (p := sc.card_problems(card))}
         if bad:
-            raise ValueError(f"scorecard bundles {bad} fail their checks and cannot score")
-    return sc.load_scorecards(models, levels)
+            raise ValueError(f"scorecard bundles fail their checks and cannot score: {bad}")
+    return cards
 
 
 def champion_card(spark: SparkSession, base: str, status: str = "champion") -> sc.Scorecard:
@@ -47,7 +47,7 @@ def applications(spark: SparkSession, base: str) -> DataFrame:
 def dev_scores(spark: SparkSession, base: str, card: sc.Scorecard) -> DataFrame:
     """Development sample with the card's pd rounded to 9 decimals as ``score``."""
     d = development_sample(applications(spark, base))
-    return d.select("application_id", "loan_status", rounded_score(sc.pd_expr(card)).alias("score"))
+    return d.select("application_id", "loan_status", rounded_score(sc.pd_expr(card)).alias("score")).persist()
 
 
 def unique_requests(spark: SparkSession, base: str) -> DataFrame:

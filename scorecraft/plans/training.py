@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from scorecraft.operators import evidence as ev
 from scorecraft.operators.binning import BinSpec, fit_bins, published_edges, value_counts
-from scorecraft.operators.model import fit_logistic
-from scorecraft.operators.scoring import NumericLevel, Scorecard
+from scorecraft.operators.bundle import METRICS_SCHEMA, bundle_tables, write_bundle
+from scorecraft.operators.metrics import edges_by_group, ks_statistic, psi_by_group, psi_shares, roc_auc, rounded_score
+from scorecraft.operators.model import fit_logistic, log_odds, probability
+from scorecraft.operators.scoring import NumericLevel, Scorecard, pd_expr
 from scorecraft.session import cut_lineage
 
 
@@ -108,6 +110,7 @@ def train_scorecard(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
                     categorical: Sequence[str] = CATEGORICAL_FEATURES, label: str = TARGET,
                     q: int = 10, rebin: bool = False) -> TrainedScorecard:
     """Fit bins and WOE on ``rows``, drop constant encodings, fit the penalised regression."""
+    rows = rows.persist()
     fit = fit_woe(rows, numeric, categorical, label, q, rebin)
     encoded = cut_lineage(fit.encoded(rows, [label], fit.kept))
     intercept, coefs, n = fit_logistic(encoded, fit.kept, label)
@@ -121,3 +124,66 @@ def coefficient_rows(t: TrainedScorecard) -> DataFrame:
     return spark.createDataFrame(
         rows, "position int, feature string, kind string, coefficient double, intercept double, n_train long"
     )
+
+
+def card_tables(card: Scorecard, model_id: int, spark, status: str = "challenger",
+                name: str = "application_scorecard", version: str = "new") -> tuple[DataFrame, DataFrame]:
+    """A fitted scorecard in the published model and level table form."""
+    feats = [(p, f, k, float(c)) for p, f, k, c in card.ordered]
+    models = spark.createDataFrame(
+        [(model_id, name, version, status, card.format_version, card.target, float(card.intercept),
+          card.n_train, None, feats)],
+        "model_id long, model_name string, version string, status string, format_version int, target string, "
+        "intercept double, n_train long, trained_ts timestamp, "
+        "features array<struct<position:int,feature:string,kind:string,coefficient:double>>",
+    )
+    rows = []
+    for f, levels in card.numeric.items():
+        for lv in levels:
+            rows.append((model_id, f, "numeric", card.methods.get(f), lv.bin, lv.lower, lv.upper, lv.exact_lower,
+                         lv.exact_upper, card.medians.get(f), None, lv.good, lv.bad, lv.woe))
+    for f, cats in card.categorical.items():
+        for cat, (woe, good, bad) in cats.items():
+            rows.append((model_id, f, "categorical", None, None, None, None, None, None, None, cat, good, bad, woe))
+    levels_df = spark.createDataFrame(
+        rows,
+        "model_id long, feature string, kind string, method string, bin int, lower double, upper double, "
+        "exact_lower double, exact_upper double, median double, category string, good long, bad long, woe double",
+    )
+    return models, levels_df
+
+
+def training_pd(fit: WoeFit, card: Scorecard) -> Column:
+    """pd of a training row from its training encoding (median fill, exact edges)."""
+    return probability(log_odds(card.intercept, [(c, ev.training_encoding(f, fit.specs.get(f), fit.maps))
+                                                 for _, f, _, c in card.ordered]))
+
+
+def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, model_id: int, root: str,
+            label: str = TARGET) -> dict[str, DataFrame]:
+    """Write the bundle of a trained scorecard under ``root``: model, features, bins, woe, metrics
+    (train and test AUC and KS, score PSI) and IV, plus the monotonicity report of its bins.
+
+    Training rows are scored with their training encoding and test rows with the published
+    bins, as the fit and later scoring see them.
+    """
+    spark = train_rows.sparkSession
+    models, levels = card_tables(t.card, model_id, spark)
+    tables = bundle_tables(models, levels)
+    scored = train_rows.select(F.lit("train").alias("sample"), F.col(label),
+                               rounded_score(training_pd(t.fit, t.card)).alias("score")).unionByName(
+        test_rows.select(F.lit("test").alias("sample"), F.col(label),
+                         rounded_score(pd_expr(t.card)).alias("score"))).persist()
+    auc = {r["sample"]: r["auc"] for r in roc_auc(scored, ["sample"], "score", label).collect()}
+    ks = {r["sample"]: r["ks"] for r in ks_statistic(scored, ["sample"], "score", label).collect()}
+    train_s, test_s = scored.filter(F.col("sample") == "train"), scored.filter(F.col("sample") == "test")
+    edges = edges_by_group(train_s, (), "score", 10)
+    psi_rows = psi_by_group(psi_shares(train_s, test_s, (), (), edges, "score", 10), ()).collect() if edges else []
+    values = [("auc_train", auc.get("train")), ("auc_test", auc.get("test")), ("ks_train", ks.get("train")),
+              ("ks_test", ks.get("test")), ("psi", psi_rows[0]["psi"] if psi_rows else None)]
+    tables["metrics"] = spark.createDataFrame([(model_id, k, v) for k, v in values], METRICS_SCHEMA)
+    tables["iv"] = t.fit.iv().select(F.lit(model_id).cast("long").alias("model_id"), "feature", "iv")
+    write_bundle(tables, root)
+    ev.monotonicity(t.fit.bad_rates()).write.mode("overwrite").parquet(f"{root}/monotonicity")
+    scored.unpersist()
+    return tables

@@ -67,7 +67,8 @@ def approx_ks_statistic(spark: SparkSession, base: str) -> DataFrame:
 
 def _request_scores(spark: SparkSession, base: str, card: sc.Scorecard) -> DataFrame:
     reqs = distinct_requests(spark, base)
-    return reqs.select("request_id", "request_ts", m.rounded_score(sc.pd_expr(card, reqs.columns)).alias("score"))
+    return reqs.select(
+        "request_id", "request_ts", m.rounded_score(sc.pd_expr(card, reqs.columns)).alias("score")).persist()
 
 
 def psi_buckets(spark: SparkSession, base: str) -> DataFrame:
@@ -99,7 +100,8 @@ def approx_score_psi(spark: SparkSession, base: str) -> DataFrame:
 
 def split_sample(spark: SparkSession, base: str) -> DataFrame:
     """Development sample with ``sample`` = train or test (seeded stratified 70/30 split)."""
-    return stratified_split(development_sample(applications(spark, base)), "application_id", LABEL, 0.3, 42)
+    d = development_sample(applications(spark, base)).persist()
+    return stratified_split(d, "application_id", LABEL, 0.3, 42)
 
 
 def model_scores(rows: DataFrame, cards: dict[int, sc.Scorecard], keep: list[str]) -> DataFrame:
@@ -135,7 +137,7 @@ def split_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
 def validate_model(spark: SparkSession, base: str) -> DataFrame:
     card = champion_card(spark, base)
     rows = split_sample(spark, base)
-    scored = rows.select("sample", LABEL, m.rounded_score(sc.pd_expr(card)).alias("score"))
+    scored = rows.select("sample", LABEL, m.rounded_score(sc.pd_expr(card)).alias("score")).persist()
     out = _one_row(spark, split_metrics(scored, []))
     return out.select("auc_train", "auc_test", "ks_train", "ks_test", "psi")
 
@@ -166,7 +168,7 @@ def overfit_gap(spark: SparkSession, base: str) -> DataFrame:
 
 def _per_model_split(spark: SparkSession, base: str) -> DataFrame:
     cards = published_cards(spark, base)
-    return model_scores(split_sample(spark, base), cards, ["sample", LABEL])
+    return model_scores(split_sample(spark, base), cards, ["sample", LABEL]).persist()
 
 
 def _model_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -264,7 +266,7 @@ def model_acceptance_review(spark: SparkSession, base: str) -> DataFrame:
 
     card = champion_card(spark, base)
     rows = split_sample(spark, base)
-    scored = rows.select("sample", LABEL, m.rounded_score(sc.pd_expr(card)).alias("score"))
+    scored = rows.select("sample", LABEL, m.rounded_score(sc.pd_expr(card)).alias("score")).persist()
     v = split_metrics(scored, []).first()
     train = rows.filter(F.col("sample") == "train")
     feats = [f for _, f, _, _ in card.ordered]
@@ -320,7 +322,7 @@ def distinct_requests_scored(spark: SparkSession, base: str, card: sc.Scorecard)
     reqs = distinct_requests(spark, base)
     return reqs.select(
         "request_id", F.trunc(F.to_date(F.col("request_ts")), "month").alias("month"),
-        m.rounded_score(sc.pd_expr(card, reqs.columns)).alias("score"))
+        m.rounded_score(sc.pd_expr(card, reqs.columns)).alias("score")).persist()
 
 
 def _level_of(card: sc.Scorecard, feature: str, kind: str):
