@@ -46,7 +46,10 @@ def _feature_order(spark: SparkSession, features) -> DataFrame:
 
 
 def development_sample(spark: SparkSession, base: str) -> DataFrame:
-    """Latest record per application with a valid 0/1 label, NaN as null."""
+    """Latest record per application with a valid 0/1 label, NaN as null. Records left out for
+    their label are counted per label value in a quarantine table."""
+    prepare.quarantined_labels(applications(spark, base)).write.mode("overwrite").parquet(
+        scratch_path(spark, "label_quarantine"))
     return dev_sample(spark, base)
 
 

@@ -97,6 +97,7 @@ def write_scored_csv(scored: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timeZone", "UTC")
         .option("lineSep", "\n")
         .csv(path)
     )
@@ -111,6 +112,7 @@ def read_scored_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("multiLine", True)
         .option("nullValue", "")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timeZone", "UTC")
         .option("enforceSchema", False)
         .csv(path)
     )
