@@ -147,18 +147,19 @@ def bundle_checks(models: DataFrame, levels: DataFrame, target: str = "loan_stat
     )
     lv = levels.select("model_id", "feature", F.col("kind").alias("lkind"), "bin", "lower", "upper", "category")
     # Level checks per listed feature.
-    nxt = F.lead("lower").over(
-        Window.partitionBy("model_id", "feature").orderBy("bin")
-    )
-    numeric_lv = lv.filter(F.col("lkind") == "numeric").withColumn("_next_lower", nxt).withColumn(
-        "_rn", F.row_number().over(
-            Window.partitionBy("model_id", "feature").orderBy("bin")
-        ) - 1
+    # Null edges or bin numbers fail a check rather than being skipped by bool_and.
+    by_bin = Window.partitionBy("model_id", "feature").orderBy("bin")
+    numeric_lv = lv.filter(F.col("lkind") == "numeric").select(
+        "model_id", "feature", "bin", "lower", "upper",
+        F.lead("lower").over(by_bin).alias("_next_lower"),
+        F.lead(F.lit(True)).over(by_bin).isNull().alias("_last"),
+        (F.row_number().over(by_bin) - 1).alias("_rn"),
     )
     bins_ok = numeric_lv.groupBy("model_id", "feature").agg(
         F.bool_and(
-            (F.col("bin") == F.col("_rn")) & (F.col("lower") < F.col("upper"))
-            & (F.col("_next_lower").isNull() | (F.col("_next_lower") == F.col("upper")))
+            F.coalesce(F.col("bin") == F.col("_rn"), F.lit(False))
+            & F.coalesce(F.col("lower") < F.col("upper"), F.lit(False))
+            & (F.col("_last") | F.coalesce(F.col("_next_lower") == F.col("upper"), F.lit(False)))
         ).alias("_bins_ok")
     )
     cats_ok = lv.filter(F.col("lkind") == "categorical").groupBy("model_id", "feature").agg(

@@ -37,7 +37,12 @@ def published_cards(spark: SparkSession, base: str, require_valid: bool = True)
 
 
 def champion_card(spark: SparkSession, base: str, status: str = "champion") -> sc.Scorecard:
-    return sc.champion(published_cards(spark, base), status)
+    """The scorecard with the given status, compiled; refuses to go on when its bundle fails a check."""
+    card = sc.champion(published_cards(spark, base, require_valid=False), status)
+    problems = sc.card_problems(card)
+    if problems:
+        raise ValueError(f"scorecard bundle {card.model_id} fails its checks and cannot score: {problems}")
+    return card
 
 
 def applications(spark: SparkSession, base: str) -> DataFrame:
