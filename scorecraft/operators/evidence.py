@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scorecraft import TARGET
 from scorecraft.functions import isotonic
+from scorecraft.functions import sqltext as sq
 from scorecraft.operators.binning import BinSpec, filled_value, training_bin
 
 IV_EPS = 1e-6
@@ -192,20 +193,29 @@ class WoeMaps:
         return maps
 
 
-def training_encoding(feature: str, spec: BinSpec | None, maps: WoeMaps) -> Column:
-    """Encoded training value: numeric median-filled value on exact edges, category by exact text;
-    anything unmapped, and every row of a skipped feature, is 0."""
+def training_encoding_sql(feature: str, spec: BinSpec | None, maps: WoeMaps) -> str:
+    """Encoded training value as Spark SQL: numeric median-filled value on exact edges, category
+    by exact text; anything unmapped, and every row of a skipped feature, is 0."""
     if spec is not None:
         if spec.method == "skip":
-            return F.lit(0.0)
-        v = filled_value(feature, spec.median)
+            return "0.0D"
+        v = sq.clean_double(feature)
+        if spec.median is not None:
+            v = f"coalesce({v}, {sq.double(spec.median)})"
         woe = maps.numeric.get(feature, {})
-        expr = F.when(v.isNull() | (v < spec.edges[0]) | (v > spec.edges[-1]), F.lit(0.0))
-        for i in range(1, len(spec.edges) - 1):
-            expr = expr.when(v <= spec.edges[i], F.lit(woe.get(i - 1, 0.0)))
-        return expr.otherwise(F.lit(woe.get(spec.n_bins - 1, 0.0)))
+        outside = f"{v} IS NULL OR {v} < {sq.double(spec.edges[0])} OR {v} > {sq.double(spec.edges[-1])}"
+        branches = [(outside, "0.0D")] + [
+            (f"{v} <= {sq.double(spec.edges[i])}", sq.double(woe.get(i - 1, 0.0))) for i in range(1, len(spec.edges) - 1)
+        ]
+        return sq.case(branches, sq.double(woe.get(spec.n_bins - 1, 0.0)))
     cats = maps.categorical.get(feature, {})
     if not cats:
-        return F.lit(0.0)
-    lookup = F.create_map(*[x for k, w in cats.items() for x in (F.lit(k), F.lit(w))])
-    return F.coalesce(F.try_element_at(lookup, F.col(feature).cast("string")), F.lit(0.0))
+        return "0.0D"
+    lookup = "map(" + ", ".join(f"{sq.text(k)}, {sq.double(w)}" for k, w in cats.items()) + ")"
+    return f"coalesce(try_element_at({lookup}, CAST({sq.ident(feature)} AS STRING)), 0.0D)"
+
+
+def training_encoding(feature: str, spec: BinSpec | None, maps: WoeMaps) -> Column:
+    """Encoded training value: numeric median-filled value on exact edges, category by exact text;
+    anything unmapped, and every row of a skipped feature, is 0."""
+    return F.expr(training_encoding_sql(feature, spec, maps))

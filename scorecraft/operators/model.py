@@ -11,26 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft import TARGET
+from scorecraft.functions import sqltext as sq
 
 
 def _moments(encoded: DataFrame, features: Sequence[str], label: str, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Gradient and Hessian of the summed log loss at ``beta`` (intercept first), and the loss,
-    from one aggregation over the rows: 1 + k + k(k + 1) / 2 sums for k features."""
-    xs = [F.lit(1.0)] + [F.col(f) for f in features]
-    z = F.lit(float(beta[0]))
-    for b, x in zip(beta[1:], xs[1:]):
-        z = z + F.lit(float(b)) * x
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    y = F.col(label).cast("double")
-    r = p - y
-    w = p * (F.lit(1.0) - p)
-    # log(1 + exp(z)) - y z, written to stay finite for large |z|.
-    loss = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - y * z
+    from one aggregation over the rows: 1 + k + k(k + 1) / 2 sums for k features.
+
+    The log-odds and probability are projected once per row and the sums are stated as SQL text,
+    so building each step's plan costs a handful of calls into the JVM rather than hundreds.
+    """
+    cols = [f"`{f}`" for f in features]
+    z = " + ".join([sq.double(beta[0])] + [f"{sq.double(b)} * {c}" for b, c in zip(beta[1:], cols)])
+    rows = encoded.selectExpr(*cols, f"CAST(`{label}` AS DOUBLE) AS _y", f"{z} AS _z").selectExpr(
+        *cols, "_y", "_z", "1.0D / (1.0D + exp(-_z)) AS _p")
+    xs = ["1.0D"] + cols
     k = len(xs)
-    aggs = [F.sum(r * x).alias(f"g{i}") for i, x in enumerate(xs)]
-    aggs += [F.sum(w * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs.append(F.sum(loss).alias("loss"))
-    row = encoded.agg(*aggs).first()
+    aggs = [f"sum((_p - _y) * {x}) AS g{i}" for i, x in enumerate(xs)]
+    aggs += [f"sum(_p * (1.0D - _p) * {xs[i]} * {xs[j]}) AS h{i}_{j}" for i in range(k) for j in range(i, k)]
+    # log(1 + exp(z)) - y z, written to stay finite for large |z|.
+    aggs.append("sum(greatest(_z, 0.0D) + log1p(exp(-abs(_z))) - _y * _z) AS loss")
+    row = rows.selectExpr(*aggs).first()
     g = np.array([row[f"g{i}"] for i in range(k)], dtype=float)
     h = np.zeros((k, k))
     for i in range(k):

@@ -14,8 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorecraft.functions import sqltext as sq
 from scorecraft.functions.columns import nan_to_null
-from scorecraft.operators.model import log_odds, probability
 
 MAX_LEVELS_PER_MODEL = 100_000
 MAX_MODELS = 1_000
@@ -149,94 +149,112 @@ def clean_numeric(col: str) -> Column:
     return nan_to_null(F.col(col).cast("double"))
 
 
-def numeric_woe(card: Scorecard, feature: str, value: Column | None = None) -> Column:
+def _numeric_chain(card: Scorecard, feature: str, value) -> str:
+    """WOE of the published bin ``lower < v <= upper`` as SQL; null when no bin matches."""
+    v = sq.clean_double(feature)
+    return sq.case([(f"{v} > {sq.double(lv.lower)} AND {v} <= {sq.double(lv.upper)}", value(lv))
+                    for lv in card.numeric.get(feature, [])])
+
+
+def _numeric_woe_sql(card: Scorecard, feature: str) -> str:
+    return f"CAST({_numeric_chain(card, feature, lambda lv: sq.double(lv.woe))} AS DOUBLE)"
+
+
+def _numeric_bin_sql(card: Scorecard, feature: str) -> str:
+    return f"CAST({_numeric_chain(card, feature, lambda lv: str(int(lv.bin)))} AS INT)"
+
+
+def numeric_woe(card: Scorecard, feature: str) -> Column:
     """WOE of the published bin ``lower < value <= upper``; null when no bin matches or its WOE is null."""
-    v = clean_numeric(feature) if value is None else value
-    expr = None
-    for lv in card.numeric.get(feature, []):
-        cond = (v > F.lit(lv.lower)) & (v <= F.lit(lv.upper))
-        w = F.lit(lv.woe) if lv.woe is not None else F.lit(None).cast("double")
-        expr = F.when(cond, w) if expr is None else expr.when(cond, w)
-    return F.lit(None).cast("double") if expr is None else expr
+    return F.expr(_numeric_woe_sql(card, feature))
 
 
-def numeric_bin(card: Scorecard, feature: str, value: Column | None = None) -> Column:
+def numeric_bin(card: Scorecard, feature: str) -> Column:
     """Published bin number of the value, null when no bin matches."""
-    v = clean_numeric(feature) if value is None else value
-    expr = None
-    for lv in card.numeric.get(feature, []):
-        cond = (v > F.lit(lv.lower)) & (v <= F.lit(lv.upper))
-        expr = F.when(cond, F.lit(lv.bin)) if expr is None else expr.when(cond, F.lit(lv.bin))
-    return F.lit(None).cast("int") if expr is None else expr
+    return F.expr(_numeric_bin_sql(card, feature))
 
 
-def _category_map(card: Scorecard, feature: str, with_null_woe: bool = False) -> Column | None:
+def _category_map_sql(card: Scorecard, feature: str, with_null_woe: bool = False) -> str | None:
     items = [(k, w) for k, (w, _, _) in card.categorical.get(feature, {}).items() if k is not None]
     if not with_null_woe:
         items = [(k, w) for k, w in items if w is not None]
     if not items:
         return None
-    return F.create_map(*[x for k, w in items for x in (F.lit(k), F.lit(w).cast("double") if w is not None else F.lit(None).cast("double"))])
+    return "map(" + ", ".join(f"{sq.text(k)}, {sq.double(w)}" for k, w in items) + ")"
+
+
+def _categorical_woe_sql(card: Scorecard, feature: str) -> str:
+    lookup = _category_map_sql(card, feature)
+    if lookup is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"try_element_at({lookup}, CAST({sq.ident(feature)} AS STRING))"
 
 
 def categorical_woe(card: Scorecard, feature: str) -> Column:
     """WOE of the level whose category equals the text exactly; null for null or unseen text."""
-    lookup = _category_map(card, feature)
-    if lookup is None:
-        return F.lit(None).cast("double")
-    return F.try_element_at(lookup, F.col(feature).cast("string"))
+    return F.expr(_categorical_woe_sql(card, feature))
+
+
+def _raw_woe_sql(card: Scorecard, feature: str) -> str:
+    if card.kind(feature) == "numeric":
+        return _numeric_woe_sql(card, feature)
+    return _categorical_woe_sql(card, feature)
 
 
 def raw_woe(card: Scorecard, feature: str) -> Column:
-    return numeric_woe(card, feature) if card.kind(feature) == "numeric" else categorical_woe(card, feature)
+    return F.expr(_raw_woe_sql(card, feature))
+
+
+def _scoring_woe_sql(card: Scorecard, feature: str, present: Sequence[str] | None = None) -> str:
+    if present is not None and feature not in present:
+        return "0.0D"
+    return f"coalesce({_raw_woe_sql(card, feature)}, 0.0D)"
 
 
 def scoring_woe(card: Scorecard, feature: str, present: Sequence[str] | None = None) -> Column:
     """The value scoring uses: the level's WOE, or 0 for null, NaN, unmatched or null-WOE values.
     A model feature absent from the input columns is 0."""
-    if present is not None and feature not in present:
-        return F.lit(0.0)
-    return F.coalesce(raw_woe(card, feature), F.lit(0.0))
+    return F.expr(_scoring_woe_sql(card, feature, present))
 
 
-def training_path_woe(card: Scorecard, feature: str) -> Column:
-    """How training rows were encoded: null or NaN take the stored median, exact edges, the first
-    bin also holding its exact lower edge; no bin or a null WOE gives 0."""
+def _training_chain(card: Scorecard, feature: str, value) -> list[tuple[str, str]]:
     med = card.medians.get(feature)
-    v = clean_numeric(feature)
+    v = sq.clean_double(feature)
     if med is not None:
-        v = F.coalesce(v, F.lit(float(med)))
-    expr = None
-    levels = card.numeric.get(feature, [])
-    for i, lv in enumerate(levels):
-        cond = (v > F.lit(lv.exact_lower)) & (v <= F.lit(lv.exact_upper))
+        v = f"coalesce({v}, {sq.double(med)})"
+    branches = []
+    for i, lv in enumerate(card.numeric.get(feature, [])):
+        lo, hi = sq.double(lv.exact_lower), sq.double(lv.exact_upper)
+        cond = f"({v} > {lo} AND {v} <= {hi})"
         if i == 0:
-            cond = cond | (v == F.lit(lv.exact_lower))
-        w = F.lit(lv.woe) if lv.woe is not None else F.lit(0.0)
-        expr = F.when(cond, w) if expr is None else expr.when(cond, w)
-    return F.lit(0.0) if expr is None else F.coalesce(expr, F.lit(0.0))
+            cond = f"({cond} OR {v} = {lo})"
+        branches.append((cond, value(lv)))
+    return branches
+
+
+def training_path_woe(card: Scorecard, feature: str) -> Column:
+    """How training rows were encoded: null or NaN take the stored median, exact edges, the first
+    bin also holding its exact lower edge; no bin or a null WOE gives 0."""
+    branches = _training_chain(card, feature, lambda lv: sq.double(lv.woe if lv.woe is not None else 0.0))
+    if not branches:
+        return F.lit(0.0)
+    return F.expr(f"coalesce({sq.case(branches)}, 0.0D)")
 
 
 def training_path_bin(card: Scorecard, feature: str) -> Column:
-    med = card.medians.get(feature)
-    v = clean_numeric(feature)
-    if med is not None:
-        v = F.coalesce(v, F.lit(float(med)))
-    expr = None
-    for i, lv in enumerate(card.numeric.get(feature, [])):
-        cond = (v > F.lit(lv.exact_lower)) & (v <= F.lit(lv.exact_upper))
-        if i == 0:
-            cond = cond | (v == F.lit(lv.exact_lower))
-        expr = F.when(cond, F.lit(lv.bin)) if expr is None else expr.when(cond, F.lit(lv.bin))
-    return F.lit(None).cast("int") if expr is None else expr
+    return F.expr(f"CAST({sq.case(_training_chain(card, feature, lambda lv: str(int(lv.bin))))} AS INT)")
+
+
+def _z_sql(card: Scorecard, present: Sequence[str] | None = None) -> str:
+    return sq.weighted_sum(card.intercept, [(c, _scoring_woe_sql(card, f, present)) for _, f, _, c in card.ordered])
 
 
 def z_expr(card: Scorecard, present: Sequence[str] | None = None) -> Column:
-    return log_odds(card.intercept, [(c, scoring_woe(card, f, present)) for _, f, _, c in card.ordered])
+    return F.expr(_z_sql(card, present))
 
 
 def pd_expr(card: Scorecard, present: Sequence[str] | None = None) -> Column:
-    return probability(z_expr(card, present))
+    return F.expr(sq.logistic(_z_sql(card, present)))
 
 
 def score(df: DataFrame, card: Scorecard, out: str = "pd") -> DataFrame:
@@ -269,8 +287,9 @@ def neutral_reason(card: Scorecard, feature: str) -> Column:
         matched = numeric_bin(card, feature).isNotNull()
     else:
         v = F.col(feature)
-        lookup = _category_map(card, feature, with_null_woe=True)
-        matched = F.lit(False) if lookup is None else F.map_contains_key(lookup, F.col(feature).cast("string"))
+        lookup = _category_map_sql(card, feature, with_null_woe=True)
+        matched = F.lit(False) if lookup is None else F.expr(
+            f"map_contains_key({lookup}, CAST({sq.ident(feature)} AS STRING))")
         matched = F.coalesce(matched, F.lit(False))
     return (
         F.when(v.isNull(), F.lit("null"))

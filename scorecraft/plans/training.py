@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
+from scorecraft.functions import sqltext as sq
 from scorecraft.operators import evidence as ev
 from scorecraft.operators.binning import BinSpec, fit_bins, published_edges, value_counts
 from scorecraft.operators.bundle import METRICS_SCHEMA, bundle_tables, write_bundle
 from scorecraft.operators.metrics import edges_by_group, ks_statistic, psi_by_group, psi_shares, roc_auc, rounded_score
-from scorecraft.operators.model import fit_logistic, log_odds, probability
+from scorecraft.operators.model import fit_logistic
 from scorecraft.operators.scoring import NumericLevel, Scorecard, pd_expr
 from scorecraft.session import cut_lineage
 
@@ -157,8 +158,8 @@ def card_tables(card: Scorecard, model_id: int, spark, status: str = "challenger
 
 def training_pd(fit: WoeFit, card: Scorecard) -> Column:
     """pd of a training row from its training encoding (median fill, exact edges)."""
-    return probability(log_odds(card.intercept, [(c, ev.training_encoding(f, fit.specs.get(f), fit.maps))
-                                                 for _, f, _, c in card.ordered]))
+    return F.expr(sq.logistic(sq.weighted_sum(
+        card.intercept, [(c, ev.training_encoding_sql(f, fit.specs.get(f), fit.maps)) for _, f, _, c in card.ordered])))
 
 
 def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, model_id: int, root: str,
