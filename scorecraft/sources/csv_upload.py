@@ -38,6 +38,8 @@ FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER_RE = r"^[+-]?[0-9]+$"
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Files whose headers (one short row each, a few hundred bytes) are broadcast to every line.
+MAX_BROADCAST_FILES = 100_000
 
 
 def clean_text(line: Column) -> Column:
@@ -56,13 +58,22 @@ def split_fields(text: Column) -> Column:
     return F.transform(F.split(text, FIELD_SPLIT, -1), unquote)
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
+def with_headers(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """Data lines (blank ones skipped) with their file's header and fields split:
-    ``file_name, line_no, header, fields``."""
+    ``file_name, line_no, header, fields``.
+
+    The header table has one row per file. When the files are few enough (counted first, a scan
+    of first lines only) it is broadcast, so the data lines are not shuffled at all and one very
+    large file is no hotter than any other. Beyond that bound it is a shuffle join on file_name,
+    where adaptive execution splits the partition of an oversized file.
+    """
     cleaned = lines.select("file_name", "line_no", clean_text(F.col("line")).alias("text"))
     headers = cleaned.filter(F.col("line_no") == 1).select(
         "file_name", F.transform(split_fields(F.col("text")), lambda h: F.trim(h)).alias("header"))
     data = cleaned.filter((F.col("line_no") > 1) & (F.length(F.trim("text")) > 0))
+    n_files = lines.filter(F.col("line_no") == 1).limit(max_broadcast_files + 1).count()
+    if n_files <= max_broadcast_files:
+        headers = F.broadcast(headers)
     return data.join(headers, "file_name").select(
         "file_name", "line_no", "header", split_fields(F.col("text")).alias("fields"))
 

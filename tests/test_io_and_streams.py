@@ -58,6 +58,18 @@ def test_csv_lines_parse_by_header(spark):
     assert types["loan_intent"] == "string"
 
 
+
+def test_header_join_is_the_same_broadcast_or_shuffled(spark):
+    lines = read_table(spark, data_dir("sf0.001"), "application_csv_lines")
+    cols = ["file_name", "line_no", "header", "fields"]
+    broadcast = cu.with_headers(lines)
+    shuffled = cu.with_headers(lines, max_broadcast_files=0)
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r[0], r[1], tuple(r[2]), tuple(r[3])) for r in broadcast.select(cols).collect())
+    want = sorted((r[0], r[1], tuple(r[2]), tuple(r[3])) for r in shuffled.select(cols).collect())
+    assert got == want and len(got) > 0
+
+
 def _request_rows(start, ids, received_delay):
     out = []
     for k, rid in enumerate(ids):
