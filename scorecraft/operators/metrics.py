@@ -61,7 +61,11 @@ def group_edges(keys: Sequence[str], edges: dict[tuple, list[float]]) -> Column:
 def roc_auc(scored: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "loan_status") -> DataFrame:
     """Exact AUC with ties counting one half: sum over distinct scores s of
     ``bad_s * (good below s + good_s / 2)`` over ``bad * good``. Returns keys, auc, bad, good."""
-    counts = score_counts(scored, keys, score, label)
+    return auc_from_counts(score_counts(scored, keys, score, label), keys)
+
+
+def auc_from_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``roc_auc`` from the distinct-score table of ``score_counts``."""
     rows, _ = running_totals(counts, keys, ["score"], ["good"])
     gkeys = list(keys)
     terms = rows.select(
@@ -168,6 +172,26 @@ def approx_ks(scored: DataFrame, score: str = "score", label: str = "loan_status
     return ks_from_gains(gains_table(deciles_from_counts(counts, (), edges)))
 
 
+def side_metrics(scored: DataFrame, keys: Sequence[str], side: str = "sample", score: str = "score",
+                 label: str = "loan_status", q: int = 10) -> tuple[DataFrame, DataFrame, dict[tuple, list[float]]]:
+    """AUC and decile KS per ``(keys, side)``, and each side's percentile edges at k / q.
+
+    The rows are reduced once to distinct scores per side, and one ordered pass finds the
+    quantiles that serve both as decile cuts (repeats dropped) and as PSI edges (repeats kept), so
+    comparing a train side with a test side costs one sort of distinct scores, not three.
+    Returns (auc, ks, quantiles keyed by ``(keys..., side)``).
+    """
+    sk = [*keys, side]
+    counts = score_counts(scored, sk, score, label).persist()
+    qs = exact_quantiles_dict(counts, sk, "score", "total", [(i, q) for i in range(q + 1)])
+    if len(qs) > MAX_EDGE_GROUPS:
+        raise ValueError(f"{len(qs)} groups of percentile edges are too many to keep as literals")
+    auc = auc_from_counts(counts, sk)
+    deciles = deciles_from_counts(counts, sk, {g: sorted(set(v)) for g, v in qs.items()})
+    ks = ks_from_gains(gains_table(deciles, sk), sk)
+    return auc, ks, qs
+
+
 def edges_by_group(expected: DataFrame, keys: Sequence[str], score: str = "score",
                    buckets: int = 10) -> dict[tuple, list[float]]:
     """Interpolated percentiles at k / buckets (repeats kept) of the expected sample per group.

@@ -13,7 +13,7 @@ from scorecraft.functions import sqltext as sq
 from scorecraft.operators import evidence as ev
 from scorecraft.operators.binning import BinSpec, fit_bins, published_edges, value_counts
 from scorecraft.operators.bundle import METRICS_SCHEMA, bundle_tables, write_bundle
-from scorecraft.operators.metrics import edges_by_group, ks_statistic, psi_by_group, psi_shares, roc_auc, rounded_score
+from scorecraft.operators.metrics import psi_by_group, psi_shares, rounded_score, side_metrics
 from scorecraft.operators.model import fit_logistic
 from scorecraft.operators.scoring import NumericLevel, Scorecard, pd_expr
 from scorecraft.session import cut_lineage
@@ -177,10 +177,11 @@ def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, mo
                                rounded_score(training_pd(t.fit, t.card)).alias("score")).unionByName(
         test_rows.select(F.lit("test").alias("sample"), F.col(label),
                          rounded_score(pd_expr(t.card)).alias("score"))).persist()
-    auc = {r["sample"]: r["auc"] for r in roc_auc(scored, ["sample"], "score", label).collect()}
-    ks = {r["sample"]: r["ks"] for r in ks_statistic(scored, ["sample"], "score", label).collect()}
+    auc_df, ks_df, quantiles = side_metrics(scored, (), "sample", "score", label)
+    auc = {r["sample"]: r["auc"] for r in auc_df.collect()}
+    ks = {r["sample"]: r["ks"] for r in ks_df.collect()}
     train_s, test_s = scored.filter(F.col("sample") == "train"), scored.filter(F.col("sample") == "test")
-    edges = edges_by_group(train_s, (), "score", 10)
+    edges = {(): quantiles[("train",)]} if ("train",) in quantiles else {}
     psi_rows = psi_by_group(psi_shares(train_s, test_s, (), (), edges, "score", 10), ()).collect() if edges else []
     values = [("auc_train", auc.get("train")), ("auc_test", auc.get("test")), ("ks_train", ks.get("train")),
               ("ks_test", ks.get("test")), ("psi", psi_rows[0]["psi"] if psi_rows else None)]

@@ -116,8 +116,7 @@ def model_scores(rows: DataFrame, cards: dict[int, sc.Scorecard], keep: list[str
 def split_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys`` group: auc and ks on each sample side, and psi of test against train."""
     sk = [*keys, "sample"]
-    auc = m.roc_auc(scored, sk, "score", LABEL)
-    ks = m.ks_statistic(scored, sk, "score", LABEL)
+    auc, ks, quantiles = m.side_metrics(scored, keys, "sample", "score", LABEL)
     per_side = auc.join(ks, sk, "full")
     wide = per_side.groupBy(*keys).agg(
         F.max(F.when(F.col("sample") == "train", F.col("auc"))).alias("auc_train"),
@@ -127,7 +126,7 @@ def split_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
     )
     train = scored.filter(F.col("sample") == "train")
     test = scored.filter(F.col("sample") == "test")
-    edges = m.edges_by_group(train, keys, "score", 10)
+    edges = {g[:-1]: v for g, v in quantiles.items() if g[-1] == "train"}
     psis = m.psi_by_group(m.psi_shares(train, test, keys, keys, edges, "score", 10), keys).select(*keys, "psi")
     if keys:
         return wide.join(psis, keys, "left")
