@@ -133,3 +133,37 @@ def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
 def is_space(data: np.ndarray) -> np.ndarray:
     """Marks the bytes that separate words."""
     return _IS_SPACE[data]
+
+
+_IS_LETTER = np.zeros(256, dtype=bool)
+_IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_IS_DIGIT = np.zeros(256, dtype=bool)
+_IS_DIGIT[48:58] = True
+
+
+def is_letter(data: np.ndarray) -> np.ndarray:
+    """Marks ASCII letters and all bytes of characters beyond ASCII."""
+    return _IS_LETTER[data]
+
+
+def is_digit(data: np.ndarray) -> np.ndarray:
+    return _IS_DIGIT[data]
+
+
+def lower_latin(data: np.ndarray) -> np.ndarray:
+    """Lower case for ASCII letters and the accented capitals from À to Þ."""
+    out = lower_ascii(data)
+    accented = np.zeros(len(data), dtype=bool)
+    accented[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    out[accented] += 0x20
+    return out
+
+
+def trimmed(words: Words, wanted: np.ndarray) -> Words:
+    """Words without the bytes at either end that are not ``wanted``; words of none are left out."""
+    at = np.flatnonzero(wanted)
+    if not len(at):
+        return Words(*(x[:0] for x in words))
+    first, last = np.searchsorted(at, words.starts), np.searchsorted(at, words.ends) - 1
+    some = first <= last
+    return Words(at[first[some]], at[last[some]] + 1, words.doc[some])
