@@ -167,3 +167,22 @@ def trimmed(words: Words, wanted: np.ndarray) -> Words:
     first, last = np.searchsorted(at, words.starts), np.searchsorted(at, words.ends) - 1
     some = first <= last
     return Words(at[first[some]], at[last[some]] + 1, words.doc[some])
+
+
+def deal(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per bucket with the bytes of its entries from each column, in their given order.
+
+    Spark then shuffles a few large values in place of millions of small rows.
+    """
+    order = np.argsort(bucket.astype(np.uint16) if len(bucket) and bucket.max() < 65536 else bucket, kind="stable")
+    buckets = bucket[order]
+    starts = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]])) if len(buckets) else np.zeros(0, int)
+    ends = np.append(starts[1:], len(buckets))
+    dealt = {name: column[order] for name, column in columns.items()}
+    blobs = [pa.array([c[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for c in dealt.values()]
+    return pa.RecordBatch.from_arrays([pa.array(buckets[starts].astype(np.int64)), *blobs], ["bucket", *columns])
+
+
+def gathered(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All entries of a dealt column in one array."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
