@@ -358,3 +358,10 @@ def group_overlapping(docs: DataFrame) -> DataFrame:
 def link_documents(spark: SparkSession, base: str) -> DataFrame:
     """Components of near-duplicate documents."""
     return group_overlapping(read_table(spark, base, "documents"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each component; texts without words all stay."""
+    path = scratch_path(docs.sparkSession, "near-duplicates")
+    group_overlapping(docs).where("component_id != doc_id").select("doc_id").write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(docs.columns)

@@ -342,3 +342,37 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def clean_documents(spark: SparkSession, base: str) -> DataFrame:
     """Remove repeated strings from all documents."""
     return remove_repeats(read_table(spark, base, "documents"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated strings cut out of their texts and n_chars, if there, set anew.
+
+    Characters that a cut splits go too. Texts that nothing remains of stay as empty ones.
+    """
+    texts, holders = find_repeats(docs)
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
+    spans = F.when((F.col("copies") > 1) & (F.col("n_bytes") >= SPAN), whole).otherwise(F.col("spans"))
+    found = (texts.join(holders.select("digest", "spans").dropDuplicates(["digest"]), "digest", "left")
+             .select("doc_id", spans.alias("_spans")).where("_spans is not null").dropDuplicates(["doc_id"]))
+    names, at = docs.columns, docs.columns.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, own in zip(batch.column(at), batch.column("_spans")):
+                if own.is_valid and text.is_valid:
+                    spans = _united(np.column_stack([own.values.field(c).to_numpy(zero_copy_only=False) for c in ("start", "end")]))
+                    texts.append(_cut(text.as_py().encode(), spans.tolist()).decode("utf-8", "ignore"))
+                else:
+                    texts.append(text.as_py())
+            columns = [pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(batch.columns[:-1])]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    out = docs.join(found, "doc_id", "left").select(*docs.columns, "_spans").mapInArrow(cut, docs.schema)
+    return recounted(out)
+
+
+def recounted(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_chars, if there is such a column, counted again."""
+    kinds = dict(docs.dtypes)
+    return docs.withColumn("n_chars", F.length("text").cast(kinds["n_chars"])) if "n_chars" in kinds else docs

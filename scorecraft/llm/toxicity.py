@@ -269,3 +269,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def score_documents(spark: SparkSession, base: str) -> DataFrame:
     """Score all documents with the labels stored beside them."""
     return score_toxicity(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text scores as toxic; null and empty texts stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels))
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            parts = [model.score(model.strongest(s)) < 0.5 for s in ta.slices(batch.column(at))]
+            yield batch.filter(pa.array(np.concatenate(parts))) if parts else batch
+
+    return docs.mapInArrow(run, docs.schema)
