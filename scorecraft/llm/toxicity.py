@@ -116,15 +116,15 @@ def _disguised(data: np.ndarray, raw: ta.Words, words: ta.Words) -> tuple[ta.Wor
     return ta.Words(*(x[odd] for x in words)), ta.Words(raw.starts[first], raw.ends[last], raw.doc[first])
 
 
-def evidence_keys(texts: ta.Texts, restore: Restorer) -> tuple[np.ndarray, np.ndarray]:
-    """(document, key) of every word and word beginning of a slice, disguised words restored."""
+def evidence_keys(texts: ta.Texts, restore: Restorer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, key, word) of every word and word beginning of a slice, disguised words restored."""
     data = ta.lower_latin(texts.data)
     raw = ta.words_of(texts)
     signs = np.isin(data, np.frombuffer(b"$@!|+(", dtype=np.uint8))
     lone = signs & ~np.concatenate([[False], signs[:-1]]) & np.concatenate([ta.is_letter(data[1:]), [False]])
     words = ta.trimmed(raw, ta.is_letter(data) | ta.is_digit(data) | lone)
     sums = ta.prefix_sums(data)
-    docs, keys = _span_keys(sums, words)
+    docs, keys, number = _span_keys(sums, words)
     restored, owners = [], []
     for group in _disguised(data, raw, words):
         for a, b, doc in zip(*(x.tolist() for x in group)):
@@ -133,18 +133,20 @@ def evidence_keys(texts: ta.Texts, restore: Restorer) -> tuple[np.ndarray, np.nd
     if restored:
         ends = np.cumsum([len(r) for r in restored])
         spans = ta.Words(np.concatenate([[0], ends[:-1]]), ends, np.array(owners))
-        more_docs, more = _span_keys(ta.prefix_sums(np.frombuffer(b"".join(restored), dtype=np.uint8)), spans)
+        more_docs, more, places = _span_keys(ta.prefix_sums(np.frombuffer(b"".join(restored), dtype=np.uint8)), spans)
         docs, keys = np.concatenate([docs, more_docs]), np.concatenate([keys, more])
-    return docs, keys
+        number = np.concatenate([number, places + len(words.doc)])
+    return docs, keys, number
 
 
-def _span_keys(sums: np.ndarray, words: ta.Words) -> tuple[np.ndarray, np.ndarray]:
-    docs, keys = [words.doc], [ta.span_hashes(sums, words.starts, words.ends) | np.uint64(1)]
+def _span_keys(sums: np.ndarray, words: ta.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    numbers, keys = [np.arange(len(words.doc))], [ta.span_hashes(sums, words.starts, words.ends) | np.uint64(1)]
     for k in BEGINNINGS:
-        long = words.ends - words.starts > k
-        docs.append(words.doc[long])
+        long = np.flatnonzero(words.ends - words.starts > k)
+        numbers.append(long)
         keys.append(ta.span_hashes(sums, words.starts[long], words.starts[long] + k) & ~np.uint64(1))
-    return np.concatenate(docs), np.concatenate(keys)
+    number = np.concatenate(numbers)
+    return words.doc[number], np.concatenate(keys), number
 
 
 class ToxicityModel:
@@ -152,18 +154,25 @@ class ToxicityModel:
 
     def __init__(self, restore: Restorer, keys: np.ndarray, weights: np.ndarray):
         order = np.argsort(keys)
-        self.restore, self.keys, self.weights = restore, keys[order], weights[order]
+        self.restore, self.keys, self.weights = restore, keys[order], np.sort(weights)
+        self.ranks = np.argsort(np.argsort(weights, kind="stable"))[order]
         self.coefficients = np.array([-2.0, *[0.5] * EVIDENCE])
 
     def strongest(self, texts: ta.Texts) -> np.ndarray:
-        """The EVIDENCE largest weights among different keys of each document, 0 where there are fewer."""
+        """The EVIDENCE largest weights among different words of each document, 0 where there are fewer.
+
+        A word counts by the strongest of itself and its beginnings, so short words count as long ones do.
+        """
         out = np.zeros((len(texts.starts), EVIDENCE))
-        docs, keys = evidence_keys(texts, self.restore)
+        docs, keys, number = evidence_keys(texts, self.restore)
         if not len(self.keys) or not len(keys):
             return out
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         known = self.keys[at] == keys
-        pairs = np.unique(docs[known] * len(self.keys) + at[known])
+        best, owner = np.full(number.max() + 1, -1), np.zeros(number.max() + 1, np.int64)
+        np.maximum.at(best, number[known], self.ranks[at[known]])
+        owner[number] = docs
+        pairs = np.unique(owner[best >= 0] * len(self.keys) + best[best >= 0])
         docs, weights = pairs // len(self.keys), self.weights[pairs % len(self.keys)]
         order = np.lexsort((-weights, docs))
         docs, weights = docs[order], weights[order]
@@ -207,7 +216,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             for s in ta.slices(batch.column(0)):
-                owners, keys = evidence_keys(s, restore)
+                owners, keys, _ = evidence_keys(s, restore)
                 order = np.lexsort((owners, keys))
                 owners, keys = owners[order], keys[order]
                 new = np.ones(len(keys), dtype=bool)
