@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecraft.llm import textarrays as ta
@@ -23,10 +23,12 @@ from scorecraft.sources.tables import read_table
 WORDS = 5
 PERCENT = 75
 """Least similarity: common shingles in percent of all shingles of two texts."""
-BUCKET_SHINGLES = 4_000_000
-"""Shingles that one task compares when it looks for recurring ones."""
-GROUP_SETS = 2_000
-"""Sets that one task searches; larger groups are split."""
+BUCKET_SHINGLES = 1_000_000
+"""Shingles compared at a time when looking for recurring ones."""
+GROUP_SHINGLES = 1_000_000
+"""Shingles of the sets that are searched at a time; larger groups are split."""
+FILTER_BITS = 1 << 27
+"""Size of the bitmap of candidate ids; it spares most other texts the shuffle to the candidates."""
 MERGED = 1_000_000
 """List entries merged at a time."""
 LONG_LISTS = 0.05
@@ -83,11 +85,10 @@ def set_digests(docs: DataFrame) -> DataFrame:
 
 
 def recurring(docs: DataFrame, buckets: int) -> DataFrame:
-    """Where each set's shingles recur: rows (digest, n) to add up and rows (digest, hub).
+    """Where each set's shingles recur: rows (digest, hub, n) to add up.
 
-    Only the half of a set with the smallest hashes is compared. Two linked sets have their smallest
-    common shingle among the first quarter of both, so both get the hub of that shingle: the least
-    digest that has it there.
+    Only the half of a set with the smallest hashes is compared. A shingle that several sets have there
+    is counted for each of them under its hub, the least digest among them.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,10 +97,9 @@ def recurring(docs: DataFrame, buckets: int) -> DataFrame:
             for s in ta.slices(batch.column(0)):
                 owner, keys = shingle_sets(s)
                 size, digest = _digests(owner, keys, len(s.starts))
-                place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
-                half = place < compared(size)[owner]
-                held.append((keys[half], digest[owner[half]], place[half] <= spare(size)[owner[half]]))
-                if sum(len(h[0]) for h in held) >= BUCKET_SHINGLES // 4:
+                half = np.arange(len(owner)) - (np.cumsum(size) - size)[owner] < compared(size)[owner]
+                held.append((keys[half], digest[owner[half]]))
+                if sum(len(h[0]) for h in held) >= BUCKET_SHINGLES:
                     yield _spread(held, buckets)
                     held = []
         if held:
@@ -107,19 +107,13 @@ def recurring(docs: DataFrame, buckets: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         keys, digest = ta.gathered(table["keys"], np.uint32), ta.gathered(table["digest"], np.int64)
-        early = ta.gathered(table["early"], np.bool_)
-        shared, _ = _least_sharer(keys, digest)
-        owners, n = np.unique(_distinct(digest[shared], keys[shared])[0], return_counts=True)
-        keys, digest = keys[early], digest[early]
-        shared, least = _least_sharer(keys, digest)
-        joiners, hubs = _distinct(digest[shared], least[shared])
-        return pa.table({"digest": np.concatenate([owners, joiners]).astype(np.int64),
-                         "n": np.concatenate([n, np.zeros(len(hubs), int)]).astype(np.int64),
-                         "hub": pa.array(np.concatenate([np.zeros(len(n), int), hubs]).astype(np.int64),
-                                         mask=np.arange(len(n) + len(hubs)) < len(n))})
+        shared, hub = _least_sharer(keys, digest)
+        (digest, _, hub), _ = _sorted_runs(digest[shared], keys[shared], hub[shared])
+        (digest, hub), n = _sorted_runs(digest, hub)
+        return pa.table({"digest": digest, "hub": hub, "n": n.astype(np.int64)})
 
-    dealt = docs.select("text").mapInArrow(spread, "bucket long, keys binary, digest binary, early binary")
-    return dealt.groupBy("bucket").applyInArrow(compare, "digest long, n long, hub long")
+    dealt = docs.select("text").mapInArrow(spread, "bucket long, keys binary, digest binary")
+    return dealt.groupBy("bucket").applyInArrow(compare, "digest long, hub long, n long")
 
 
 def spare(size):
@@ -131,19 +125,28 @@ def compared(size):
     return (size + 1) // 2 + 1
 
 
+MINOR_HUBS = 0.1
+"""Share of a set's size up to which its shingles with the rarest hubs are left out.
+
+Linked sets have a quarter of the smaller one in common among their compared shingles, all with the same
+hubs. Each set leaves out a tenth of its size at most, so they still meet at some hub.
+"""
+
+
 def _spread(held: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
-    keys, digest, early = (np.concatenate(c) for c in zip(*held))
+    keys, digest = (np.concatenate(c) for c in zip(*held))
     # Bits from the middle: the highest are small for all compared shingles, the lowest chose the bucket.
     short = ((keys >> np.uint64(24)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    return ta.deal((keys % np.uint64(buckets)).astype(np.int64), {"keys": short, "digest": digest, "early": early})
+    return ta.deal((keys % np.uint64(buckets)).astype(np.int64), {"keys": short, "digest": digest})
 
 
-def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((b, a))
-    a, b = a[order], b[order]
-    new = np.ones(len(a), dtype=bool)
-    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    return a[new], b[new]
+def _sorted_runs(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Different rows, in order, and how often each occurs."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return [c[new] for c in columns], np.diff(np.append(np.flatnonzero(new), len(order)))
 
 
 def _least_sharer(keys: np.ndarray, digest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -258,13 +261,16 @@ def find_links(docs: DataFrame, digests: DataFrame) -> DataFrame:
     firsts = digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"))
     # One less, as two shingles of a set may look alike where they are compared.
     needed = F.expr(f"least(size, (size + 1) div 2 + 1) - size * {100 - PERCENT} div 100 - if(size > 1000, 1, 0)")
-    possible = (seen.where("hub is null").groupBy("digest").agg(F.sum("n").alias("n"))
-                .join(firsts, "digest").where(F.col("n") >= needed).select("digest", "doc_id"))
-    possible.write.parquet(f"{root}/possible")
+    rarest = Window.partitionBy("digest").orderBy("n", "hub")
+    (seen.groupBy("digest", "hub").agg(F.sum("n").alias("n"))
+     .withColumn("rarer", F.sum("n").over(rarest.rowsBetween(Window.unboundedPreceding, 0)))
+     .withColumn("shared", F.sum("n").over(Window.partitionBy("digest")))
+     .join(firsts, "digest").where((F.col("shared") >= needed) & (F.col("rarer") > F.col("size") * MINOR_HUBS))
+     .select("digest", "doc_id", "size", "hub").write.parquet(f"{root}/possible"))
     possible = spark.read.parquet(f"{root}/possible")
-    members = seen.where("hub is not null").select("digest", "hub").distinct().join(possible, "digest", "left_semi")
-    groups = members.groupBy("hub").agg(F.count("*").alias("n"), F.min("digest").alias("centre")).where("n > 1")
-    members.join(groups, "hub").withColumn("blocks", F.ceil(F.col("n") / GROUP_SETS)).write.parquet(f"{root}/members")
+    groups = (possible.groupBy("hub").agg(F.count("*").alias("n"), F.min("digest").alias("centre"), F.sum("size").alias("total"))
+              .where("n > 1").select("hub", "centre", F.ceil(F.col("total") / GROUP_SHINGLES).alias("blocks")))
+    possible.select("digest", "doc_id", "hub").join(groups, "hub").write.parquet(f"{root}/members")
     members = spark.read.parquet(f"{root}/members")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,8 +282,8 @@ def find_links(docs: DataFrame, digests: DataFrame) -> DataFrame:
                 found += [keys[a:b].tobytes() for a, b in zip(edges, edges[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["digest", "keys"])
 
-    met = possible.join(members.select("digest").distinct(), "digest", "left_semi")
-    (docs.select("doc_id", "text").join(met, "doc_id").select("digest", "text")
+    met = members.select("digest", "doc_id").distinct()
+    (_with_ids(docs.select("doc_id", "text"), met).join(met, "doc_id").select("digest", "text")
      .mapInArrow(sets_of, "digest long, keys binary").write.parquet(f"{root}/sets"))
     sets = spark.read.parquet(f"{root}/sets")
 
@@ -291,6 +297,19 @@ def find_links(docs: DataFrame, digests: DataFrame) -> DataFrame:
     return edges.union(_large_groups(members.where("blocks > 1"), sets, root))
 
 
+def _with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose doc_id is not ``wanted``, by a bitmap of hashed ids."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = (wanted.groupBy(F.call_function("bitmap_bucket_number", place).alias("page"))
+            .agg(F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", place)).alias("bits")))
+    place = F.call_function("bitmap_bit_position", place)
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    # At most FILTER_BITS / 8 bytes in all, whatever the number of ids.
+    return (docs.withColumn("page", F.call_function("bitmap_bucket_number", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))))
+            .join(F.broadcast(bits), "page").where(F.call_function("bit_get", byte, (place % 8).cast("int")) == 1)
+            .select(*docs.columns))
+
+
 def _large_groups(members: DataFrame, sets: DataFrame, root: str) -> DataFrame:
     """Edges within groups of any size.
 
@@ -298,6 +317,7 @@ def _large_groups(members: DataFrame, sets: DataFrame, root: str) -> DataFrame:
     joined by that; only the others are searched for, in every block of the group.
     """
     spark = members.sparkSession
+    members = members.drop("doc_id")
     rows = members.withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks"))).join(sets, "digest")
     centres = (members.select("hub", "centre", "blocks").distinct().withColumnRenamed("centre", "digest").join(sets, "digest")
                .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))))
