@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from scorecraft.llm import textarrays as ta
 from scorecraft.llm.components import connected_components
+from scorecraft.llm.idfilter import with_ids
 from scorecraft.session import scratch_path
 from scorecraft.sources.tables import read_table
 
@@ -27,8 +28,6 @@ BUCKET_SHINGLES = 1_000_000
 """Shingles compared at a time when looking for recurring ones."""
 GROUP_SHINGLES = 1_000_000
 """Shingles of the sets that are searched at a time; larger groups are split."""
-FILTER_BITS = 1 << 27
-"""Size of the bitmap of candidate ids; it spares most other texts the shuffle to the candidates."""
 MERGED = 1_000_000
 """List entries merged at a time."""
 LONG_LISTS = 0.05
@@ -283,7 +282,7 @@ def find_links(docs: DataFrame, digests: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["digest", "keys"])
 
     met = members.select("digest", "doc_id").distinct()
-    (_with_ids(docs.select("doc_id", "text"), met).join(met, "doc_id").select("digest", "text")
+    (with_ids(docs.select("doc_id", "text"), met).join(met, "doc_id").select("digest", "text")
      .mapInArrow(sets_of, "digest long, keys binary").write.parquet(f"{root}/sets"))
     sets = spark.read.parquet(f"{root}/sets")
 
@@ -297,19 +296,6 @@ def find_links(docs: DataFrame, digests: DataFrame) -> DataFrame:
     return edges.union(_large_groups(members.where("blocks > 1"), sets, root))
 
 
-def _with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``docs`` without most rows whose doc_id is not ``wanted``, by a bitmap of hashed ids."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    bits = (wanted.groupBy(F.call_function("bitmap_bucket_number", place).alias("page"))
-            .agg(F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", place)).alias("bits")))
-    place = F.call_function("bitmap_bit_position", place)
-    byte = F.conv(F.hex(F.substring(F.col("bits"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    # At most FILTER_BITS / 8 bytes in all, whatever the number of ids.
-    return (docs.withColumn("page", F.call_function("bitmap_bucket_number", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))))
-            .join(F.broadcast(bits), "page").where(F.call_function("bit_get", byte, (place % 8).cast("int")) == 1)
-            .select(*docs.columns))
-
-
 def _large_groups(members: DataFrame, sets: DataFrame, root: str) -> DataFrame:
     """Edges within groups of any size.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft.llm import textarrays as ta
+from scorecraft.llm.idfilter import with_ids
 from scorecraft.session import scratch_path
 from scorecraft.sources.tables import read_table
 
@@ -25,8 +26,8 @@ ANCHOR = 64
 """Bytes that decide an anchor."""
 LEFT = SPAN - ANCHOR
 """Bytes before an anchor that a repeated string around it can reach."""
-BUCKET_ANCHORS = 2_000_000
-BUCKET_PLACES = 40_000
+BUCKET_ANCHORS = 500_000
+BUCKET_PLACES = 20_000
 """Anchors compared, and surroundings searched, by one task."""
 HOT_ANCHOR = 20_000
 """Occurrences from which an anchor's surroundings are compared string by string, spread over tasks."""
@@ -114,7 +115,7 @@ def recurring_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             for s in ta.slices(batch.column(0)):
                 doc, place, key = anchors(s)
                 held.append((key, text_digests(s.data, s.starts, s.ends)[doc], place.astype(np.uint32)))
-                if sum(len(h[0]) for h in held) > BUCKET_ANCHORS // 4:
+                if sum(len(h[0]) for h in held) > BUCKET_ANCHORS:
                     yield _deal_places(held, buckets)
                     held = []
         if held:
@@ -245,7 +246,7 @@ def repeated_strings(rows: DataFrame, places: int) -> DataFrame:
                 starts = starts[(starts >= 0) & (starts + SPAN <= len(data))]
                 keys = ta.span_hashes(ta.prefix_sums(data), starts, starts + SPAN)
                 held.append((keys, np.full(len(starts), digest), starts.astype(np.uint32)))
-                if sum(len(h[0]) for h in held) > BUCKET_ANCHORS // 4:
+                if sum(len(h[0]) for h in held) > BUCKET_ANCHORS:
                     yield _deal_places(held, buckets)
                     held = []
         if held:
@@ -292,7 +293,9 @@ def find_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = found.join(hot, "key", "left").withColumn("hot", F.col("n").isNotNull()) if n_hot else found.withColumn("hot", F.lit(False))
     # A set, as a place that several tasks know to recur is found more than once.
     places = marked.groupBy("digest").agg(F.collect_set(F.struct("place", "key", "hot")).alias("anchors"))
-    (docs.select("doc_id", "text").join(places.join(firsts, "digest"), "doc_id")
+    places.join(firsts, "digest").select("doc_id", "digest", "anchors").write.parquet(f"{root}/places")
+    places = spark.read.parquet(f"{root}/places")
+    (with_ids(docs.select("doc_id", "text"), places).join(places, "doc_id")
      .select("digest", "text", "anchors").write.parquet(f"{root}/holders"))
     holders = spark.read.parquet(f"{root}/holders")
     around = lambda hot: holders.withColumn("anchors", F.filter("anchors", lambda a: a["hot"] == hot)).where(F.size("anchors") > 0)

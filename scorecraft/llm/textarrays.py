@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 """Bytes of text laid out at once; a longer document forms a slice of its own."""
 
 _IS_SPACE = np.zeros(256, dtype=bool)
