@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -78,18 +78,3 @@ def without_repeated(texts: dict[int, str | None], span: int = 200) -> dict[int,
         runs = len(re.findall(b"\1+", bytes(gone)))
         out[i] = (len(d), sum(gone), runs, hashlib.sha256(bytes(c for c, g in zip(d, gone) if not g)).hexdigest())
     return out
-
-
-def maximal_repeats(text: bytes, least: int) -> dict[bytes, set[int]]:
-    """Strings of at least ``least`` bytes that recur and can't be extended, with all places."""
-    out = {}
-    for size in range(least, len(text)):
-        places = defaultdict(set)
-        for k in range(len(text) - size + 1):
-            places[text[k:k + size]].add(k)
-        for s, at in places.items():
-            left = {text[k - 1:k] if k else None for k in at}
-            right = {text[k + size:k + size + 1] or None for k in at}
-            if len(at) > 1 and (len(left) > 1 or None in left) and (len(right) > 1 or None in right):
-                out[s] = at
-    return out
