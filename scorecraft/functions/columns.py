@@ -30,3 +30,8 @@ def as_double_or_null(c: Column) -> Column:
 def safe_log_ratio(num: Column, den: Column) -> Column:
     """ln(num / den), null when either side is not positive."""
     return F.when((num > 0) & (den > 0), F.log(num / den))
+
+
+def utc_date(ts: str) -> Column:
+    """Calendar day of a timestamp column in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from scorecraft.functions.columns import nan_to_null
 from scorecraft.operators.ordered import exact_quantiles
 from scorecraft.operators.prepare import long_form
+from scorecraft.session import stored
 
 DEFAULT_Q = 10
 
@@ -120,9 +121,9 @@ def fit_bins(df: DataFrame, features: Sequence[str], q: int = DEFAULT_Q,
     up to ``q`` quantile bins with repeated edges dropped. Only per-feature summaries reach the
     driver.
     """
-    counts = counts if counts is not None else value_counts(df, features).persist()
+    counts = counts if counts is not None else value_counts(df, features).transform(stored)
     med = medians(counts)
-    filled = filled_counts(counts, med).persist()
+    filled = filled_counts(counts, med).transform(stored)
     prof = profile_filled(filled)
     qe = quantile_edges(filled, q)
     summary = {
@@ -145,7 +146,6 @@ def fit_bins(df: DataFrame, features: Sequence[str], q: int = DEFAULT_Q,
                 specs[f] = BinSpec(f, "equal_width", equal_width_edges(r["lo"], r["hi"], q), median, d)
             else:
                 specs[f] = BinSpec(f, "quantile", edges, median, d)
-    filled.unpersist()
     return specs
 
 

@@ -8,10 +8,13 @@ laptop and a cluster and need no rows on the driver.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FORMAT_VERSION = 2
+EDITION = "edition"
 BUNDLE_TABLES = ("model", "features", "bins", "woe", "metrics", "iv")
 
 MODEL_SCHEMA = "model_id long, format_version int, target string, intercept double, n_train long"
@@ -58,14 +61,14 @@ def bundle_tables(models: DataFrame, levels: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_bundle(tables: dict[str, DataFrame], root: str) -> None:
-    """Write each table under ``root/<table>``, partitioned by model, replacing only the models written."""
-    for name in BUNDLE_TABLES:
-        (
-            tables[name].write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("model_id")
-            .parquet(f"{root.rstrip('/')}/{name}")
-        )
+    """Add each table under ``root/<table>`` as a new edition of the models written.
+
+    Readers take a model's latest edition in all tables, so one with fewer rows leaves none behind. The
+    model table comes last and makes the edition visible, so a save that breaks off changes nothing.
+    """
+    edition = time.time_ns()
+    for name in sorted(BUNDLE_TABLES, key=lambda n: n == "model"):
+        tables[name].withColumn(EDITION, F.lit(edition)).write.mode("append").parquet(f"{root.rstrip('/')}/{name}")
 
 
 def read_bundle(spark, root: str) -> dict[str, DataFrame]:
@@ -74,8 +77,10 @@ def read_bundle(spark, root: str) -> dict[str, DataFrame]:
         "metrics": METRICS_SCHEMA, "iv": IV_SCHEMA,
     }
     out = {}
+    read = lambda name: spark.read.schema(f"{schemas[name]}, {EDITION} long").parquet(f"{root.rstrip('/')}/{name}")
+    latest = read("model").groupBy("model_id").agg(F.max(EDITION).alias(EDITION))
     for name in BUNDLE_TABLES:
-        df = spark.read.schema(schemas[name]).parquet(f"{root.rstrip('/')}/{name}")
+        df = read(name).join(latest, ["model_id", EDITION], "left_semi")
         out[name] = df.select(*[f.split()[0] for f in schemas[name].split(", ")])
     return out
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecraft.operators.ordered import exact_quantiles_dict, running_totals
+from scorecraft.session import stored
 
 PSI_EPS = 1e-6
 SCORE_DECIMALS = 9
@@ -86,7 +87,7 @@ def approx_roc_auc(scored: DataFrame, score: str = "score", label: str = "loan_s
     from pyspark.ml.feature import Bucketizer
 
     r = scored.agg(F.percentile_approx(score, [i / bins for i in range(1, bins)], 10 * bins).alias("_c")).first()
-    cuts = sorted({float(c) for c in (r["_c"] or [])})
+    cuts = sorted({float(c) for c in (r["_c"] or [0.0])})  # an empty sample still needs one cut
     splits = [float("-inf")] + cuts + [float("inf")]
     tagged = Bucketizer(splits=splits, inputCol=score, outputCol="_score", handleInvalid="keep").transform(
         scored.select(F.col(score).cast("double").alias(score), label))
@@ -127,7 +128,7 @@ def deciles_from_counts(counts: DataFrame, keys: Sequence[str], edges: dict[tupl
 def score_deciles(scored: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "loan_status",
                   q: int = 10) -> DataFrame:
     """Total, bad and good rows per score decile (cut at the group's own quantiles, repeated cuts dropped)."""
-    counts = score_counts(scored, keys, score, label).persist()
+    counts = score_counts(scored, keys, score, label).transform(stored)
     return deciles_from_counts(counts, keys, decile_edges(counts, keys, q))
 
 
@@ -182,7 +183,7 @@ def side_metrics(scored: DataFrame, keys: Sequence[str], side: str = "sample", s
     Returns (auc, ks, quantiles keyed by ``(keys..., side)``).
     """
     sk = [*keys, side]
-    counts = score_counts(scored, sk, score, label).persist()
+    counts = score_counts(scored, sk, score, label).transform(stored)
     qs = exact_quantiles_dict(counts, sk, "score", "total", [(i, q) for i in range(q + 1)])
     if len(qs) > MAX_EDGE_GROUPS:
         raise ValueError(f"{len(qs)} groups of percentile edges are too many to keep as literals")

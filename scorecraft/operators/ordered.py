@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from scorecraft.session import stored
+
 GROUP = "_grp"
 BUCKET = "_bucket"
 MAX_SUMMARY_ROWS = 1_000_000
@@ -65,7 +67,7 @@ def running_totals(
     ranged = (
         df.repartitionByRange(parts, *[F.col(c) for c in gk + order_cols])
         .withColumn(BUCKET, F.spark_partition_id())
-        .persist()
+        .transform(stored)
     )
     totals = ranged.groupBy(*gk, BUCKET).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
     rows = sorted(

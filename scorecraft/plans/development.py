@@ -20,7 +20,7 @@ from scorecraft.operators.model import fit_logistic
 from scorecraft.operators.sampling import stratified_split as split_rows
 from scorecraft.plans.sql_fragments import DEVELOPMENT_SAMPLE_SQL, clean_double, numeric_long
 from scorecraft.plans.training import coefficient_rows, fit_woe, publish, train_scorecard as train
-from scorecraft.session import cut_lineage, scratch_path
+from scorecraft.session import cut_lineage, scratch_path, stored
 from scorecraft.sources.tables import read_table
 
 KEY = "application_id"
@@ -37,8 +37,8 @@ def applications(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dev_sample(spark: SparkSession, base: str) -> DataFrame:
-    """The development sample, kept in memory (spilling to disk) for the several passes a job makes."""
-    return prepare.development_sample(applications(spark, base)).persist()
+    """The development sample, stored for the several passes a job makes."""
+    return prepare.development_sample(applications(spark, base)).transform(stored)
 
 
 def _feature_order(spark: SparkSession, features) -> DataFrame:
@@ -103,7 +103,7 @@ def approx_median_impute(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _filled(spark: SparkSession, base: str) -> DataFrame:
-    counts = value_counts(dev_sample(spark, base), NUMERIC_FEATURES).persist()
+    counts = value_counts(dev_sample(spark, base), NUMERIC_FEATURES).transform(stored)
     return filled_counts(counts, medians(counts))
 
 

@@ -14,7 +14,7 @@ from scorecraft.operators import scoring as sc
 from scorecraft.operators.metrics import rounded_score
 from scorecraft.operators.prepare import development_sample
 from scorecraft.plans.sql_fragments import CHAMPION, scored_sql
-from scorecraft.session import scratch_path
+from scorecraft.session import scratch_path, stored
 from scorecraft.sources.tables import read_table
 
 MODELS = "scorecard_models"
@@ -52,7 +52,7 @@ def applications(spark: SparkSession, base: str) -> DataFrame:
 def dev_scores(spark: SparkSession, base: str, card: sc.Scorecard) -> DataFrame:
     """Development sample with the card's pd rounded to 9 decimals as ``score``."""
     d = development_sample(applications(spark, base))
-    return d.select("application_id", "loan_status", rounded_score(sc.pd_expr(card)).alias("score")).persist()
+    return d.select("application_id", "loan_status", rounded_score(sc.pd_expr(card)).alias("score")).transform(stored)
 
 
 def unique_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -101,6 +101,8 @@ def write_scored_csv(scored: DataFrame, path: str) -> None:
         .option("quoteAll", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("timeZone", "UTC")
         .option("lineSep", "\n")

@@ -16,7 +16,7 @@ from scorecraft.operators.bundle import METRICS_SCHEMA, bundle_tables, write_bun
 from scorecraft.operators.metrics import psi_by_group, psi_shares, rounded_score, side_metrics
 from scorecraft.operators.model import fit_logistic
 from scorecraft.operators.scoring import NumericLevel, Scorecard, pd_expr
-from scorecraft.session import cut_lineage
+from scorecraft.session import cut_lineage, stored
 
 
 @dataclass
@@ -56,23 +56,21 @@ def fit_woe(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
     """Bin, count and encode in two passes over the rows (one for distinct values, one for levels)."""
     specs: dict[str, BinSpec] = {}
     if numeric:
-        counts_by_value = value_counts(rows, numeric).persist()
+        counts_by_value = value_counts(rows, numeric).transform(stored)
         specs = fit_bins(rows, numeric, q, counts=counts_by_value)
-        counts_by_value.unpersist()
     level_cols = ev.level_columns(rows, specs, categorical)
-    counts = ev.good_bad_counts(rows, level_cols, label).persist()
+    counts = ev.good_bad_counts(rows, level_cols, label).transform(stored)
     rebinned, original = None, None
     if rebin:
-        rebinned = ev.monotonic_rebin(ev.bad_rates(counts, list(specs))).persist()
+        rebinned = ev.monotonic_rebin(ev.bad_rates(counts, list(specs))).transform(stored)
         original = specs
         specs = ev.merged_specs(specs, rebinned.collect())
-        counts.unpersist()
-        counts = ev.good_bad_counts(rows, ev.level_columns(rows, specs, categorical), label).persist()
-    woe = ev.woe_table(counts).persist()
+        counts = ev.good_bad_counts(rows, ev.level_columns(rows, specs, categorical), label).transform(stored)
+    woe = ev.woe_table(counts).transform(stored)
     maps = ev.WoeMaps.from_table(woe, specs, categorical)
-    enc_levels = ev.encoded_levels(counts, woe).persist()
+    enc_levels = ev.encoded_levels(counts, woe).transform(stored)
     features = list(specs) + list(categorical)
-    constant = ev.constant_check(enc_levels, features).persist()
+    constant = ev.constant_check(enc_levels, features).transform(stored)
     kept = [r["feature"] for r in constant.collect() if r["kept"]]
     return WoeFit(specs, list(categorical), counts, woe, enc_levels, constant, maps, kept, rebinned, original)
 
@@ -113,7 +111,7 @@ def train_scorecard(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
                     categorical: Sequence[str] = CATEGORICAL_FEATURES, label: str = TARGET,
                     q: int = 10, rebin: bool = False) -> TrainedScorecard:
     """Fit bins and WOE on ``rows``, drop constant encodings, fit the penalised regression."""
-    rows = rows.persist()
+    rows = rows.transform(stored)
     fit = fit_woe(rows, numeric, categorical, label, q, rebin)
     encoded = cut_lineage(fit.encoded(rows, [label], fit.kept))
     intercept, coefs, n = fit_logistic(encoded, fit.kept, label)
@@ -176,7 +174,7 @@ def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, mo
     scored = train_rows.select(F.lit("train").alias("sample"), F.col(label),
                                rounded_score(training_pd(t.fit, t.card)).alias("score")).unionByName(
         test_rows.select(F.lit("test").alias("sample"), F.col(label),
-                         rounded_score(pd_expr(t.card)).alias("score"))).persist()
+                         rounded_score(pd_expr(t.card)).alias("score"))).transform(stored)
     auc_df, ks_df, quantiles = side_metrics(scored, (), "sample", "score", label)
     auc = {r["sample"]: r["auc"] for r in auc_df.collect()}
     ks = {r["sample"]: r["ks"] for r in ks_df.collect()}
@@ -189,5 +187,4 @@ def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, mo
     tables["iv"] = t.fit.iv().select(F.lit(model_id).cast("long").alias("model_id"), "feature", "iv")
     write_bundle(tables, root)
     ev.monotonicity(t.fit.bad_rates()).write.mode("overwrite").parquet(f"{root}/monotonicity")
-    scored.unpersist()
     return tables

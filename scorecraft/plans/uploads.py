@@ -11,7 +11,7 @@ from scorecraft.operators.prepare import label_is_valid
 from scorecraft.operators.sampling import stratified_split
 from scorecraft.plans.scoring import champion_card, read_scored_csv, write_scored_csv
 from scorecraft.plans.training import coefficient_rows, train_scorecard as train
-from scorecraft.session import scratch_path
+from scorecraft.session import scratch_path, stored
 from scorecraft.sources import csv_upload as cu
 from scorecraft.sources.tables import read_table
 
@@ -23,11 +23,10 @@ def upload_lines(spark: SparkSession, base: str) -> DataFrame:
 def ingest(lines: DataFrame, out_root: str) -> DataFrame:
     """Parse uploads by header; write parsed rows, quarantined lines and per-file counts as tables
     under ``out_root``; return the parsed rows."""
-    parsed = cu.parse_uploads(lines).persist()
+    parsed = cu.parse_uploads(lines).transform(stored)
     cu.valid_rows(parsed).write.mode("overwrite").parquet(f"{out_root}/parsed")
     cu.quarantine(parsed).write.mode("overwrite").parquet(f"{out_root}/quarantine")
     cu.line_counts(lines, parsed).write.mode("overwrite").parquet(f"{out_root}/line_counts")
-    parsed.unpersist()
     return lines.sparkSession.read.parquet(f"{out_root}/parsed")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecraft.functions.bands import auc_band, iv_band, ks_band, psi_band
+from scorecraft.functions.columns import utc_date
 from scorecraft.operators import metrics as m
 from scorecraft.operators import scoring as sc
 from scorecraft.operators.evidence import IV_EPS
@@ -20,6 +21,7 @@ from scorecraft.plans.sql_fragments import DEV_CHAMPION_SCORES_SQL, REQUEST_CHAM
 from scorecraft.plans.scoring import (
     applications, champion_card, dev_scores, distinct_requests, published_cards, published_tables,
 )
+from scorecraft.session import stored
 
 LABEL = "loan_status"
 
@@ -68,7 +70,7 @@ def approx_ks_statistic(spark: SparkSession, base: str) -> DataFrame:
 def _request_scores(spark: SparkSession, base: str, card: sc.Scorecard) -> DataFrame:
     reqs = distinct_requests(spark, base)
     return reqs.select(
-        "request_id", "request_ts", m.rounded_score(sc.pd_expr(card, reqs.columns)).alias("score")).persist()
+        "request_id", "request_ts", m.rounded_score(sc.pd_expr(card, reqs.columns)).alias("score")).transform(stored)
 
 
 def psi_buckets(spark: SparkSession, base: str) -> DataFrame:
@@ -100,7 +102,7 @@ def approx_score_psi(spark: SparkSession, base: str) -> DataFrame:
 
 def split_sample(spark: SparkSession, base: str) -> DataFrame:
     """Development sample with ``sample`` = train or test (seeded stratified 70/30 split)."""
-    d = development_sample(applications(spark, base)).persist()
+    d = development_sample(applications(spark, base)).transform(stored)
     return stratified_split(d, "application_id", LABEL, 0.3, 42)
 
 
@@ -136,7 +138,7 @@ def split_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
 def validate_model(spark: SparkSession, base: str) -> DataFrame:
     card = champion_card(spark, base)
     rows = split_sample(spark, base)
-    scored = rows.select("sample", LABEL, m.rounded_score(sc.pd_expr(card)).alias("score")).persist()
+    scored = rows.select("sample", LABEL, m.rounded_score(sc.pd_expr(card)).alias("score")).transform(stored)
     out = _one_row(spark, split_metrics(scored, []))
     return out.select("auc_train", "auc_test", "ks_train", "ks_test", "psi")
 
@@ -167,7 +169,7 @@ def overfit_gap(spark: SparkSession, base: str) -> DataFrame:
 
 def _per_model_split(spark: SparkSession, base: str) -> DataFrame:
     cards = published_cards(spark, base)
-    return model_scores(split_sample(spark, base), cards, ["sample", LABEL]).persist()
+    return model_scores(split_sample(spark, base), cards, ["sample", LABEL]).transform(stored)
 
 
 def _model_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -265,7 +267,7 @@ def model_acceptance_review(spark: SparkSession, base: str) -> DataFrame:
 
     card = champion_card(spark, base)
     rows = split_sample(spark, base)
-    scored = rows.select("sample", LABEL, m.rounded_score(sc.pd_expr(card)).alias("score")).persist()
+    scored = rows.select("sample", LABEL, m.rounded_score(sc.pd_expr(card)).alias("score")).transform(stored)
     v = split_metrics(scored, []).first()
     train = rows.filter(F.col("sample") == "train")
     feats = [f for _, f, _, _ in card.ordered]
@@ -320,8 +322,8 @@ def monitor_score_drift(spark: SparkSession, base: str) -> DataFrame:
 def distinct_requests_scored(spark: SparkSession, base: str, card: sc.Scorecard) -> DataFrame:
     reqs = distinct_requests(spark, base)
     return reqs.select(
-        "request_id", F.trunc(F.to_date(F.col("request_ts")), "month").alias("month"),
-        m.rounded_score(sc.pd_expr(card, reqs.columns)).alias("score")).persist()
+        "request_id", F.trunc(utc_date("request_ts"), "month").alias("month"),
+        m.rounded_score(sc.pd_expr(card, reqs.columns)).alias("score")).transform(stored)
 
 
 def _level_of(card: sc.Scorecard, feature: str, kind: str):
@@ -342,7 +344,7 @@ def characteristic_stability(spark: SparkSession, base: str) -> DataFrame:
     reqs = distinct_requests(spark, base)
     feats = [(f, k) for _, f, k, _ in card.ordered]
     per_row = reqs.select(
-        F.trunc(F.to_date("request_ts"), "month").alias("month"),
+        F.trunc(utc_date("request_ts"), "month").alias("month"),
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), _level_of(card, f, k).alias("level")) for f, k in feats])).alias("r"),
     ).select("month", "r.feature", "r.level")
     counts = per_row.groupBy("feature", "month", "level").agg(F.count(F.lit(1)).alias("_n"))

@@ -39,6 +39,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/scorecraft/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df):
+    """``df`` written to a fresh folder and read back.
+
+    Jobs use it for intermediate tables that they read several times. Unlike a cached table, it is
+    never taken for the current content of an input that has changed since.
+    """
+    path = scratch_path(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df):
     """Reliable checkpoint of ``df`` into the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)

@@ -11,11 +11,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read table ``name`` as a file stream; new files named like it are picked up as they land."""
-    schema = read_table(spark, base, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(base.rstrip("/"))
-    )
+    """Read table ``name``, one file or a folder of files, as a stream; new files are read as they land."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    stream = spark.readStream.schema(read_table(spark, base, name).schema).option("maxFilesPerTrigger", files_per_trigger)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
