@@ -367,7 +367,17 @@ def link_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each component; texts without words all stay."""
+    """One row of each component of ``docs``: the smallest doc_id, once however often it was loaded.
+
+    Texts without words all stay, each once too.
+    """
     path = scratch_path(docs.sparkSession, "near-duplicates")
-    group_overlapping(docs).where("component_id != doc_id").select("doc_id").write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    (group_overlapping(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+     .where("component_id != doc_id or n > 1").write.parquet(path))
+    found = docs.sparkSession.read.parquet(path)
+    single = docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = found.where("component_id = doc_id").select("doc_id")
+    if repeated.isEmpty():
+        return single
+    again = with_ids(docs, repeated).join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(again.select(docs.columns))

@@ -197,3 +197,15 @@ def test_pipeline_keeps_columns_and_drops_copies(spark):
     assert 0.5 * docs.count() < len(kept) < docs.count()
     groups = {r["component_id"] for r in overlap.group_overlapping(docs).collect()}
     assert len(kept) <= len(groups)
+
+
+def test_documents_loaded_twice_keep_their_text(spark, tmp_path):
+    # Made-up texts, long enough to be cut as repeated passages if two copies of them were left.
+    rows = [(k, " ".join(f"w{k}x{j}" for j in range(80))) for k in range(4)] + [(4, None), (5, "")]
+    docs = spark.createDataFrame(rows + rows[1:] + rows[:2], "doc_id long, text string")
+    kept = overlap.keep_one_of_each(docs)
+    assert sorted(map(tuple, kept.collect())) == sorted(rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    lengths = {r["doc_id"]: r["n"] for r in corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    assert sorted(lengths) == list(range(6)) and all(lengths[k] > 80 for k in range(4))
