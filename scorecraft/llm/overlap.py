@@ -258,8 +258,9 @@ def find_links(docs: DataFrame, digests: DataFrame) -> DataFrame:
     recurring(docs, max(1, -(-total // (2 * BUCKET_SHINGLES)))).write.parquet(f"{root}/recurring")
     seen = spark.read.parquet(f"{root}/recurring")
     firsts = digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"))
-    # One less, as two shingles of a set may look alike where they are compared.
-    needed = F.expr(f"least(size, (size + 1) div 2 + 1) - size * {100 - PERCENT} div 100 - if(size > 1000, 1, 0)")
+    # One less for large sets, as two shingles of a set may look alike where they are compared, and for sets
+    # of 3: a linked set of 4 has one shingle more, which can take the place of a common one there.
+    needed = F.expr(f"least(size, (size + 1) div 2 + 1) - size * {100 - PERCENT} div 100 - if(size > 1000 or size = 3, 1, 0)")
     rarest = Window.partitionBy("digest").orderBy("n", "hub")
     (seen.groupBy("digest", "hub").agg(F.sum("n").alias("n"))
      .withColumn("rarer", F.sum("n").over(rarest.rowsBetween(Window.unboundedPreceding, 0)))

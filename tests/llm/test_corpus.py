@@ -117,6 +117,20 @@ def test_linked_texts(docs, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == want
 
 
+def test_small_sets_are_linked_at_exactly_the_least_similarity(spark):
+    # Two texts with 3m common shingles and m others between them; each pair of sizes in twelve wordings.
+    rows, want = [], {}
+    for m in range(1, 6):
+        for own in range(m // 2 + 1):
+            for k in range(12):
+                words = [f"w{len(rows)}x{j}" for j in range(4 + 4 * m)]
+                first = len(rows)
+                rows += [(first, " ".join(words[:len(words) - (m - own)])), (first + 1, " ".join(words[own:]))]
+                want |= {first: (3 * m + own, first), first + 1: (4 * m - own, first)}
+    found = overlap.group_overlapping(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == want
+
+
 def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(overlap, "GROUP_SHINGLES", 500)
     rng = np.random.default_rng(3)
