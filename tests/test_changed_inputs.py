@@ -90,3 +90,16 @@ def test_earliest_copy_wins_when_a_retry_lands_first(spark):
         sink = jobs.score_stream(spark.readStream.schema(schema).parquet(source), cards, root)
     found = earliest_copies(read_log(spark, sink, jobs.SCORED_SCHEMA)).collect()
     assert [r["received_ts"] for r in found] == [sent + timedelta(seconds=3)]
+
+
+def test_daily_summary_counts_the_earliest_copy_when_a_retry_lands_first(spark):
+    schema = read_table(spark, data_dir(), "score_requests").schema
+    sent = datetime(2025, 3, 1)
+    row = lambda delay: (7, 1001, "BR-0001", sent, sent + delay, 30, 50000, "RENT", 2.0, "EDUCATION", "B", 5000, 10.0, 0.1, "N", 4)
+    source, root = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="run-")
+    cards, late = published_cards(spark, data_dir()), []
+    for delay in (timedelta(hours=2), timedelta(seconds=3), timedelta(hours=3)):
+        spark.createDataFrame([row(delay)], schema).write.mode("append").parquet(source)
+        log = jobs.daily_summary_stream(spark.readStream.schema(schema).parquet(source), cards, root)
+        late += [(r["requests"], r["late"]) for r in jobs.latest_versions(log, spark, ["model_id", "day"]).collect()]
+    assert late == [(1, 1), (1, 0), (1, 0)]
