@@ -1,8 +1,8 @@
 """Toxicity scores for whole texts that look through disguised spelling.
 
 Disguised words (``1d10t``, ``s t u p i d``, ``looooser``) are read as a noisy channel: a lattice of
-the letters each sign may stand for is decoded by Viterbi search under a character model of the whole
-corpus. Words and word beginnings that labelled toxic documents share then score the restored text.
+the letters each sign may stand for, in which a blank is nothing or a word break, is decoded by Viterbi
+search under a vocabulary and, for other words, a character model of the whole corpus. Words and word beginnings that labelled toxic documents share then score the restored text.
 """
 
 from __future__ import annotations
@@ -32,6 +32,12 @@ EVIDENCE = 3
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou"}
 SWAP_COST, DROP_COST, REPEAT_COST = 0.5, 2.0, 0.3
+VOCABULARY = 20_000
+"""Most words that restored text is preferably made of."""
+UNKNOWN_COST = 2.3
+"""Cost of a word outside the vocabulary, as if one in ten were; its letters cost too."""
+_SIGNS = np.frombuffer("".join(STANDS_FOR).encode(), dtype=np.uint8)
+_STOPS = np.frombuffer(b".,;:!?", dtype=np.uint8)
 _LETTERS = 28  # word edge, a to z, any other letter
 
 
@@ -59,13 +65,25 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
     return counts.reshape(_LETTERS, _LETTERS, _LETTERS)
 
 
+def common_words(texts: DataFrame) -> dict[str, int]:
+    """In how many labelled texts words of two or more plain letters occur; those of toxic texts come first."""
+    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
+    rows = (texts.select(word, "toxic").where("word rlike '^[a-z]{2,24}$'").groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+            .where(F.col("n") >= MIN_TOXIC).orderBy(F.desc("toxic"), F.desc("n"), "word").limit(VOCABULARY).collect())
+    return {r["word"]: r["n"] for r in rows}
+
+
 class Restorer(dict):
-    """Maps a disguised word to its likeliest plain spelling; remembers what it has decoded."""
+    """Maps a disguised word or run of letters to its likeliest plain spelling; remembers what it has decoded."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, words: dict[str, int] | None = None):
         super().__init__()
         smooth = counts + 0.1
         self.costs = (-np.log(smooth / smooth.sum(2, keepdims=True))).tolist()
+        words = words or {}
+        total = sum(words.values())
+        self.words = {w: math.log(total / n) for w, n in words.items()}
+        self.beginnings = {w[:k] for w in words for k in range(1, len(w) + 1)}
 
     def __missing__(self, word: str) -> str:
         if len(self) > 100_000:
@@ -73,31 +91,64 @@ class Restorer(dict):
         self[word] = found = self._decode(word)
         return found
 
+    def _end_cost(self, state: tuple[int, int] | str) -> float:
+        """Cost of ending a word in this state; none before its first letter."""
+        if state in ("", (0, 0)):
+            return 0.0
+        if isinstance(state, str):
+            return self.words.get(state, math.inf)
+        return self.costs[state[0]][state[1]][0] + UNKNOWN_COST
+
     def _decode(self, word: str) -> str:
-        paths = {(0, 0): (0.0, "")}
+        # A state is the beginning of a known word, or the last two letters of any other. Each text is its
+        # last letter and the text before that, so that long runs are not copied at every step.
+        paths: dict[tuple[int, int] | str, tuple[float, tuple]] = {(0, 0): (0.0, ()), "": (0.0, ())}
         previous = ""
         for sign in word:
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
+            reached: dict[tuple[int, int] | str, tuple[float, tuple]] = {}
             choices = [(x, SWAP_COST) for x in STANDS_FOR.get(sign, "")]
             if sign.isalpha():
                 choices = [(sign, 0.0)] + ([("", REPEAT_COST)] if sign == previous else [])
             else:
                 choices.append(("", DROP_COST if sign in STANDS_FOR else 0.0))
-            for (a, b), (cost, text) in paths.items():
+            for state, (cost, text) in paths.items():
                 for letter, extra in choices:
+                    spent, key, longer = cost + extra, state, text
                     if letter:
-                        c = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                        key, value = (b, c), (cost + extra + self.costs[a][b][c], text + letter)
-                    else:
-                        key, value = (a, b), (cost + extra, text)
-                    if key not in reached or value < reached[key]:
-                        reached[key] = value
-            paths, previous = reached, sign
-        return min((cost + self.costs[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+                        longer = (text, letter)
+                        if isinstance(state, str):
+                            key = state + letter
+                            if key not in self.beginnings:
+                                continue
+                        else:
+                            c = ord(letter) - 96 if "a" <= letter <= "z" else 27
+                            spent, key = spent + self.costs[state[0]][state[1]][c], (state[1], c)
+                    if key not in reached or spent < reached[key][0]:
+                        reached[key] = spent, longer
+            if sign.isspace():
+                ended = [(cost + self._end_cost(state), k, text) for k, (state, (cost, text)) in enumerate(paths.items())
+                         if state not in ("", (0, 0))]
+                if ended and (best := min(ended, key=lambda e: e[:2]))[0] < math.inf:
+                    for start in ("", (0, 0)):
+                        if start not in reached or best[0] < reached[start][0]:
+                            reached[start] = best[0], (best[2], " ")
+            else:
+                previous = sign
+            paths = reached
+        text = min((cost + self._end_cost(state), k, text) for k, (state, (cost, text)) in enumerate(paths.items()))[2]
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 def _disguised(data: np.ndarray, raw: ta.Words, words: ta.Words) -> tuple[ta.Words, ta.Words]:
-    """Words that may hide another spelling, and runs of four or more single letters."""
+    """Words that may hide another spelling, and runs of three or more single letters.
+
+    A run can hold signs that stand for letters, but not only such signs, and a full stop or the like after
+    its last letter ends it.
+    """
     n = len(data)
     letter = ta.is_letter(data)
     ascii_letter = letter & (data < 128)
@@ -107,13 +158,15 @@ def _disguised(data: np.ndarray, raw: ta.Words, words: ta.Words) -> tuple[ta.Wor
     tripled = np.zeros(n, dtype=bool)
     tripled[2:] = ascii_letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
     odd = (inside(letters, words) >= 2) & ((inside(others, words) > 0) | (inside(before(tripled), words) > 0))
-    single = (raw.ends - raw.starts == 1) & letter[raw.starts] if len(raw.starts) else np.zeros(0, dtype=bool)
-    joined = single[1:] & single[:-1] & (raw.doc[1:] == raw.doc[:-1])
+    length, plain = raw.ends - raw.starts, ascii_letter | np.isin(data, _SIGNS)
+    single = (length == 1) & plain[raw.starts]
+    closing = (length == 2) & plain[raw.starts] & np.isin(data[raw.ends - 1], _STOPS)
+    joined = single[:-1] & (single | closing)[1:] & (raw.doc[1:] == raw.doc[:-1])
     edges = np.flatnonzero(np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8)))
     first, last = edges[::2], edges[1::2]
-    long = last - first >= 3
-    first, last = first[long], last[long]
-    return ta.Words(*(x[odd] for x in words)), ta.Words(raw.starts[first], raw.ends[last], raw.doc[first])
+    starts, ends = raw.starts[first], raw.starts[last] + 1
+    long = (last - first >= 2) & (letters[ends] > letters[starts])
+    return ta.Words(*(x[odd] for x in words)), ta.Words(starts[long], ends[long], raw.doc[first[long]])
 
 
 def evidence_keys(texts: ta.Texts, restore: Restorer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,8 +181,9 @@ def evidence_keys(texts: ta.Texts, restore: Restorer) -> tuple[np.ndarray, np.nd
     restored, owners = [], []
     for group in _disguised(data, raw, words):
         for a, b, doc in zip(*(x.tolist() for x in group)):
-            restored.append(restore[data[a:b].tobytes().decode("utf-8", "replace")].encode())
-            owners.append(doc)
+            plain = restore[data[a:b].tobytes().decode("utf-8", "replace")].encode().split()
+            restored += plain
+            owners += [doc] * len(plain)
     if restored:
         ends = np.cumsum([len(r) for r in restored])
         spans = ta.Words(np.concatenate([[0], ends[:-1]]), ends, np.array(owners))
@@ -205,11 +259,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Three folds give the word evidence and the fourth calibrates the score. Labels other than 0 and 1
     are left out; with none usable, every text scores low.
     """
-    restore = Restorer(letter_counts(docs))
     sample = (labels.where("toxic in (0, 1)").select("doc_id", "toxic", fold().alias("fold"))
               .where(F.col("fold") != HELD_OUT).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS))
     # At most FIT_ROWS rows of two numbers, so every task can hold them.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic", "fold")
+    restore = Restorer(letter_counts(docs), common_words(texts))
     learning, judging = texts.where(F.col("fold") != FOLDS - 1), texts.where(F.col("fold") == FOLDS - 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -172,6 +172,20 @@ def test_disguised_words_are_restored():
     assert [restore[w] for w in ("1d10t", "i-d-i-o-t", "s1lly", "heeello")] == ["idiot", "idiot", "silly", "hello"]
 
 
+def test_toxic_words_spelled_with_blanks_are_found(spark):
+    # Made-up texts; half of the labelled ones insult.
+    rng = np.random.default_rng(4)
+    fill = lambda: " ".join(rng.choice(["river", "house", "green", "walk", "seven", "you", "are", "paper"], 12))
+    rows = [(k, f"{fill()} {'stupid crap' if k % 2 else 'kind'} {fill()}", k % 2) for k in range(200)]
+    hidden = ["y o u s t u p i d", "Y O U  A R E  S T U P I D !", "$ t u p i d", "s t u p 1 d.", "c r 4 p"]
+    plain = ["y o u a r e k i n d", "1 0 5 7", "a b c", "g r e e n h o u s e"]
+    asked = [(1000 + k, f"{fill()} {t} {fill()}") for k, t in enumerate(hidden + plain)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + asked, "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    found = {r["doc_id"] - 1000: r["predicted"] for r in toxicity.score_toxicity(docs, labels).where("doc_id >= 1000").collect()}
+    assert [found[k] for k in range(len(asked))] == [1] * len(hidden) + [0] * len(plain)
+
+
 def test_languages_of_held_out_texts(spark):
     docs = read_table(spark, data_dir("sf0.01"), "documents")
     odd = spark.createDataFrame([(-1, None), (-2, "12 34")], "doc_id long, text string")
