@@ -48,7 +48,10 @@ def word_features(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 def letter_words(texts: ta.Texts) -> tuple[np.ndarray, ta.Words]:
     """Lower-case bytes of a slice and its words that hold a letter, without signs around them."""
     data = ta.lower_latin(texts.data)
-    return data, ta.trimmed(ta.words_of(texts), ta.is_letter(data))
+    words = ta.trimmed(ta.words_of(texts), ta.is_letter(data))
+    before = np.concatenate([[0], np.cumsum(ta.letter_starts(data))])
+    lettered = before[words.ends] > before[words.starts]
+    return data, ta.Words(*(x[lettered] for x in words))
 
 
 def _normalised(x: np.ndarray) -> np.ndarray:

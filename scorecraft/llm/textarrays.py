@@ -7,6 +7,7 @@ per-word cost at a few nanoseconds and the memory of a task bounded, whatever th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -146,6 +147,27 @@ def is_letter(data: np.ndarray) -> np.ndarray:
     return _IS_LETTER[data]
 
 
+@cache
+def _alphabetic() -> np.ndarray:
+    """Whether each code point is a letter in Unicode."""
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
+
+
+def letter_starts(data: np.ndarray) -> np.ndarray:
+    """Marks the first byte of every letter of any script; other signs beyond ASCII are none."""
+    out = _IS_LETTER[data] & (data < 128)
+    at = np.flatnonzero(data >= 0xC2)
+    if len(at):
+        lead = data[at].astype(np.int64)
+        more = [data[np.minimum(at + k, len(data) - 1)].astype(np.int64) & 0x3F for k in (1, 2, 3)]
+        two = (lead & 0x1F) << 6 | more[0]
+        three = (lead & 0x0F) << 12 | more[0] << 6 | more[1]
+        four = (lead & 0x07) << 18 | more[0] << 12 | more[1] << 6 | more[2]
+        code = np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, four))
+        out[at] = _alphabetic()[np.minimum(code, 0x10FFFF)]
+    return out
+
+
 def is_digit(data: np.ndarray) -> np.ndarray:
     return _IS_DIGIT[data]
 

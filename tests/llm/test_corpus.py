@@ -188,11 +188,13 @@ def test_toxic_words_spelled_with_blanks_are_found(spark):
 
 def test_languages_of_held_out_texts(spark):
     docs = read_table(spark, data_dir("sf0.01"), "documents")
-    odd = spark.createDataFrame([(-1, None), (-2, "12 34")], "doc_id long, text string")
+    letterless = ["12 34", "€ 100 – 200", "😀 ❤️ 👍🏽", "„ “ … — ×", "\u00a0 \u3000。"]
+    odd = spark.createDataFrame([(-1, None), *((-2 - k, t) for k, t in enumerate(letterless)), (10**9, "é 😀"), (10**9 + 1, "今日は")], "doc_id long, text string")
     found = languages.label_languages(docs.unionByName(odd, allowMissingColumns=True))
     rows = found.where("held_out").join(docs.where("lang is not null"), "doc_id").collect()
     assert sum(r["lang_pred"] == r["lang"] for r in rows) >= 0.97 * len(rows) > 0
     assert {r["lang_pred"] for r in found.where("doc_id < 0").collect()} == {"und"}
+    assert "und" not in {r["lang_pred"] for r in found.where("doc_id >= 1000000000").collect()}
 
 
 def test_audit_finds_exactly_the_damage(spark):
