@@ -1,7 +1,7 @@
 """Collocations: word sequences that occur together far more often than their parts would by chance.
 
-A phrase can be frequent only if all its parts are. So windows of the text are tallied in two passes: pairs
-of frequent words, then longer windows of which every pair is frequent. What reaches the wanted frequency
+A phrase can be frequent only if all its parts are. So a first pass tallies pairs of frequent words by their
+hashes alone, and a second one the windows of which every pair was busy. What reaches the wanted frequency
 there is a candidate. Candidates form double-array tries, which are broadcast. Each task advances the states
 of all text positions together, one word further per level, and counts the accepting states it meets.
 
@@ -29,8 +29,9 @@ LONGEST = 5
 TOP = 2000
 """Phrases reported for each language."""
 
-HELD = 1_000_000
+HELD = 500_000
 """Words or windows a task tallies before it passes them on."""
+HELD_PAIRS = 2_000_000
 BUCKET_WORDS = 4_000_000
 """Words of text whose windows one task adds up."""
 SHARD_PHRASES = 1_000_000
@@ -107,8 +108,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _bitmap(rows: DataFrame) -> np.ndarray:
-    """A map of FILTER_BITS bits, of which those of the column ``key`` are set."""
-    place = F.pmod("key", F.lit(FILTER_BITS))
+    """A map of FILTER_BITS bits, of which those named by the first bits of the column ``key`` are set."""
+    place = F.shiftrightunsigned("key", 64 - FILTER_BITS.bit_length() + 1)
     pages = rows.groupBy((place / 32768).cast("int").alias("page")).agg(F.bitmap_construct_agg(place % 32768).alias("bits"))
     out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for page, bits in pages.collect():  # at most FILTER_BITS / 8 bytes in all
@@ -117,28 +118,70 @@ def _bitmap(rows: DataFrame) -> np.ndarray:
 
 
 def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    place = (keys >> np.uint64(64 - FILTER_BITS.bit_length() + 1)).astype(np.int64)
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _added_up(key: np.ndarray, n: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different windows with the sums of their counts."""
+def _added_up(key: np.ndarray, n: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Different keys with the sums of their counts and their first entries of other columns."""
     order = np.argsort(key, kind="stable")
     at = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]])) if len(key) else order
-    return key[order[at]], np.add.reduceat(n[order], at) if len(key) else n, words[order[at]]
+    return key[order[at]], np.add.reduceat(n[order], at) if len(key) else n, *(c[order[at]] for c in others)
 
 
-def _windows(words: np.ndarray, longer: bool, word_bits: np.ndarray, pair_bits: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """(key, count, words) of all pairs of frequent words, or of all longer windows of frequent pairs."""
-    linked = np.zeros(len(words), dtype=bool)
+def _joined(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    return _added_up(*(np.concatenate(c) for c in zip(*held)))
+
+
+def _frequent_pairs(words: np.ndarray, word_bits: np.ndarray) -> np.ndarray:
+    """Positions of a frequent word that another one follows."""
     frequent = _marked(word_bits, words) & (words > 0)
-    linked[:-1] = frequent[:-1] & frequent[1:]
-    if longer:
-        at = np.flatnonzero(linked)
+    return np.flatnonzero(frequent[:-1] & frequent[1:])
+
+
+def busy_pairs(docs: DataFrame, buckets: int, word_bits) -> DataFrame:
+    """First 32 bits, as ``key``, of the hashes of word pairs found LEAST times; others may share them.
+
+    A pair takes five bytes in the shuffle: its bucket is known by the last bits of its hash, and a count
+    need not tell more than that LEAST is reached.
+    """
+
+    def passed_on(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        key, n = _joined(held)
+        return ta.deal((key % np.uint64(buckets)).astype(np.int64), {"key": (key >> np.uint64(32)).astype(np.uint32), "n": np.minimum(n, most).astype(np.uint8)})
+
+    most = min(LEAST, 255)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            for s in streams(batch):
+                words = s.separated()
+                keys = ta.window_hashes(words, 2)[_frequent_pairs(words, word_bits.value)]
+                held.append(_added_up(keys, np.ones(len(keys), np.int64)))
+                if sum(len(h[0]) for h in held) > HELD_PAIRS:
+                    yield passed_on(held)
+                    held = []
+        if held:
+            yield passed_on(held)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        key, n = _added_up(ta.gathered(table["key"], np.uint32), ta.gathered(table["n"], np.uint8).astype(np.int64))
+        return pa.table({"key": (key[n >= most].astype(np.uint64) << np.uint64(32)).view(np.int64)})
+
+    return (docs.mapInArrow(spread, "bucket long, key binary, n binary")
+            .groupBy("bucket").applyInArrow(add_up, "key long"))
+
+
+def _windows(words: np.ndarray, word_bits: np.ndarray, pair_bits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(key, count, words) of all windows of 2 to LONGEST words in which every pair is busy."""
+    linked = np.zeros(len(words), dtype=bool)
+    at = _frequent_pairs(words, word_bits)
+    if len(at):
         linked[at] = _marked(pair_bits, ta.window_hashes(words, 2)[at])
     found, reach = [], linked
-    for width in range(3, LONGEST + 1) if longer else (2,):
-        if longer:
+    for width in range(2, LONGEST + 1):
+        if width > 2:
             reach = reach & np.concatenate([linked[width - 2:], np.zeros(width - 2, bool)])[:len(words)]
         at = np.flatnonzero(reach)
         own = np.zeros((len(at), LONGEST), dtype=np.uint64)
@@ -148,35 +191,33 @@ def _windows(words: np.ndarray, longer: bool, word_bits: np.ndarray, pair_bits:
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
-def _tallied(docs: DataFrame, buckets: int, word_bits, pair_bits=None) -> DataFrame:
-    """(key, words, n) of windows found LEAST times: pairs, or longer ones if frequent pairs are given."""
-    width = LONGEST if pair_bits else 2
+def candidate_phrases(docs: DataFrame, buckets: int, word_bits, pair_bits) -> DataFrame:
+    """``words`` of all windows found LEAST times."""
 
     def passed_on(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        key, n, words = _added_up(*(np.concatenate(c) for c in zip(*held)))
-        return ta.deal((key % np.uint64(buckets)).astype(np.int64), {"key": key, "n": n, "words": np.ascontiguousarray(words[:, :width])})
+        key, n, words = held[0]
+        return ta.deal((key % np.uint64(buckets)).astype(np.int64), {"key": key, "n": n.astype(np.uint32), "words": words})
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             for s in streams(batch):
-                held.append(_windows(s.separated(), pair_bits is not None, word_bits.value, pair_bits and pair_bits.value))
+                held.append(_windows(s.separated(), word_bits.value, pair_bits.value))
                 if sum(len(h[0]) for h in held) > HELD:
-                    held = [_added_up(*(np.concatenate(c) for c in zip(*held)))]
+                    held = [_joined(held)]
                     if len(held[0][0]) > HELD // 2:
                         yield passed_on(held)
                         held = []
         if held:
-            yield passed_on(held)
+            yield passed_on([_joined(held)])
 
     def add_up(table: pa.Table) -> pa.Table:
-        key, n, words = _added_up(ta.gathered(table["key"], np.uint64), ta.gathered(table["n"], np.int64),
-                                  ta.gathered(table["words"], np.uint64).reshape(-1, width))
-        often = n >= LEAST
-        return pa.table({"key": key[often].view(np.int64), "words": _lists(words[often]), "n": n[often]})
+        _, n, words = _added_up(ta.gathered(table["key"], np.uint64), ta.gathered(table["n"], np.uint32).astype(np.int64),
+                                ta.gathered(table["words"], np.uint64).reshape(-1, LONGEST))
+        return pa.table({"words": _lists(words[n >= LEAST])})
 
     return (docs.mapInArrow(spread, "bucket long, key binary, n binary, words binary")
-            .groupBy("bucket").applyInArrow(add_up, "key long, words array<long>, n long"))
+            .groupBy("bucket").applyInArrow(add_up, "words array<long>"))
 
 
 def _lists(words: np.ndarray) -> pa.Array:
@@ -258,7 +299,7 @@ def accepted(trie: DoubleArray, words: np.ndarray) -> np.ndarray:
     return n
 
 
-def count_phrases(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+def count_phrases(docs: DataFrame, candidates: DataFrame, buckets: int) -> DataFrame:
     """(words, n): occurrences of the candidate phrases ``words`` in all texts, trie by trie."""
     spark = docs.sparkSession
     shards = max(1, -(-candidates.count() // SHARD_PHRASES))
@@ -286,17 +327,23 @@ def count_phrases(docs: DataFrame, candidates: DataFrame) -> DataFrame:
                 for s in streams(batch):
                     n += accepted(trie.value, s.separated())
             met = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(met), shard)), pa.array(met), pa.array(n[met])], ["shard", "state", "n"])
+            parts = ta.deal(met % buckets, {"state": met, "n": n[met]})
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(parts.num_rows, shard)), *parts.columns], ["shard", "bucket", "state", "n"])
+
+        return docs.mapInArrow(run, "shard long, bucket long, state binary, n binary")
 
-        return docs.mapInArrow(run, "shard long, state long, n long")
+    def add_up(table: pa.Table) -> pa.Table:
+        state, n = _added_up(ta.gathered(table["state"], np.int64), ta.gathered(table["n"], np.int64))
+        return pa.table({"shard": np.full(len(state), table["shard"][0].as_py()), "state": state, "n": n})
 
-    found = spark.createDataFrame([], "shard long, state long, n long")
+    found = spark.createDataFrame([], "shard long, bucket long, state binary, n binary")
     for shard in range(shards):
         for row in tries.where(F.col("shard") == shard).collect():  # one trie of bounded size
             kinds = (np.uint64, np.int32, np.int32)
             trie = DoubleArray(*(np.frombuffer(part, kind) for part, kind in zip(row[1:], kinds)))
             found = found.union(counted(shard, spark.sparkContext.broadcast(trie)))
-    return found.groupBy("shard", "state").agg(F.sum("n").alias("n")).join(built.where("state >= 0"), ["shard", "state"]).select("words", "n")
+    sums = found.groupBy("shard", "bucket").applyInArrow(add_up, "shard long, state long, n long")
+    return sums.join(built.where("state >= 0"), ["shard", "state"]).select("words", "n")
 
 
 def mine_collocations(docs: DataFrame) -> DataFrame:
@@ -316,9 +363,9 @@ def mine_collocations(docs: DataFrame) -> DataFrame:
     buckets = max(1, -(-(totals.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS))
 
     word_bits = sc.broadcast(_bitmap(frequent))
-    pairs = stored(_tallied(texts, buckets, word_bits))
-    longer = stored(_tallied(texts, buckets, word_bits, sc.broadcast(_bitmap(pairs))))
-    phrases = stored(count_phrases(texts, pairs.select("words").union(longer.select("words"))).where(F.col("n") >= LEAST))
+    pair_bits = sc.broadcast(_bitmap(busy_pairs(texts, buckets, word_bits)))
+    candidates = stored(candidate_phrases(texts, buckets, word_bits, pair_bits))
+    phrases = stored(count_phrases(texts, candidates, buckets).where(F.col("n") >= LEAST))
 
     size = F.size("words")
     counts = phrases.union(frequent.select(F.array("key"), "n"))
