@@ -64,7 +64,8 @@ def shingle_sets(texts: ta.Texts, width: int = WORDS) -> tuple[np.ndarray, np.nd
 def _digests(docs: np.ndarray, keys: np.ndarray, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
     """Size of each document's set and a hash of all of it."""
     size = np.bincount(docs, minlength=n_docs)
-    sums = np.concatenate([[0], np.cumsum(ta.mix(keys + np.uint64(77)), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.zeros(len(keys) + 1, dtype=np.uint64)
+    np.cumsum(ta.mix(keys + np.uint64(77)), out=sums[1:])
     ends = np.cumsum(size)
     return size, ta.mix(sums[ends] - sums[ends - size] + size.astype(np.uint64)).view(np.int64)
 
@@ -83,12 +84,8 @@ def set_digests(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, digest long")
 
 
-def recurring(docs: DataFrame, buckets: int) -> DataFrame:
-    """Where each set's shingles recur: rows (digest, hub, n) to add up.
-
-    Only the half of a set with the smallest hashes is compared. A shingle that several sets have there
-    is counted for each of them under its hub, the least digest among them.
-    """
+def _dealt_shingles(docs: DataFrame, buckets: int) -> DataFrame:
+    """The half of each set with the smallest hashes, as packed (keys, digest) for each bucket of hashes."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -104,6 +101,35 @@ def recurring(docs: DataFrame, buckets: int) -> DataFrame:
         if held:
             yield _spread(held, buckets)
 
+    return docs.select("text").mapInArrow(spread, "bucket long, keys binary, digest binary")
+
+
+def shared_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    """(digest, n): how many of a set's compared shingles other sets have too, if any."""
+
+    def count(table: pa.Table) -> pa.Table:
+        keys, digest = ta.gathered(table["keys"], np.uint32), ta.gathered(table["digest"], np.int64)
+        shared, _ = _least_sharer(keys, digest)
+        (digest, _), _ = _sorted_runs(digest[shared], keys[shared])
+        (digest,), n = _sorted_runs(digest)
+        return pa.Table.from_batches([ta.deal((digest.view(np.uint64) % np.uint64(buckets)).astype(np.int64), {"digest": digest, "n": n.astype(np.uint32)})])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        digest, n = ta.gathered(table["digest"], np.int64), ta.gathered(table["n"], np.uint32)
+        found, at = np.unique(digest, return_inverse=True)
+        return pa.table({"digest": found, "n": np.bincount(at, n, minlength=len(found)).astype(np.int64)})
+
+    return (_dealt_shingles(docs, buckets).groupBy("bucket").applyInArrow(count, "bucket long, digest binary, n binary")
+            .groupBy("bucket").applyInArrow(add_up, "digest long, n long"))
+
+
+def recurring(docs: DataFrame, buckets: int) -> DataFrame:
+    """Where each set's shingles recur: rows (digest, hub, n) to add up.
+
+    A shingle that several sets have among their compared ones is counted for each of them under its hub,
+    the least digest among them.
+    """
+
     def compare(table: pa.Table) -> pa.Table:
         keys, digest = ta.gathered(table["keys"], np.uint32), ta.gathered(table["digest"], np.int64)
         shared, hub = _least_sharer(keys, digest)
@@ -111,8 +137,7 @@ def recurring(docs: DataFrame, buckets: int) -> DataFrame:
         (digest, hub), n = _sorted_runs(digest, hub)
         return pa.table({"digest": digest, "hub": hub, "n": n.astype(np.int64)})
 
-    dealt = docs.select("text").mapInArrow(spread, "bucket long, keys binary, digest binary")
-    return dealt.groupBy("bucket").applyInArrow(compare, "digest long, hub long, n long")
+    return _dealt_shingles(docs, buckets).groupBy("bucket").applyInArrow(compare, "digest long, hub long, n long")
 
 
 def spare(size):
@@ -255,12 +280,18 @@ def find_links(docs: DataFrame, digests: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     root = scratch_path(spark, "shingles")
     total = digests.agg(F.sum("n_shingles")).first()[0] or 0
-    recurring(docs, max(1, -(-total // (2 * BUCKET_SHINGLES)))).write.parquet(f"{root}/recurring")
-    seen = spark.read.parquet(f"{root}/recurring")
+    buckets = max(1, -(-total // (2 * BUCKET_SHINGLES)))
     firsts = digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"))
     # One less for large sets, as two shingles of a set may look alike where they are compared, and for sets
     # of 3: a linked set of 4 has one shingle more, which can take the place of a common one there.
     needed = F.expr(f"least(size, (size + 1) div 2 + 1) - size * {100 - PERCENT} div 100 - if(size > 1000 or size = 3, 1, 0)")
+    # Sets too few of whose shingles recur are out before any hub is listed, and so are copies.
+    (shared_counts(docs, buckets).join(firsts, "digest").where(F.col("n") >= needed).select("doc_id", "size")
+     .write.parquet(f"{root}/open"))
+    still_open = spark.read.parquet(f"{root}/open")
+    left = still_open.agg(F.sum("size")).first()[0] or 0
+    recurring(with_ids(docs.select("doc_id", "text"), still_open), max(1, -(-left // (2 * BUCKET_SHINGLES)))).write.parquet(f"{root}/recurring")
+    seen = spark.read.parquet(f"{root}/recurring")
     rarest = Window.partitionBy("digest").orderBy("n", "hub")
     (seen.groupBy("digest", "hub").agg(F.sum("n").alias("n"))
      .withColumn("rarer", F.sum("n").over(rarest.rowsBetween(Window.unboundedPreceding, 0)))

@@ -29,8 +29,11 @@ LEFT = SPAN - ANCHOR
 BUCKET_ANCHORS = 500_000
 BUCKET_PLACES = 20_000
 """Anchors compared, and surroundings searched, by one task."""
-HOT_ANCHOR = 20_000
-"""Occurrences from which an anchor's surroundings are compared string by string, spread over tasks."""
+HOT_ANCHOR = 200_000
+"""Occurrences in different texts up to which one task sorts an anchor's surroundings (67 MB of them).
+
+Those of still more common anchors are compared string by string, spread over tasks.
+"""
 LONG = np.dtype(f"V{LEFT + SPAN}")
 
 
@@ -356,22 +359,24 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
     spans = F.when((F.col("copies") > 1) & (F.col("n_bytes") >= SPAN), whole).otherwise(F.col("spans"))
     found = (texts.join(holders.select("digest", "spans").dropDuplicates(["digest"]), "digest", "left")
-             .select("doc_id", spans.alias("_spans")).where("_spans is not null").dropDuplicates(["doc_id"]))
+             .select("doc_id", spans.alias("spans")).where("spans is not null").dropDuplicates(["doc_id"]))
     names, at = docs.columns, docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, own in zip(batch.column(at), batch.column("_spans")):
+            columns = batch.column(0).flatten()
+            for text, own in zip(columns[at], batch.column(1)):
                 if own.is_valid and text.is_valid:
                     spans = _united(np.column_stack([own.values.field(c).to_numpy(zero_copy_only=False) for c in ("start", "end")]))
                     texts.append(_cut(text.as_py().encode(), spans.tolist()).decode("utf-8", "ignore"))
                 else:
                     texts.append(text.as_py())
-            columns = [pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(batch.columns[:-1])]
+            columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    out = docs.join(found, "doc_id", "left").select(*docs.columns, "_spans").mapInArrow(cut, docs.schema)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))  # one column, so that theirs may have any name
+    out = rows.join(found, "doc_id", "left").select("row", "spans").mapInArrow(cut, docs.schema)
     return recounted(out)
 
 

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,6 +15,7 @@ import corpus_pipeline
 import expected
 from conftest import data_dir
 from scorecraft.llm import archives, byte_pairs, languages, neighbours, overlap, packing, private_data, quality, repeats, toxicity
+from scorecraft.llm import textarrays as ta
 from scorecraft.sources.tables import read_table
 
 # Made up for these tests: missing, empty, blank, very short and very long texts, and odd signs.
@@ -149,6 +151,27 @@ def test_repeated_strings(docs, texts):
     assert all(len((cut[i] or "").encode()) <= n - gone for i, (n, gone, _, _) in want.items())
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    # Made-up texts: an address to redact, a passage to cut and a copy to drop.
+    passage = " ".join(f"p{j}" for j in range(90))
+    own = [" ".join(f"{c}{j}" for j in range(60)) for c in "xy"]
+    texts = ["write to me@host.example today", f"{own[0]} {passage} end", f"{own[1]} {passage} end", "a copy of some words", "a copy of some words"]
+    names = ["_base", "_added", "_page", "_spans", "_bits", "row", "page", "bit", "bits", "spans", "n", "digest"]
+    docs = spark.createDataFrame([(k, t, *(f"{c}{k}" for c in names)) for k, t in enumerate(texts)], ["doc_id", "text", *names])
+    rows = private_data.redact(repeats.without_repeats(overlap.keep_one_of_each(docs))).collect()
+    assert {r["doc_id"] for r in rows} == {0, 1, 2, 3}
+    assert all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in names)
+    texts = {r["doc_id"]: r["text"] for r in rows}
+    assert texts[0] == "write to [EMAIL] today" and "p50" not in texts[1] + texts[2]
+
+
+def test_copies_share_a_digest_wherever_they_stand():
+    texts = ["some other words come first here", *["the same words again and again"] * 3, *[" ".join(f"w{k}" for k in range(3000))] * 2]
+    (s,) = ta.slices(pa.array(texts))
+    digests = overlap._digests(*overlap.shingle_sets(s), len(texts))[1].tolist()
+    assert len(set(digests[1:4])) == 1 and digests[4] == digests[5] and len(set(digests)) == 3
+
+
 def test_very_common_strings_are_compared_one_by_one(docs, texts, monkeypatch):
     monkeypatch.setattr(repeats, "HOT_ANCHOR", 3)
     rows = repeats.remove_repeats(docs.dropDuplicates(["doc_id"])).collect()
