@@ -1,8 +1,8 @@
 """Collocations: word sequences that occur together far more often than their parts would by chance.
 
 A phrase can be frequent only if all its parts are. So a first pass tallies pairs of frequent words by their
-hashes alone, and a second one the windows of which every pair was busy. What reaches the wanted frequency
-there is a candidate. Candidates form double-array tries, which are broadcast. Each task advances the states
+hashes alone, and a second one longer windows of which every pair was busy. Of busy windows the words are
+listed: these are the candidates. They form double-array tries, which are broadcast. Each task advances the states
 of all text positions together, one word further per level, and counts the accepting states it meets.
 
 Words are 64-bit hashes of their language and text, 0 stands between pieces of text.
@@ -31,7 +31,7 @@ TOP = 2000
 
 HELD = 500_000
 """Words or windows a task tallies before it passes them on."""
-HELD_PAIRS = 2_000_000
+HELD_WINDOWS = 2_000_000
 BUCKET_WORDS = 4_000_000
 """Words of text whose windows one task adds up."""
 SHARD_PHRASES = 1_000_000
@@ -139,27 +139,49 @@ def _frequent_pairs(words: np.ndarray, word_bits: np.ndarray) -> np.ndarray:
     return np.flatnonzero(frequent[:-1] & frequent[1:])
 
 
-def busy_pairs(docs: DataFrame, buckets: int, word_bits) -> DataFrame:
-    """First 32 bits, as ``key``, of the hashes of word pairs found LEAST times; others may share them.
+def _linked_windows(words: np.ndarray, word_bits: np.ndarray, pair_bits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(width, places, keys) of all windows of 2 to LONGEST words in which every pair is busy."""
+    linked = np.zeros(len(words), dtype=bool)
+    at = _frequent_pairs(words, word_bits)
+    if not len(at):
+        return
+    linked[at] = _marked(pair_bits, ta.window_hashes(words, 2)[at])
+    reach = linked
+    for width in range(2, LONGEST + 1):
+        if width > 2:
+            reach = reach & np.concatenate([linked[width - 2:], np.zeros(width - 2, bool)])[:len(words)]
+        at = np.flatnonzero(reach)
+        if not len(at):
+            return
+        yield width, at, ta.window_hashes(words, width)[at]
+
 
-    A pair takes five bytes in the shuffle: its bucket is known by the last bits of its hash, and a count
-    need not tell more than that LEAST is reached.
+def busy_windows(docs: DataFrame, buckets: int, word_bits, pair_bits=None) -> DataFrame:
+    """First 32 bits, as ``key``, of the hashes of windows found LEAST times; others may share them.
+
+    The windows are pairs of frequent words or, if busy pairs are given, longer ones. One takes five bytes
+    in the shuffle: its bucket is known by the last bits of its hash, and a count need not tell more than
+    that LEAST is reached.
     """
+    most = min(LEAST, 255)
+
+    def keys_of(words: np.ndarray) -> np.ndarray:
+        if pair_bits is None:
+            return ta.window_hashes(words, 2)[_frequent_pairs(words, word_bits.value)]
+        found = [keys for width, _, keys in _linked_windows(words, word_bits.value, pair_bits.value) if width > 2]
+        return np.concatenate([np.zeros(0, np.uint64), *found])
 
     def passed_on(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         key, n = _joined(held)
         return ta.deal((key % np.uint64(buckets)).astype(np.int64), {"key": (key >> np.uint64(32)).astype(np.uint32), "n": np.minimum(n, most).astype(np.uint8)})
 
-    most = min(LEAST, 255)
-
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             for s in streams(batch):
-                words = s.separated()
-                keys = ta.window_hashes(words, 2)[_frequent_pairs(words, word_bits.value)]
+                keys = keys_of(s.separated())
                 held.append(_added_up(keys, np.ones(len(keys), np.int64)))
-                if sum(len(h[0]) for h in held) > HELD_PAIRS:
+                if sum(len(h[0]) for h in held) > HELD_WINDOWS:
                     yield passed_on(held)
                     held = []
         if held:
@@ -173,51 +195,30 @@ def busy_pairs(docs: DataFrame, buckets: int, word_bits) -> DataFrame:
             .groupBy("bucket").applyInArrow(add_up, "key long"))
 
 
-def _windows(words: np.ndarray, word_bits: np.ndarray, pair_bits: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(key, count, words) of all windows of 2 to LONGEST words in which every pair is busy."""
-    linked = np.zeros(len(words), dtype=bool)
-    at = _frequent_pairs(words, word_bits)
-    if len(at):
-        linked[at] = _marked(pair_bits, ta.window_hashes(words, 2)[at])
-    found, reach = [], linked
-    for width in range(2, LONGEST + 1):
-        if width > 2:
-            reach = reach & np.concatenate([linked[width - 2:], np.zeros(width - 2, bool)])[:len(words)]
-        at = np.flatnonzero(reach)
-        own = np.zeros((len(at), LONGEST), dtype=np.uint64)
-        own[:, :width] = words[at[:, None] + np.arange(width)]
-        keys = ta.window_hashes(words, width)[at] if len(at) else np.zeros(0, np.uint64)
-        found.append(_added_up(keys, np.ones(len(at), np.int64), own))
-    return tuple(np.concatenate(c) for c in zip(*found))
-
+def candidate_phrases(docs: DataFrame, word_bits, busy_bits) -> DataFrame:
+    """``words`` of all different busy windows."""
 
-def candidate_phrases(docs: DataFrame, buckets: int, word_bits, pair_bits) -> DataFrame:
-    """``words`` of all windows found LEAST times."""
+    def listed(held: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([_lists(np.array(list(held.values())))], ["words"])
 
-    def passed_on(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        key, n, words = held[0]
-        return ta.deal((key % np.uint64(buckets)).astype(np.int64), {"key": key, "n": n.astype(np.uint32), "words": words})
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
         for batch in batches:
             for s in streams(batch):
-                held.append(_windows(s.separated(), word_bits.value, pair_bits.value))
-                if sum(len(h[0]) for h in held) > HELD:
-                    held = [_joined(held)]
-                    if len(held[0][0]) > HELD // 2:
-                        yield passed_on(held)
-                        held = []
+                words = s.separated()
+                for width, at, keys in _linked_windows(words, word_bits.value, busy_bits.value):
+                    busy = _marked(busy_bits.value, keys)
+                    keys, first = np.unique(keys[busy], return_index=True)
+                    for key, k in zip(keys.tolist(), at[busy][first].tolist()):
+                        if key not in held:
+                            held[key] = np.pad(words[k:k + width], (0, LONGEST - width))
+                if len(held) > HELD:
+                    yield listed(held)
+                    held = {}
         if held:
-            yield passed_on([_joined(held)])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        _, n, words = _added_up(ta.gathered(table["key"], np.uint64), ta.gathered(table["n"], np.uint32).astype(np.int64),
-                                ta.gathered(table["words"], np.uint64).reshape(-1, LONGEST))
-        return pa.table({"words": _lists(words[n >= LEAST])})
+            yield listed(held)
 
-    return (docs.mapInArrow(spread, "bucket long, key binary, n binary, words binary")
-            .groupBy("bucket").applyInArrow(add_up, "words array<long>"))
+    return docs.mapInArrow(run, "words array<long>").distinct()
 
 
 def _lists(words: np.ndarray) -> pa.Array:
@@ -363,8 +364,9 @@ def mine_collocations(docs: DataFrame) -> DataFrame:
     buckets = max(1, -(-(totals.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS))
 
     word_bits = sc.broadcast(_bitmap(frequent))
-    pair_bits = sc.broadcast(_bitmap(busy_pairs(texts, buckets, word_bits)))
-    candidates = stored(candidate_phrases(texts, buckets, word_bits, pair_bits))
+    pairs = stored(busy_windows(texts, buckets, word_bits))
+    longer = busy_windows(texts, buckets, word_bits, sc.broadcast(_bitmap(pairs)))
+    candidates = stored(candidate_phrases(texts, word_bits, sc.broadcast(_bitmap(pairs.union(longer)))))
     phrases = stored(count_phrases(texts, candidates, buckets).where(F.col("n") >= LEAST))
 
     size = F.size("words")
