@@ -22,7 +22,6 @@ from scorecraft.functions import sqltext as sq
 from scorecraft.operators.binning import BinSpec, filled_value, training_bin
 
 IV_EPS = 1e-6
-MAX_LITERAL_LEVELS = 1000
 
 
 def level_columns(df: DataFrame, specs: dict[str, BinSpec], categorical: Sequence[str]) -> list[tuple[str, Column]]:
@@ -165,57 +164,34 @@ def merged_specs(specs: dict[str, BinSpec], merged_rows: list) -> dict[str, BinS
 
 
 @dataclass
-class WoeMaps:
-    """Fitted encodings: WOE per numeric training bin and per exact category."""
+class BinWoe:
+    """WOE and (good, bad) counts per numeric training bin."""
 
-    numeric: dict[str, dict[int, float]] = field(default_factory=dict)
-    categorical: dict[str, dict[str, float]] = field(default_factory=dict)
-    counts: dict[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    woe: dict[str, dict[int, float]] = field(default_factory=dict)
+    counts: dict[tuple[str, int], tuple[int, int]] = field(default_factory=dict)
 
     @classmethod
-    def from_table(cls, woe: DataFrame, specs: dict[str, BinSpec], categorical: Sequence[str]) -> "WoeMaps":
-        """Collect the WOE table; it holds at most (bins per feature) + (categories) rows, and the
-        number of categories is checked before anything is collected."""
-        n_levels = woe.count()
-        limit = MAX_LITERAL_LEVELS * max(len(specs) + len(categorical), 1)
-        if n_levels > limit:
-            raise ValueError(f"{n_levels} WOE levels are too many to encode as literals (limit {limit})")
-        maps = cls()
-        for r in woe.collect():
-            f = r["feature"]
-            maps.counts[(f, r["level"])] = (int(r["good"]), int(r["bad"]))
-            if f in specs:
-                maps.numeric.setdefault(f, {})[int(r["level"])] = float(r["woe"])
-            else:
-                maps.categorical.setdefault(f, {})[r["level"]] = float(r["woe"])
-        for f in categorical:
-            maps.categorical.setdefault(f, {})
-        return maps
-
-
-def training_encoding_sql(feature: str, spec: BinSpec | None, maps: WoeMaps) -> str:
-    """Encoded training value as Spark SQL: numeric median-filled value on exact edges, category
-    by exact text; anything unmapped, and every row of a skipped feature, is 0."""
-    if spec is not None:
-        if spec.method == "skip":
-            return "0.0D"
-        v = sq.clean_double(feature)
-        if spec.median is not None:
-            v = f"coalesce({v}, {sq.double(spec.median)})"
-        woe = maps.numeric.get(feature, {})
-        outside = f"{v} IS NULL OR {v} < {sq.double(spec.edges[0])} OR {v} > {sq.double(spec.edges[-1])}"
-        branches = [(outside, "0.0D")] + [
-            (f"{v} <= {sq.double(spec.edges[i])}", sq.double(woe.get(i - 1, 0.0))) for i in range(1, len(spec.edges) - 1)
-        ]
-        return sq.case(branches, sq.double(woe.get(spec.n_bins - 1, 0.0)))
-    cats = maps.categorical.get(feature, {})
-    if not cats:
+    def from_table(cls, woe: DataFrame, specs: dict[str, BinSpec]) -> "BinWoe":
+        """Read the bins of the WOE table; there are no more of them than the edges in ``specs``."""
+        out = cls()
+        for r in woe.filter(F.col("feature").isin(*specs)).collect() if specs else ():
+            f, level = r["feature"], int(r["level"])
+            out.counts[f, level] = (int(r["good"]), int(r["bad"]))
+            out.woe.setdefault(f, {})[level] = float(r["woe"])
+        return out
+
+
+def training_bin_woe_sql(feature: str, spec: BinSpec, bins: BinWoe) -> str:
+    """Encoded training value of a numeric feature as Spark SQL: the median-filled value on exact
+    edges; anything outside, and every row of a skipped feature, is 0."""
+    if spec.method == "skip":
         return "0.0D"
-    lookup = "map(" + ", ".join(f"{sq.text(k)}, {sq.double(w)}" for k, w in cats.items()) + ")"
-    return f"coalesce(try_element_at({lookup}, CAST({sq.ident(feature)} AS STRING)), 0.0D)"
-
-
-def training_encoding(feature: str, spec: BinSpec | None, maps: WoeMaps) -> Column:
-    """Encoded training value: numeric median-filled value on exact edges, category by exact text;
-    anything unmapped, and every row of a skipped feature, is 0."""
-    return F.expr(training_encoding_sql(feature, spec, maps))
+    v = sq.clean_double(feature)
+    if spec.median is not None:
+        v = f"coalesce({v}, {sq.double(spec.median)})"
+    woe = bins.woe.get(feature, {})
+    outside = f"{v} IS NULL OR {v} < {sq.double(spec.edges[0])} OR {v} > {sq.double(spec.edges[-1])}"
+    branches = [(outside, "0.0D")] + [
+        (f"{v} <= {sq.double(spec.edges[i])}", sq.double(woe.get(i - 1, 0.0))) for i in range(1, len(spec.edges) - 1)
+    ]
+    return sq.case(branches, sq.double(woe.get(spec.n_bins - 1, 0.0)))

@@ -30,23 +30,24 @@ def label_is_valid(label: str = TARGET):
     return F.col(label).isin(*VALID_LABELS) & F.col(label).isNotNull()
 
 
-def development_sample(applications: DataFrame, key: str = "application_id", ts: str = "application_ts",
-                       label: str = TARGET) -> DataFrame:
-    """The modelling sample: one row per application, its latest record, valid labels only.
+def latest_records(applications: DataFrame, key: str = "application_id", ts: str = "application_ts") -> DataFrame:
+    """One row per application, its latest record, with NaN in double columns as null and text as stored.
 
-    Exact repeats collapse because they share key and timestamp; of a resubmitted application only
-    the record with the latest timestamp is kept; then rows whose label is null or not 0/1 are left
-    out. NaN in double columns becomes null; text is kept as stored.
+    Exact repeats collapse because they share key and timestamp; of a resubmitted application only the
+    record with the latest timestamp is kept.
     """
-    latest = latest_per_key(nan_free(applications), key, [ts])
-    return latest.filter(label_is_valid(label))
+    return latest_per_key(nan_free(applications), key, [ts])
 
 
-def quarantined_labels(applications: DataFrame, key: str = "application_id", ts: str = "application_ts",
+def development_sample(applications: DataFrame, key: str = "application_id", ts: str = "application_ts",
                        label: str = TARGET) -> DataFrame:
-    """Latest records left out of the sample for their label, counted per label value."""
-    latest = latest_per_key(nan_free(applications), key, [ts])
-    return latest.filter(~label_is_valid(label)).groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
+    """The modelling sample: latest records with a valid label."""
+    return latest_records(applications, key, ts).filter(label_is_valid(label))
+
+
+def quarantined(latest: DataFrame, label: str = TARGET) -> DataFrame:
+    """Latest records left out of the sample because their label is null or not 0/1."""
+    return latest.filter(~F.coalesce(label_is_valid(label), F.lit(False)))
 
 
 def label_counts(applications: DataFrame, label: str = TARGET) -> DataFrame:

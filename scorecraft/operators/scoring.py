@@ -205,7 +205,7 @@ def raw_woe(card: Scorecard, feature: str) -> Column:
     return F.expr(_raw_woe_sql(card, feature))
 
 
-def _scoring_woe_sql(card: Scorecard, feature: str, present: Sequence[str] | None = None) -> str:
+def scoring_woe_sql(card: Scorecard, feature: str, present: Sequence[str] | None = None) -> str:
     if present is not None and feature not in present:
         return "0.0D"
     return f"coalesce({_raw_woe_sql(card, feature)}, 0.0D)"
@@ -214,7 +214,7 @@ def _scoring_woe_sql(card: Scorecard, feature: str, present: Sequence[str] | Non
 def scoring_woe(card: Scorecard, feature: str, present: Sequence[str] | None = None) -> Column:
     """The value scoring uses: the level's WOE, or 0 for null, NaN, unmatched or null-WOE values.
     A model feature absent from the input columns is 0."""
-    return F.expr(_scoring_woe_sql(card, feature, present))
+    return F.expr(scoring_woe_sql(card, feature, present))
 
 
 def _training_chain(card: Scorecard, feature: str, value) -> list[tuple[str, str]]:
@@ -246,7 +246,7 @@ def training_path_bin(card: Scorecard, feature: str) -> Column:
 
 
 def _z_sql(card: Scorecard, present: Sequence[str] | None = None) -> str:
-    return sq.weighted_sum(card.intercept, [(c, _scoring_woe_sql(card, f, present)) for _, f, _, c in card.ordered])
+    return sq.weighted_sum(card.intercept, [(c, scoring_woe_sql(card, f, present)) for _, f, _, c in card.ordered])
 
 
 def z_expr(card: Scorecard, present: Sequence[str] | None = None) -> Column:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecraft.operators import lookup
 from scorecraft.operators import scoring as sc
 from scorecraft.operators.bundle import BUNDLE_TABLES, bundle_checks, bundle_tables, published_form, read_bundle, write_bundle
 from scorecraft.plans.scoring import published_tables, unique_requests
-from scorecraft.session import scratch_path
+from scorecraft.session import scratch_path, stored
+from scorecraft.sources.tables import read_table
+from scorecraft.streaming.requests import earliest_copies
 
 
 def save_bundles(models: DataFrame, levels: DataFrame, root: str) -> DataFrame:
@@ -31,6 +34,33 @@ def save_bundles(models: DataFrame, levels: DataFrame, root: str) -> DataFrame:
         "model_id", "bundle_table", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"))
 
 
+def next_model_id(spark: SparkSession, base: str) -> int:
+    """An id for a newly trained model: one above the published ids."""
+    r = read_table(spark, base, "scorecard_models").agg(F.max("model_id")).first()[0]
+    return int(r or 0) + 1
+
+
+def load_bundle(spark: SparkSession, root: str) -> tuple[sc.Scorecard, DataFrame]:
+    """The one scorecard saved under ``root`` and its category levels, checked to be fit to score with."""
+    models, levels = (df.transform(stored) for df in published_form(read_bundle(spark, root)))
+    checks = bundle_checks(models, levels).select("model_id", "valid", "problems").take(2)
+    if len(checks) != 1 or not checks[0]["valid"]:
+        raise ValueError(f"{root} holds no single valid scorecard: {[tuple(c) for c in checks]}")
+    (card,) = sc.load_scorecards(models, levels.filter(F.col("kind") == "numeric")).values()
+    return card, levels.filter(F.col("kind") == "categorical").select("feature", "category", "woe")
+
+
+def score_requests_with(root: str, requests: DataFrame) -> DataFrame:
+    """(request_id, pd) of each request by the scorecard saved under ``root``.
+
+    A request received several times counts by its earliest copy. The scores are written as a table.
+    """
+    spark = requests.sparkSession
+    card, categories = load_bundle(spark, root)
+    scored = lookup.score(earliest_copies(requests), card, categories)
+    return scored.select("request_id", "pd").transform(stored)
+
+
 def save_model_bundle(spark: SparkSession, base: str) -> DataFrame:
     models, levels = published_tables(spark, base)
     return save_bundles(models, levels, scratch_path(spark, "bundles"))

@@ -19,7 +19,8 @@ from scorecraft.operators.binning import (
 from scorecraft.operators.model import fit_logistic
 from scorecraft.operators.sampling import stratified_split as split_rows
 from scorecraft.plans.sql_fragments import DEVELOPMENT_SAMPLE_SQL, clean_double, numeric_long
-from scorecraft.plans.training import coefficient_rows, fit_woe, publish, train_scorecard as train
+from scorecraft.plans.bundles import next_model_id, score_requests_with
+from scorecraft.plans.training import TrainedScorecard, coefficient_rows, fit_woe, train_split_and_save
 from scorecraft.session import cut_lineage, scratch_path, stored
 from scorecraft.sources.tables import read_table
 
@@ -45,12 +46,17 @@ def _feature_order(spark: SparkSession, features) -> DataFrame:
     return spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _pos int")
 
 
+def sample_and_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The development sample, from one reduction of the history. Records whose label is not valid are
+    written to a quarantine table beside it."""
+    latest = prepare.latest_records(applications(spark, base)).transform(stored)
+    prepare.quarantined(latest).write.parquet(scratch_path(spark, "label_quarantine"))
+    return latest.filter(prepare.label_is_valid())
+
+
 def development_sample(spark: SparkSession, base: str) -> DataFrame:
-    """Latest record per application with a valid 0/1 label, NaN as null. Records left out for
-    their label are counted per label value in a quarantine table."""
-    prepare.quarantined_labels(applications(spark, base)).write.mode("overwrite").parquet(
-        scratch_path(spark, "label_quarantine"))
-    return dev_sample(spark, base)
+    """Latest record per application with a valid 0/1 label, NaN as null; the others are quarantined."""
+    return sample_and_quarantine(spark, base)
 
 
 def label_quality_check(spark: SparkSession, base: str) -> DataFrame:
@@ -230,38 +236,30 @@ def logistic_fit(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def training_rows(spark: SparkSession, base: str) -> DataFrame:
-    d = dev_sample(spark, base)
-    return split_rows(d, KEY, TARGET, 0.3, 42)
-
-
-def next_model_id(spark: SparkSession, base: str) -> int:
-    """An id for a newly trained model: one above the published ids."""
-    r = read_table(spark, base, "scorecard_models").agg(F.max("model_id")).first()[0]
-    return int(r or 0) + 1
+def train_and_save(spark: SparkSession, base: str, root: str, rebin: bool = False) -> TrainedScorecard:
+    """Train on the training side of the labelled history and save the bundle under ``root``."""
+    sample = sample_and_quarantine(spark, base)
+    prepare.require_two_classes(sample)
+    return train_split_and_save(split_rows(sample, KEY, TARGET, 0.3, 42), next_model_id(spark, base), root, rebin=rebin)
 
 
 def train_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Train on the training side of the split and publish the bundle with metrics and IV."""
-    prepare.quarantined_labels(applications(spark, base)).write.mode("overwrite").parquet(
-        scratch_path(spark, "label_quarantine"))
-    prepare.require_two_classes(dev_sample(spark, base))
-    rows = training_rows(spark, base)
-    t = train(rows.filter(F.col("sample") == "train"))
-    publish(t, rows.filter(F.col("sample") == "train"), rows.filter(F.col("sample") == "test"),
-            next_model_id(spark, base), scratch_path(spark, "trained_bundle"))
-    return coefficient_rows(t)
+    return coefficient_rows(train_and_save(spark, base, scratch_path(spark, "trained_bundle")))
+
+
+def train_save_score(spark: SparkSession, base: str) -> DataFrame:
+    """Train and save a scorecard, then score all requests with nothing but the path it was saved under."""
+    root = scratch_path(spark, "trained_bundle")
+    train_and_save(spark, base, root)
+    return score_requests_with(root, read_table(spark, base, "score_requests"))
 
 
 def rebinned_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Scorecard trained with non-monotonic numeric bins merged to monotonic bad rates before WOE;
     its bundle and the old and new bins per feature are written as tables."""
-    prepare.require_two_classes(dev_sample(spark, base))
-    rows = training_rows(spark, base)
-    t = train(rows.filter(F.col("sample") == "train"), rebin=True)
     root = scratch_path(spark, "rebinned_bundle")
-    publish(t, rows.filter(F.col("sample") == "train"), rows.filter(F.col("sample") == "test"),
-            next_model_id(spark, base), root)
+    t = train_and_save(spark, base, root, rebin=True)
     if t.fit.rebinned is not None:
         t.fit.rebinned.write.mode("overwrite").parquet(f"{root}/merged_bins")
     out = [

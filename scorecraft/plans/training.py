@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from scorecraft.functions import sqltext as sq
 from scorecraft.operators import evidence as ev
+from scorecraft.operators import lookup
 from scorecraft.operators.binning import BinSpec, fit_bins, published_edges, value_counts
 from scorecraft.operators.bundle import METRICS_SCHEMA, bundle_tables, write_bundle
 from scorecraft.operators.metrics import psi_by_group, psi_shares, rounded_score, side_metrics
 from scorecraft.operators.model import fit_logistic
-from scorecraft.operators.scoring import NumericLevel, Scorecard, pd_expr
+from scorecraft.operators.scoring import NumericLevel, Scorecard
 from scorecraft.session import cut_lineage, stored
 
 
@@ -29,7 +30,7 @@ class WoeFit:
     woe: DataFrame  # (feature, level, good, bad, woe)
     enc_levels: DataFrame  # (feature, level, total, bad, good, enc)
     constant: DataFrame  # (feature, min_woe, max_woe, kept)
-    maps: ev.WoeMaps
+    bins: ev.BinWoe
     kept: list[str]
     rebinned: DataFrame | None = None
     original_specs: dict[str, BinSpec] | None = None
@@ -41,7 +42,14 @@ class WoeFit:
     def encoded(self, rows: DataFrame, keep: Sequence[str] = (), features: Sequence[str] | None = None) -> DataFrame:
         """The training WOE matrix: ``keep`` columns and one non-null double per feature."""
         feats = self.features if features is None else features
-        return rows.select(*keep, *[ev.training_encoding(f, self.specs.get(f), self.maps).alias(f) for f in feats])
+        texts = [f for f in feats if f not in self.specs]
+        encoding = {f: lookup.category_woe_sql(f) if f in texts else ev.training_bin_woe_sql(f, self.specs[f], self.bins) for f in feats}
+        return lookup.with_category_woe(rows, self.categories(), texts).select(
+            *keep, *[F.expr(sql).alias(f) for f, sql in encoding.items()])
+
+    def categories(self) -> DataFrame:
+        """(feature, category, good, bad, woe) of every exact text seen in training."""
+        return self.woe.filter(F.col("feature").isin(*self.categorical)).withColumnRenamed("level", "category")
 
     def iv(self) -> DataFrame:
         return ev.information_value(self.enc_levels.filter(F.col("feature").isin(*self.kept)))
@@ -67,12 +75,12 @@ def fit_woe(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
         specs = ev.merged_specs(specs, rebinned.collect())
         counts = ev.good_bad_counts(rows, ev.level_columns(rows, specs, categorical), label).transform(stored)
     woe = ev.woe_table(counts).transform(stored)
-    maps = ev.WoeMaps.from_table(woe, specs, categorical)
+    bins = ev.BinWoe.from_table(woe, specs)
     enc_levels = ev.encoded_levels(counts, woe).transform(stored)
     features = list(specs) + list(categorical)
     constant = ev.constant_check(enc_levels, features).transform(stored)
     kept = [r["feature"] for r in constant.collect() if r["kept"]]
-    return WoeFit(specs, list(categorical), counts, woe, enc_levels, constant, maps, kept, rebinned, original)
+    return WoeFit(specs, list(categorical), counts, woe, enc_levels, constant, bins, kept, rebinned, original)
 
 
 @dataclass
@@ -84,17 +92,19 @@ class TrainedScorecard:
 
 def build_scorecard(fit: WoeFit, intercept: float, coefs: Sequence[float], n_train: int,
                     label: str = TARGET) -> Scorecard:
-    """The published form: final features in order, rounded bin edges, WOE and counts per level."""
-    features, numeric, categorical, medians, methods = [], {}, {}, {}, {}
+    """The published form: final features in order, rounded bin edges, WOE and counts per bin.
+
+    Category levels stay in the fit's table."""
+    features, numeric, medians, methods = [], {}, {}, {}
     for pos, (f, c) in enumerate(zip(fit.kept, coefs)):
         if f in fit.specs:
             s = fit.specs[f]
             features.append((pos, f, "numeric", float(c)))
             pub, _ = published_edges(s)
-            woe = fit.maps.numeric.get(f, {})
+            woe = fit.bins.woe.get(f, {})
             levels = []
             for i in range(s.n_bins):
-                gb = fit.maps.counts.get((f, str(i)))
+                gb = fit.bins.counts.get((f, i))
                 levels.append(NumericLevel(i, pub[i], pub[i + 1], s.edges[i], s.edges[i + 1], woe.get(i),
                                            gb[0] if gb else None, gb[1] if gb else None))
             numeric[f] = levels
@@ -102,8 +112,7 @@ def build_scorecard(fit: WoeFit, intercept: float, coefs: Sequence[float], n_tra
             methods[f] = s.method
         else:
             features.append((pos, f, "categorical", float(c)))
-            categorical[f] = {k: (w, *fit.maps.counts[(f, k)]) for k, w in fit.maps.categorical.get(f, {}).items()}
-    return Scorecard(None, float(intercept), features, numeric, categorical, medians, methods,
+    return Scorecard(None, float(intercept), features, numeric, medians=medians, methods=methods,
                      status="challenger", target=label, n_train=n_train)
 
 
@@ -127,9 +136,10 @@ def coefficient_rows(t: TrainedScorecard) -> DataFrame:
     )
 
 
-def card_tables(card: Scorecard, model_id: int, spark, status: str = "challenger",
+def card_tables(t: TrainedScorecard, model_id: int, status: str = "challenger",
                 name: str = "application_scorecard", version: str = "new") -> tuple[DataFrame, DataFrame]:
     """A fitted scorecard in the published model and level table form."""
+    card, spark = t.card, t.fit.woe.sparkSession
     feats = [(p, f, k, float(c)) for p, f, k, c in card.ordered]
     models = spark.createDataFrame(
         [(model_id, name, version, status, card.format_version, card.target, float(card.intercept),
@@ -143,21 +153,20 @@ def card_tables(card: Scorecard, model_id: int, spark, status: str = "challenger
         for lv in levels:
             rows.append((model_id, f, "numeric", card.methods.get(f), lv.bin, lv.lower, lv.upper, lv.exact_lower,
                          lv.exact_upper, card.medians.get(f), None, lv.good, lv.bad, lv.woe))
-    for f, cats in card.categorical.items():
-        for cat, (woe, good, bad) in cats.items():
-            rows.append((model_id, f, "categorical", None, None, None, None, None, None, None, cat, good, bad, woe))
     levels_df = spark.createDataFrame(
         rows,
         "model_id long, feature string, kind string, method string, bin int, lower double, upper double, "
         "exact_lower double, exact_upper double, median double, category string, good long, bad long, woe double",
     )
-    return models, levels_df
+    texts = t.fit.categories().filter(F.col("feature").isin(*t.fit.kept)).select(
+        F.lit(model_id).cast("long").alias("model_id"), "feature", F.lit("categorical").alias("kind"), "category", "good", "bad", "woe")
+    return models, levels_df.unionByName(texts, allowMissingColumns=True)
 
 
-def training_pd(fit: WoeFit, card: Scorecard) -> Column:
-    """pd of a training row from its training encoding (median fill, exact edges)."""
-    return F.expr(sq.logistic(sq.weighted_sum(
-        card.intercept, [(c, ev.training_encoding_sql(f, fit.specs.get(f), fit.maps)) for _, f, _, c in card.ordered])))
+def training_pd(fit: WoeFit, card: Scorecard, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and the pd of training rows from their training encoding (median fill, exact edges)."""
+    z = sq.weighted_sum(card.intercept, [(c, sq.ident(f)) for _, f, _, c in card.ordered])
+    return fit.encoded(rows, keep, [f for _, f, _, _ in card.ordered]).select(*keep, F.expr(sq.logistic(z)).alias("pd"))
 
 
 def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, model_id: int, root: str,
@@ -169,12 +178,11 @@ def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, mo
     bins, as the fit and later scoring see them.
     """
     spark = train_rows.sparkSession
-    models, levels = card_tables(t.card, model_id, spark)
+    models, levels = card_tables(t, model_id)
     tables = bundle_tables(models, levels)
-    scored = train_rows.select(F.lit("train").alias("sample"), F.col(label),
-                               rounded_score(training_pd(t.fit, t.card)).alias("score")).unionByName(
-        test_rows.select(F.lit("test").alias("sample"), F.col(label),
-                         rounded_score(pd_expr(t.card)).alias("score"))).transform(stored)
+    side = lambda name, rows: rows.select(F.lit(name).alias("sample"), label, rounded_score(F.col("pd")).alias("score"))
+    scored = side("train", training_pd(t.fit, t.card, train_rows, [label])).unionByName(
+        side("test", lookup.score(test_rows, t.card, t.fit.categories()))).transform(stored)
     auc_df, ks_df, quantiles = side_metrics(scored, (), "sample", "score", label)
     auc = {r["sample"]: r["auc"] for r in auc_df.collect()}
     ks = {r["sample"]: r["ks"] for r in ks_df.collect()}
@@ -188,3 +196,12 @@ def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, mo
     write_bundle(tables, root)
     ev.monotonicity(t.fit.bad_rates()).write.mode("overwrite").parquet(f"{root}/monotonicity")
     return tables
+
+
+def train_split_and_save(split: DataFrame, model_id: int, root: str, label: str = TARGET, rebin: bool = False) -> TrainedScorecard:
+    """Train on the rows whose ``sample`` is train, measure on the others and save the bundle under ``root``."""
+    split = split.transform(stored)
+    train_rows = split.filter(F.col("sample") == "train")
+    t = train_scorecard(train_rows, label=label, rebin=rebin)
+    publish(t, train_rows, split.filter(F.col("sample") == "test"), model_id, root, label)
+    return t

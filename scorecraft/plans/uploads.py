@@ -10,7 +10,8 @@ from scorecraft.operators import scoring as sc
 from scorecraft.operators.prepare import label_is_valid
 from scorecraft.operators.sampling import stratified_split
 from scorecraft.plans.scoring import champion_card, read_scored_csv, write_scored_csv
-from scorecraft.plans.training import coefficient_rows, train_scorecard as train
+from scorecraft.plans.bundles import next_model_id
+from scorecraft.plans.training import coefficient_rows, train_split_and_save
 from scorecraft.session import scratch_path, stored
 from scorecraft.sources import csv_upload as cu
 from scorecraft.sources.tables import read_table
@@ -61,9 +62,8 @@ def latest_upload_rows(parsed: DataFrame) -> DataFrame:
 
 
 def train_from_csv_upload(spark: SparkSession, base: str) -> DataFrame:
-    """Train the scorecard from raw upload lines to a fitted model."""
+    """Train the scorecard from raw upload lines and save its bundle with metrics, IV and monotonicity."""
     root = scratch_path(spark, "upload_training")
     rows = latest_upload_rows(ingest(upload_lines(spark, base), root))
     split = stratified_split(rows, "application_id", TARGET, 0.3, 42)
-    t = train(split.filter(F.col("sample") == "train"))
-    return coefficient_rows(t)
+    return coefficient_rows(train_split_and_save(split, next_model_id(spark, base), f"{root}/bundle"))
