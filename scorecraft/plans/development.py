@@ -5,6 +5,8 @@ Each job takes the Spark session and the folder holding the input tables and ret
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,6 +225,20 @@ def monotonic_rebin(spark: SparkSession, base: str) -> DataFrame:
     return ev.monotonic_rebin(_fit(spark, base).bad_rates())
 
 
+def feature_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlation of every two encoded features that vary, from one pass over the sample.
+
+    Strongly correlated features carry the same information, and the fit splits its weight between them."""
+    sample = dev_sample(spark, base)
+    fit = fit_woe(sample)
+    pairs = list(combinations(sorted(fit.kept), 2))
+    if not pairs:
+        return spark.createDataFrame([], "feature_a string, feature_b string, correlation double")
+    one_row = fit.encoded(sample, (), fit.kept).agg(F.array(*(
+        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.corr(a, b).alias("correlation")) for a, b in pairs)).alias("all"))
+    return one_row.select(F.inline("all"))
+
+
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
     return split_rows(dev_sample(spark, base).select(KEY, TARGET), KEY, TARGET, 0.3, 42)
 

@@ -3,6 +3,7 @@
 import shutil
 import tempfile
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ from scorecraft.streaming.requests import earliest_copies, read_log
 def in_folders(spark, *split):
     """A copy of the smallest tables in which those of ``split`` are folders of several files."""
     base = tempfile.mkdtemp(prefix="tables-")
-    shutil.copytree(data_dir(), base, dirs_exist_ok=True,
-                    ignore=lambda _, names: [n for n in names if n.removesuffix(".parquet") in split])
+    for file in Path(data_dir()).glob("*.parquet"):
+        if file.stem not in split:
+            shutil.copyfile(file, f"{base}/{file.name}")
     for name in split:
         read_table(spark, data_dir(), name).repartition(3).write.parquet(f"{base}/{name}.parquet")
     return base
@@ -33,7 +35,8 @@ def test_streams_read_tables_of_several_files(spark):
     for job in (outcomes.score_request_stream, outcomes.upsert_loan_outcomes):
         want = job(spark, data_dir())
         assert want.count() > 0
-        same_rows(job(spark, base).toPandas(), want.toPandas())
+        same, why = same_rows(job(spark, base).collect(), want.collect())
+        assert same, why
 
 
 def test_rows_added_to_a_table_show_in_the_next_run(spark):
