@@ -78,3 +78,55 @@ def without_repeated(texts: dict[int, str | None], span: int = 200) -> dict[int,
         runs = len(re.findall(b"\1+", bytes(gone)))
         out[i] = (len(d), sum(gone), runs, hashlib.sha256(bytes(c for c, g in zip(d, gone) if not g)).hexdigest())
     return out
+
+
+def licence_places(text: str | None) -> tuple[int, list[int], set[str]]:
+    """Number of words, places of the counted licence names and their labels."""
+    found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    hits = [(k, label) for p, label in phrases.items() for k in range(len(found)) if found[k:k + len(p.split())] == p.split()]
+    return len(found), sorted(k for k, _ in hits), {label for _, label in hits}
+
+
+def spelling_forms(texts: list[str | None]) -> dict[str, tuple]:
+    """word to (form, root, n, number of near words, form's n)."""
+    lower = lambda w: re.sub("[A-Z]", lambda m: m[0].lower(), w)
+    n = Counter(lower(w) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
+    n = {w: k for w, k in n.items() if len(w) >= 6 and k >= 5}
+
+    def near(a: str, b: str) -> bool:
+        a, b = sorted((a, b), key=len)
+        if len(b) - len(a) > 1 or a == b:
+            return False
+        return any(a[:i] == b[:i] and a[i + (len(a) == len(b)):] == b[i + 1:] for i in range(len(b)))
+
+    around = {w: [v for v in n if near(w, v)] for w in n}
+    best = {w: min(found, key=lambda v: (-n[v], v)) for w, found in around.items() if found}
+    form = {w: best[w] if w in best and n[best[w]] >= 5 * n[w] else None for w in n}
+
+    def root(w: str) -> str:
+        return root(form[w]) if form[w] else w
+
+    return {w: (form[w], root(w), n[w], len(around[w]), n.get(form[w])) for w in n}
+
+
+def collocations(rows: list[tuple[str | None, str | None]], least: int, top: int = 2000) -> set[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score) of (text, lang) rows."""
+    f, n = Counter(), Counter()
+    for text, lang in rows:
+        lang = lang or "und"
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            found = re.findall(r"[^\x20\x09]+", piece)
+            n[lang] += len(found)
+            f.update((lang, *found[i:i + k]) for k in range(1, 6) for i in range(len(found) - k + 1))
+    frequent = {p: a for p, a in f.items() if len(p) > 2 and a >= least}
+    inner = {(p[0], *p[i:j]) for p, a in frequent.items() for i in range(1, len(p)) for j in range(i + 2, len(p) + 1)
+             if j - i < len(p) - 1 and a >= f[(p[0], *p[i:j])]}
+    ranked: dict[str, list] = {}
+    for p, a in frequent.items():
+        if p not in inner:
+            cuts = [(f[p[:k + 1]], f[(p[0], *p[k + 1:])]) for k in range(1, len(p) - 1)]
+            score, k = min((1000 * a * n[p[0]] // (l * r), k) for k, (l, r) in enumerate(cuts))
+            ranked.setdefault(p[0], []).append((-score, -a, " ".join(p[1:]).encode(), *cuts[k]))
+    return {(lang, k, phrase.decode(), -a, l, r, n[lang], -score) for lang, found in ranked.items()
+            for k, (score, a, phrase, l, r) in enumerate(sorted(found)[:top], 1)}
