@@ -195,14 +195,16 @@ def busy_windows(docs: DataFrame, buckets: int, word_bits, pair_bits=None) -> Da
             .groupBy("bucket").applyInArrow(add_up, "key long"))
 
 
-def candidate_phrases(docs: DataFrame, word_bits, busy_bits) -> DataFrame:
+def candidate_phrases(docs: DataFrame, buckets: int, word_bits, busy_bits) -> DataFrame:
     """``words`` of all different busy windows."""
 
-    def listed(held: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([_lists(np.array(list(held.values())))], ["words"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
+
+        def passed_on() -> pa.RecordBatch:
+            key, words = np.fromiter(held, np.uint64, len(held)), np.array(list(held.values()))
+            return ta.deal((key % np.uint64(buckets)).astype(np.int64), {"key": key, "words": words})
+
         for batch in batches:
             for s in streams(batch):
                 words = s.separated()
@@ -213,12 +215,17 @@ def candidate_phrases(docs: DataFrame, word_bits, busy_bits) -> DataFrame:
                         if key not in held:
                             held[key] = np.pad(words[k:k + width], (0, LONGEST - width))
                 if len(held) > HELD:
-                    yield listed(held)
-                    held = {}
+                    yield passed_on()
+                    held.clear()
         if held:
-            yield listed(held)
+            yield passed_on()
+
+    def different(table: pa.Table) -> pa.Table:
+        _, at = np.unique(ta.gathered(table["key"], np.uint64), return_index=True)
+        return pa.table({"words": _lists(ta.gathered(table["words"], np.uint64).reshape(-1, LONGEST)[at])})
 
-    return docs.mapInArrow(run, "words array<long>").distinct()
+    return (docs.mapInArrow(spread, "bucket long, key binary, words binary")
+            .groupBy("bucket").applyInArrow(different, "words array<long>"))
 
 
 def _lists(words: np.ndarray) -> pa.Array:
@@ -259,22 +266,29 @@ def build_trie(phrases: np.ndarray) -> tuple[DoubleArray, np.ndarray]:
     base = np.zeros(total, np.int64)
     taken = np.zeros(2 * total + 2 * radix, dtype=bool)
     taken[:radix] = True  # keeps every base at 0 or above
-    free = radix
-    for k in np.argsort(-size, kind="stable").tolist():  # large nodes first, small ones fill the gaps
+    free = last = radix
+    several = np.flatnonzero(size > 1)
+    for k in several[np.argsort(-size[several], kind="stable")].tolist():  # large nodes first, small ones fill the gaps
         own = letter[1 + first[k]:1 + first[k] + size[k]]
         while taken[free]:
             free += 1
-        start = free
+        # No room was found before ``last`` for nodes at least as large, so only small ones look there again.
+        start = max(free, last) if len(own) > 3 else free
         while True:
-            if start + 1024 + radix > len(taken):
-                taken = np.concatenate([taken, np.zeros(len(taken) + 1024, dtype=bool)])
-            tried = start + np.flatnonzero(~taken[start:start + 1024])
-            fits = ~taken[tried[:, None] - own[0] + own].any(1) if len(own) > 1 else np.ones(len(tried), bool)
+            if start + 128 + radix > len(taken):
+                taken = np.concatenate([taken, np.zeros(len(taken) + 128, dtype=bool)])
+            tried = start + np.flatnonzero(~taken[start:start + 128])
+            fits = ~taken[tried[:, None] - own[0] + own].any(1)
             if fits.any():
                 break
-            start += 1024
+            start += 128
+        last = start
         base[inner[k]] = tried[fits.argmax()] - own[0]
         taken[base[inner[k]] + own] = True
+    # A single child goes wherever a place is left.
+    single = np.flatnonzero(size == 1)
+    places = np.flatnonzero(~np.concatenate([taken, np.zeros(len(single), dtype=bool)]))[:len(single)]
+    base[inner[single]] = places - letter[1 + first[single]]
     state = base[parent] + letter
     state[0] = 0
     length = int(max(state.max(), base.max())) + radix + 1
@@ -366,7 +380,7 @@ def mine_collocations(docs: DataFrame) -> DataFrame:
     word_bits = sc.broadcast(_bitmap(frequent))
     pairs = stored(busy_windows(texts, buckets, word_bits))
     longer = busy_windows(texts, buckets, word_bits, sc.broadcast(_bitmap(pairs)))
-    candidates = stored(candidate_phrases(texts, word_bits, sc.broadcast(_bitmap(pairs.union(longer)))))
+    candidates = stored(candidate_phrases(texts, buckets, word_bits, sc.broadcast(_bitmap(pairs.union(longer)))))
     phrases = stored(count_phrases(texts, candidates, buckets).where(F.col("n") >= LEAST))
 
     size = F.size("words")
