@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorecraft.operators.ordered import exact_quantiles_dict, running_totals
+from scorecraft.operators.ordered import exact_quantiles_dict, quantile_table, running_totals
 from scorecraft.session import stored
 
 PSI_EPS = 1e-6
@@ -267,3 +267,27 @@ def psi_by_group(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
     term = (a - e) * F.log((a + PSI_EPS) / (e + PSI_EPS))
     return shares.groupBy(*keys).agg(
         F.sum(term).alias("psi"), F.first("n_expected").alias("n_expected"), F.first("n_actual").alias("n_actual"))
+
+
+def psi_of_groups(expected: DataFrame, actual: DataFrame, keys: Sequence[str], period: str,
+                  score: str = "score", buckets: int = 10) -> DataFrame:
+    """PSI of every group and period of ``actual`` against the group's own rows of ``expected``.
+
+    Works for any number of groups: their percentile edges are a table that is joined. Returns keys,
+    period, n, n_expected and psi, which is null for a group without expected rows.
+    """
+    keys = list(keys)
+    reduced = lambda df, by: df.groupBy(*by, F.col(score).alias("score")).agg(F.count("*").alias("total"))
+    before = reduced(expected, keys).transform(stored)
+    edges = quantile_table(before, keys, "score", "total", buckets).transform(stored)
+
+    def shares(counts: DataFrame, by: list[str], n: str, out: str) -> DataFrame:
+        placed = counts.join(edges, keys, "left").withColumn("_bucket", bucket_in(F.col("score"), F.col("edges"), buckets))
+        held = [F.sum(F.when(F.col("_bucket") == k, F.col("total")).otherwise(0)) for k in range(buckets)]
+        return placed.groupBy(*by).agg(F.sum("total").alias(n), F.array(*(h / F.sum("total") for h in held)).alias(out))
+
+    now = shares(reduced(actual, [*keys, period]), [*keys, period], "n", "_a")
+    both = now.join(shares(before, keys, "n_expected", "_e"), keys, "left")
+    terms = F.zip_with("_a", "_e", lambda a, e: (a - e) * F.log((a + PSI_EPS) / (e + PSI_EPS)))
+    return both.select(*keys, period, "n", F.coalesce("n_expected", F.lit(0)).cast("long").alias("n_expected"),
+                       F.aggregate(terms, F.lit(0.0), lambda x, y: x + y).alias("psi"))

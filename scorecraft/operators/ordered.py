@@ -199,3 +199,35 @@ def exact_quantiles(
     res = exact_quantiles_dict(counts, keys, value_col, count_col, fractions, midpoint_mean, n_parts)
     schema = StructType([counts.schema[k] for k in keys] + [StructField(out_col, ArrayType(DoubleType()))])
     return counts.sparkSession.createDataFrame([(*g, v) for g, v in res.items()], schema)
+
+
+def quantile_table(counts: DataFrame, keys: Sequence[str], value_col: str, count_col: str, parts: int) -> DataFrame:
+    """Exact interpolated quantiles at k / parts for any number of groups: ``keys`` and the array ``edges``.
+
+    ``counts`` has one row per group and distinct value; keys are not null. The result stays a table, and
+    a group of any size spreads over tasks: only its totals per range of values come together.
+    """
+    keys = list(keys)
+    ranged = (counts.repartitionByRange(_partitions(counts, None), *keys, value_col)
+              .withColumn(BUCKET, F.spark_partition_id()).transform(stored))
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = ranged.groupBy(*keys, BUCKET).agg(F.sum(count_col).alias("_in")).select(
+        *keys, BUCKET, (F.sum("_in").over(so_far) - F.col("_in")).alias("_before"), F.sum("_in").over(group).alias("_n"))
+    inside = Window.partitionBy(*keys, BUCKET).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = ranged.join(offsets, [*keys, BUCKET]).withColumn("_end", F.col("_before") + F.sum(count_col).over(inside))
+    # Quantile k lies _part / parts of the way from rank _low to the next.
+    held = lambda rank: (rank >= F.col("_end") - F.col(count_col)) & (rank < F.col("_end"))
+    low = lambda k: F.floor(k * (F.col("_n") - 1) / parts)
+    part = lambda k: F.pmod(k * (F.col("_n") - 1), F.lit(parts))
+    steps = F.sequence(F.lit(0).cast("long"), F.lit(parts).cast("long"))
+    near = F.filter(steps, lambda k: held(low(k)) | held(low(k) + F.signum(part(k)).cast("long")))
+    found = rows.select(*keys, value_col, "_n", "_end", count_col, F.explode(near).alias("_k"))
+    k = F.col("_k")
+    a = F.min(F.when(held(low(k)), F.col(value_col)))
+    b = F.min(F.when(held(low(k) + F.signum(part(k)).cast("long")), F.col(value_col)))
+    ends = found.groupBy(*keys, "_k").agg(a.alias("_a"), b.alias("_b"), (F.min(part(k)) / parts).alias("_t"))
+    gap, t = F.col("_b") - F.col("_a"), F.col("_t")
+    edge = F.when(gap == 0, F.col("_a")).when(t >= 0.5, F.col("_b") - gap * (1 - t)).otherwise(F.col("_a") + gap * t)
+    pairs = F.array_sort(F.collect_list(F.struct("_k", edge.alias("edge"))))
+    return ends.groupBy(*keys).agg(pairs.getField("edge").alias("edges"))

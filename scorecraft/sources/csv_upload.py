@@ -33,8 +33,9 @@ NULL_TOKENS = ("", "NA", "null", "NaN")
 # Field texts that stand for a missing value when scanning without a schema; NaN is a number there.
 SCAN_NULL_TOKENS = ("", "NA", "null")
 
-# A comma that is followed by an even number of double quotes lies outside any quoted field.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field with the comma before it. A comma counts when an even number of double quotes follows, so with an
+# odd number in all the first field runs past the first quote. Possessive repeats keep long lines linear.
+FIELD = '(?:^,[^"]*+"(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)|,)(?:[^",]++|"[^"]*+")*+'
 INTEGER_RE = r"^[+-]?[0-9]+$"
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -55,7 +56,8 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    return F.transform(F.split(text, FIELD_SPLIT, -1), unquote)
+    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(0))
+    return F.transform(found, lambda f: unquote(F.substring(f, 2, F.length(f))))
 
 
 def with_headers(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
