@@ -63,11 +63,34 @@ def hash_tree(records: DataFrame, path: str) -> list[DataFrame]:
         width = BRANCHES
 
 
+def _damage(leaves: DataFrame) -> DataFrame:
+    """Findings among the records (archive, node, hash, side) of differing ranges; side 0 is the first replica.
+
+    A lost or longer record moves all later ones, so records are matched by hash before offsets count. Of
+    the others, two at one offset, or in one place between matched records, are one changed record.
+    """
+    copy = F.row_number().over(Window.partitionBy("archive", "side", "hash").orderBy("node"))
+    paired = F.count("*").over(Window.partitionBy("archive", "hash", "copy")) == 2
+    so_far = Window.partitionBy("archive", "side").orderBy("node")
+    rest = (leaves.withColumn("copy", copy).withColumn("paired", paired)
+            .withColumn("gap", F.sum(F.col("paired").cast("int")).over(so_far)).where("not paired")
+            .withColumn("same", F.size(F.collect_set("side").over(Window.partitionBy("archive", "node"))) == 2))
+    turn = F.row_number().over(Window.partitionBy("archive", "side", "same", "gap").orderBy("node"))
+    place = F.when(F.col("same"), F.struct(F.col("node").alias("at"), F.lit(0).alias("turn"))).otherwise(
+        F.struct(F.col("gap").alias("at"), F.col("turn")))
+    offset = lambda side: F.min(F.when(F.col("side") == side, F.col("node")))
+    found = rest.withColumn("turn", turn).groupBy("archive", "same", place.alias("place")).agg(offset(0).alias("a"), offset(1).alias("b"))
+    finding = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed")
+    return found.select("archive", F.coalesce("a", "b").alias("offset"), finding.alias("finding"))
+
+
 def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     """(archive, offset, finding) of every record that differs between two replicas.
 
     Both have columns archive, offset and record. ``finding`` is changed, missing (from the second) or
-    added (to it). A null record counts as empty. Equal replicas give no rows, as do two empty ones.
+    added (to it), at the first replica's offset unless it was added. Records that only moved are sound, so
+    a lost one is one finding. A null record counts as empty. A row that one replica repeats is a record
+    added or missing. Equal replicas give no rows, as do two empty ones.
     """
     root = scratch_path(first.sparkSession, "fixity")
     ours, theirs = hash_tree(first, f"{root}/first"), hash_tree(second, f"{root}/second")
@@ -81,7 +104,9 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
         if suspects is not None:
             above = suspects.select("archive", F.col("node").alias("up"))
             sides = [s.withColumn("up", F.floor(F.col("node") / width)).join(above, ["archive", "up"], "left_semi") for s in sides]
+        if level == 0:
+            break
         a, b = (s.groupBy("archive", "node").agg(F.array_sort(F.collect_list("hash")).alias(n)) for s, n in zip(sides, ("a", "b")))
         suspects = a.join(b, ["archive", "node"], "full").where(~F.col("a").eqNullSafe(F.col("b")))
-    finding = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed")
-    return suspects.select("archive", F.col("node").alias("offset"), finding.alias("finding"))
+    ours_left, theirs_left = (s.select("archive", "node", "hash", F.lit(i).alias("side")) for i, s in enumerate(sides))
+    return _damage(ours_left.unionByName(theirs_left))
