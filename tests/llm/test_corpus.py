@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 import zlib
 from collections import defaultdict
 
@@ -233,6 +234,42 @@ def test_audit_finds_exactly_the_damage(spark):
     assert archives.audit_replicas(records, records).isEmpty()
 
 
+def test_a_lost_record_is_one_finding_whatever_moves_after_it(spark):
+    # Made-up records of several lengths; the replica is packed anew after the damage.
+    def packed(records):
+        at, out = 0, []
+        for r in records:
+            out.append((1, at, bytearray(r)))
+            at += len(r)
+        return spark.createDataFrame(out, "archive long, offset long, record binary"), [o for _, o, _ in out]
+
+    records = [b"record %d " % i + b"x" * (9_000 + 331 * i % 5_000) for i in range(120)]
+    records[50] = records[40]
+    first, offsets = packed(records)
+    for damage, want in ((lambda r: r[:7] + r[8:], {(7, "missing")}),
+                         (lambda r: r[:7] + r[8:90] + [b"short"] + r[91:], {(7, "missing"), (90, "changed")}),
+                         (lambda r: r[1:-1], {(0, "missing"), (119, "missing")})):
+        found = archives.audit_replicas(first, packed(damage(records))[0]).collect()
+        assert sorted((r["offset"], r["finding"]) for r in found) == sorted((offsets[i], f) for i, f in want)
+    found = archives.audit_replicas(first, packed(records[:7] + [b"one more"] + records[7:])[0]).collect()
+    assert [(r["offset"], r["finding"]) for r in found] == [(offsets[7], "added")]
+    twice = first.unionByName(first.where(F.col("offset") == offsets[3]))
+    assert [r["finding"] for r in archives.audit_replicas(first, twice).collect()] == ["added"]
+
+
+def test_a_long_text_of_numbers_and_addresses_is_searched_whole(spark):
+    # Made-up addresses and numbers, about 500,000 characters each.
+    texts = {1: "12 345, " * 62_500, 2: "a1@b.example 1.2.3.4; " * 22_000 + "end"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    started = time.monotonic()
+    for r in private_data.list_private(rows).collect():
+        written = ",".join(f"{k}:{a}:{b}" for k, a, b in expected.base_spans(texts[r["doc_id"]]))
+        assert r["base_sha256"] == hashlib.sha256(written.encode()).hexdigest()
+    clean = {r["doc_id"]: r["text"] for r in private_data.redact(rows).collect()}
+    assert clean[2] == "[EMAIL] [IP]; " * 22_000 + "end"
+    assert time.monotonic() - started < 300
+
+
 def test_empty_tables_give_empty_results(docs, labels, spark):
     none = docs.where("false")
     path = f"{FOLDER}/{packing.VOCABULARY_FILE}"
