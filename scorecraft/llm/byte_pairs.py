@@ -3,6 +3,9 @@
 Each word keeps a contiguous array of its parts and of the merge ranks between neighbours. The lowest
 rank is found by a scan, its boundary is deleted and the two ranks beside it are refreshed. Words
 recur, so their ids are remembered per Python worker; the memory for that is bounded.
+
+Texts are lowered and split into words here, by this Python's Unicode tables. A text with characters
+that these do not know is left to the library's own normaliser and splitter, whose tables may be newer.
 """
 
 from __future__ import annotations
@@ -13,12 +16,13 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from scorecraft.sources.tables import read_table
 
@@ -41,6 +45,7 @@ class PairEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self._path = path
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
@@ -64,16 +69,29 @@ class PairEncoder(dict):
         self._words = regex.compile(split["pattern"]["Regex"].replace(r"[^\s", r"[^\p{White_Space}"))
 
     def __missing__(self, word: str) -> bytes:
-        raw = word.encode("utf-8")
-        parts = [self._inner[b] for b in raw[:-1]]
-        parts.append(self._last[raw[-1]])
-        ids = np.array(self.merge(parts), dtype="<u4").tobytes()
+        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+            raise KeyError(word)
+        ids = self._word_ids(word)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         if len(word) <= LONG_WORD:
             self[word] = ids
         return ids
 
+    def _word_ids(self, word: str) -> bytes:
+        raw = word.encode("utf-8")
+        parts = [self._inner[b] for b in raw[:-1]]
+        parts.append(self._last[raw[-1]])
+        return np.array(self.merge(parts), dtype="<u4").tobytes()
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
+
+    def _words_by_library(self, piece: str) -> list[str]:
+        plain = self._library.normalizer.normalize_str(piece)
+        return [plain[a:b] for _, (a, b) in self._library.pre_tokenizer.pre_tokenize_str(plain)]
+
     def merge(self, parts: list[int]) -> list[int]:
         """Apply the merges of the vocabulary to ``parts``, lowest rank first and leftmost on a tie."""
         if len(parts) > LONG_WORD:
@@ -120,7 +138,10 @@ class PairEncoder(dict):
                 continue
             # Sigma at a word's end is lowered like any other, one character at a time.
             plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-            out.extend(map(self.__getitem__, self._words.findall(plain)))
+            try:
+                out.append(b"".join(map(self.__getitem__, self._words.findall(plain))))
+            except KeyError:
+                out.extend(map(self._word_ids, self._words_by_library(piece)))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import time
+import unicodedata
 import zlib
 from collections import defaultdict
 
@@ -83,6 +84,19 @@ def test_byte_pairs_match_the_library(docs, texts):
         assert r["decoded_sha256"] == digest(library.decode(ids, skip_special_tokens=False).encode())
 
 
+def test_every_character_is_encoded_as_the_library_does():
+    path = f"{FOLDER}/{byte_pairs.WORD_FILE}"
+    library, own = Tokenizer.from_file(path), byte_pairs.PairEncoder(path)
+    # The planes above hold no characters but private ones and further han signs of the same classes.
+    known, unknown = [], []
+    for c in map(chr, [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), 0x3D000, 0x10FFFD]):
+        (unknown if unicodedata.category(c) == "Cn" else known).append(c)
+    for characters in known, unknown:
+        texts = ["".join(f" a{c}b {c}1{c}!{c}" for c in characters[i:i + 50]) for i in range(0, len(characters), 50)]
+        for text, expected_ids in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+            assert np.frombuffer(own.encode(text), dtype="<u4").tolist() == expected_ids.ids, ascii(text[:20])
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((400, 16)).round(2).astype(np.float32)
