@@ -26,6 +26,7 @@ from scorecraft.sources.tables import read_table
 LEAST = 100
 """Occurrences from which a phrase counts."""
 LONGEST = 5
+RANKING_PARTS = 64
 TOP = 2000
 """Phrases reported for each language."""
 
@@ -400,8 +401,12 @@ def mine_collocations(docs: DataFrame) -> DataFrame:
             .withColumn("score", F.expr("x div y")))
     best = (cuts.groupBy("words", "lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("b"))
             .select("lang", "phrase", "a", "b.l", "b.r", "n", "b.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP)
+    # A language is ranked in parts first, so that no task sorts more of its phrases than the parts' best.
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))
+    leading = (best.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
+               .where(F.col("rank") <= TOP))
+    return (leading.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= TOP)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
