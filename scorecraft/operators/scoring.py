@@ -266,13 +266,13 @@ def score(df: DataFrame, card: Scorecard, out: str = "pd") -> DataFrame:
     return df.select(*cols, pd_expr(card).alias(out))
 
 
-def by_model(model_col: Column, cards: dict[int, Scorecard], build) -> Column:
+def by_model(model_col: Column, cards: dict[int, Scorecard], build, kind: str = "double") -> Column:
     """Pick, per row, the expression of the model the row names (null for an unknown model)."""
     expr = None
     for mid, card in sorted(cards.items()):
         cond = model_col == F.lit(mid)
         expr = F.when(cond, build(card)) if expr is None else expr.when(cond, build(card))
-    return F.lit(None).cast("double") if expr is None else expr
+    return F.lit(None).cast(kind) if expr is None else expr
 
 
 def encoded_columns(card: Scorecard) -> list[Column]:

@@ -36,6 +36,13 @@ def published_cards(spark: SparkSession, base: str, require_valid: bool = True)
     return cards
 
 
+def sound_cards(spark: SparkSession, base: str) -> dict[int, sc.Scorecard]:
+    """The published scorecards that pass their checks. A request that names another one gets no pd,
+    so one damaged scorecard does not hold up the requests of the rest."""
+    cards = published_cards(spark, base, require_valid=False)
+    return {mid: card for mid, card in cards.items() if not sc.card_problems(card)}
+
+
 def champion_card(spark: SparkSession, base: str, status: str = "champion") -> sc.Scorecard:
     """The scorecard with the given status, compiled; refuses to go on when its bundle fails a check."""
     card = sc.champion(published_cards(spark, base, require_valid=False), status)
@@ -188,8 +195,8 @@ def align_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def predict_pd(spark: SparkSession, base: str) -> DataFrame:
-    """Log-odds and pd of each request under the model it names (null for an unknown model)."""
-    cards = published_cards(spark, base)
+    """Log-odds and pd of each request under the model it names (null for an unknown or damaged one)."""
+    cards = sound_cards(spark, base)
     reqs = unique_requests(spark, base)
     z = sc.by_model(F.col("model_id"), cards, lambda c: sc.z_expr(c, reqs.columns))
     return reqs.select("request_id", "received_ts", "model_id", z.alias("z")).select(

@@ -48,6 +48,30 @@ def test_rows_added_to_a_table_show_in_the_next_run(spark):
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_a_damaged_scorecard_stops_only_the_requests_that_name_it(spark):
+    base = in_folders(spark, "scorecard_models")
+    models = read_table(spark, data_dir(), "scorecard_models")
+    damaged = models.agg(F.max("model_id")).first()[0]
+    models.withColumn("target", F.when(F.col("model_id") != damaged, F.col("target"))).write.mode("overwrite").parquet(
+        f"{base}/scorecard_models.parquet")
+    names_it = F.col("model_id") == damaged
+    for job in (scoring.predict_pd, outcomes.score_request_stream):
+        whole, got = job(spark, data_dir()), job(spark, base)
+        same, why = same_rows(got.where(~names_it).collect(), whole.where(~names_it).collect())
+        assert same and whole.where(names_it).count() == got.where(names_it & F.col("pd").isNull()).count() > 0, why
+    reasons = outcomes.score_reasons(spark, base)
+    assert reasons.where(names_it).isEmpty() and not reasons.isEmpty()
+
+
+def test_jobs_without_a_sound_scorecard_give_no_pd(spark):
+    base = in_folders(spark, "scorecard_models")
+    read_table(spark, data_dir(), "scorecard_models").withColumn("target", F.lit("other")).write.mode("overwrite").parquet(
+        f"{base}/scorecard_models.parquet")
+    for job in (scoring.predict_pd, outcomes.score_request_stream):
+        assert job(spark, base).where("pd is not null").isEmpty()
+    assert outcomes.score_reasons(spark, base).isEmpty()
+
+
 def test_csv_keeps_outer_blanks_quotes_commas_and_breaks(spark):
     texts = [" RENT", "RENT ", 'a "b", c', "two\nlines", "\t", None]  # made-up values
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string")
