@@ -147,7 +147,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column, in one pass without a shuffle of values."""
     aggs = []
     for f in df.schema.fields:
