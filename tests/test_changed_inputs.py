@@ -14,7 +14,7 @@ from scorecraft.operators import metrics
 from scorecraft.operators.bundle import bundle_tables, read_bundle, write_bundle
 from scorecraft.plans import development, outcomes, scoring
 from scorecraft.plans.scoring import published_cards, published_tables
-from scorecraft.sources.tables import read_table
+from scorecraft.sources.tables import read_table, stream_table
 from scorecraft.streaming import jobs
 from scorecraft.streaming.requests import earliest_copies, read_log
 
@@ -39,6 +39,16 @@ def test_streams_read_tables_of_several_files(spark):
         assert same, why
 
 
+def batches_of(root, log):
+    return len(list(Path(root, log).glob("batch=*")))
+
+
+def test_waiting_requests_are_summarised_in_one_batch(spark):
+    base, root = in_folders(spark, "score_requests"), tempfile.mkdtemp(prefix="run-")
+    jobs.daily_summary_stream(stream_table(spark, base, "score_requests"), published_cards(spark, base), root)
+    assert batches_of(root, "summary") == 1
+
+
 def test_rows_added_to_a_table_show_in_the_next_run(spark):
     base = in_folders(spark, "loan_applications")
     before = development.stratified_split(spark, base).count()
