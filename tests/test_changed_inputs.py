@@ -49,6 +49,12 @@ def test_waiting_requests_are_summarised_in_one_batch(spark):
     assert batches_of(root, "summary") == 1
 
 
+def test_waiting_outcomes_are_merged_in_one_batch(spark):
+    base, root = in_folders(spark, "loan_outcomes"), tempfile.mkdtemp(prefix="run-")
+    jobs.outcome_stream(stream_table(spark, base, "loan_outcomes"), root)
+    assert batches_of(root, "current") == 1
+
+
 def test_rows_added_to_a_table_show_in_the_next_run(spark):
     base = in_folders(spark, "loan_applications")
     before = development.stratified_split(spark, base).count()
