@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft.llm.repeats import recounted
-from scorecraft.session import scratch_path
+from scorecraft.session import stored
 from scorecraft.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -37,8 +37,6 @@ GENERATORS = {
     "contact": r"(?<![A-Za-z0-9.+-])[(0-9][0-9().\x20/-]{7,24}[0-9](?![0-9])",
     "address": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,64}+\x20?[(\[]at[)\]]\x20?[a-z0-9-]++(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[a-z0-9-]++)++",
 }
-FIT_DOCS = 12_000
-"""Documents, chosen by hash, whose spans and words the trees learn from."""
 TREES, DEPTH = 12, 3
 FALSE_ALARMS = 0.001
 """Share of harmless words and numbers that may score above the threshold."""
@@ -137,37 +135,34 @@ def _tree_sql(node) -> str:
 def fit_trees(docs: DataFrame) -> tuple[str, float] | None:
     """Boosted trees as SQL over a feature struct ``f``, and the least score that counts as private.
 
-    Valid spans are the positive examples, stripped of nothing but never described by the signs that
-    define them; refused matches, plain words and short numbers of the same texts are the harmless
-    ones. Returns None where the sample lacks either.
+    Valid spans of all texts are the positive examples, stripped of nothing but never described by the
+    signs that define them; refused matches, plain words and short numbers are the harmless ones. Every
+    different example counts once. Those with equal features are one weighted row, so the trees fit on a
+    small table however many texts there are. Returns None where the texts lack either kind.
     """
-    spark = docs.sparkSession
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCS).distinct()
-    # At most FIT_DOCS numbers, so every task can hold them.
-    sample = with_base_spans(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"))
-    words = F.transform(F.filter(F.split("text", r"[\s=\"]+"), lambda w: (F.length(w) > 2) & (F.crc32(w) % 16 == 0)
-                                 & ~w.rlike("[@+]|[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[0-9]{5}|[0-9]\\.[0-9]+\\.[0-9]")),
-                        lambda w: F.struct(w.alias("text"), F.lit("").alias("before")))
+    spans = with_base_spans(docs.select("text"))
     plain = lambda c: F.transform(c, lambda m: F.struct(m["text"].alias("text"), m["before"].alias("before")))
     private = F.concat(*(plain(F.col(f"_{k}")) for k in KINDS))
-    rows = (sample.select(F.explode(F.array(F.struct(F.lit(1.0).alias("label"), private.alias("found")),
-                                            F.struct(F.lit(0.0).alias("label"), F.concat(plain(F.col("_refused")), words).alias("found")))).alias("x"))
-            .select("x.label", F.explode("x.found").alias("m")).select("label", "m.text", "m.before").distinct()
-            .selectExpr("label", "text", *(f"{e} as {n}" for n, e in FEATURES.items())))
-    path = scratch_path(spark, "private-examples")
-    rows.write.parquet(path)
-    rows = spark.read.parquet(path)
-    counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    found = (spans.select(F.explode(F.array(F.struct(F.lit(1.0).alias("label"), private.alias("found")),
+                                            F.struct(F.lit(0.0).alias("label"), plain(F.col("_refused")).alias("found")))).alias("x"))
+             .select("x.label", F.explode("x.found").alias("m")).select("label", "m.text", "m.before"))
+    w = F.col("text")
+    words = (docs.select(F.explode(F.split("text", r"[\s=\"]+")).alias("text")).where(F.length(w) > 2).distinct()
+             .where(~w.rlike("[@+]|[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[0-9]{5}|[0-9]\\.[0-9]+\\.[0-9]"))
+             .select(F.lit(0.0).alias("label"), "text", F.lit("").alias("before")))
+    rows = (found.unionByName(words).distinct().selectExpr("label", *(f"{e} as {n}" for n, e in FEATURES.items()))
+            .groupBy("label", *FEATURES).agg(F.count("*").alias("n")).transform(stored))
+    counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if len(counts) < 2:
         return None
-    share = min(1.0, 8 * counts[1.0] / counts[0.0])
-    kept = rows.where((F.col("label") == 1) | (F.pmod(F.xxhash64("text"), F.lit(10_000)) < int(10_000 * share) + 1))
-    data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(kept)
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=11, maxBins=64).fit(data.coalesce(2))
+    share = min(1.0, 8 * counts[1.0] / counts[0.0])  # harmless examples weigh at most eight times the private ones
+    weighted = rows.withColumn("weight", F.col("n") * F.when(F.col("label") == 1, 1.0).otherwise(share))
+    data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(weighted)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=11, maxBins=64, weightCol="weight").fit(data.coalesce(2))
     trees = " + ".join(f"{w!r}D * {_tree_sql(t._call_java('rootNode'))}" for w, t in zip(model.treeWeights, model.trees))
     sql = f"1D / (1D + exp(-2D * ({trees})))"
-    harmless = rows.where("label = 0").select(F.struct(*FEATURES).alias("f")).selectExpr(f"{sql} as score")
-    highest = harmless.agg(F.percentile_approx("score", 1 - FALSE_ALARMS, 10_000)).first()[0]
+    harmless = rows.where("label = 0").select("n", F.struct(*FEATURES).alias("f")).selectExpr("n", f"{sql} as score")
+    highest = harmless.agg(F.percentile("score", 1 - FALSE_ALARMS, F.col("n"))).first()[0]
     return sql, max(0.5, float(highest) + 1e-9)
 
 
@@ -177,7 +172,6 @@ def find_private(docs: DataFrame) -> DataFrame:
     _base: (kind, start, end) of the fixed formats, by kind and then start. _added: spans that the
     trees chose, none of which touches one of _base or an earlier one. Repeated rows are judged alike.
     """
-    # Only to fit on; the search below reads every row again.
     model = fit_trees(docs)
     out = with_base_spans(docs.withColumn("text", F.coalesce("text", F.lit(""))))
     span = lambda kind: lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"))

@@ -128,6 +128,14 @@ def test_private_data(docs, texts):
     assert clean[1000008] == "[PHONE] [EMAIL] [CARD], 256.1.1.1 [IP]" and clean[1000003] == "word"
 
 
+def test_private_data_is_learned_from_every_text(spark):
+    rows = spark.range(12_100).withColumnRenamed("id", "doc_id")
+    last = rows.orderBy(F.xxhash64("doc_id").desc()).limit(20).select("doc_id", F.lit(True).alias("private"))
+    # Addresses made up for the test.
+    text = F.when(F.col("private"), F.concat(F.lit("write to reader"), "doc_id", F.lit("@example.org"))).otherwise("plain words only")
+    assert private_data.fit_trees(rows.join(last, "doc_id", "left").select("doc_id", text.alias("text"))) is not None
+
+
 def test_linked_texts(docs, texts):
     want = expected.linked_components(texts)
     rows = overlap.group_overlapping(docs).collect()
