@@ -98,19 +98,46 @@ def _places(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return key[new], digest[new], place[new]
 
 
-def _recurring(table: pa.Table) -> pa.Table:
-    """Places (digest, place, key) whose key occurs at two different places or more."""
+def _recurring(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, digest, place) of places whose key occurs at two different places or more."""
     key, digest, place = _places([(ta.gathered(table["key"], np.uint64), ta.gathered(table["digest"], np.int64),
                                    ta.gathered(table["place"], np.uint32))])
     same = key[1:] == key[:-1]
     shared = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(key) else np.zeros(0, bool)
     if table["bucket"][0].as_py() < 0:
         shared[:] = True
-    return pa.table({"digest": digest[shared], "place": place[shared].astype(np.int64), "key": key[shared].view(np.int64)})
+    return key[shared], digest[shared], place[shared].astype(np.int64)
+
+
+def _deal_to_texts(digest: np.ndarray, groups: int, columns: dict[str, np.ndarray]) -> pa.Table:
+    """Entries of texts packed into one row for each group of texts, for ``by_text``."""
+    group = (digest.view(np.uint64) % np.uint64(groups)).astype(np.int64)
+    return pa.Table.from_batches([ta.deal(group, {"digest": digest, **columns})])
+
+
+def by_text(packed: DataFrame, name: str) -> DataFrame:
+    """(digest, ``name``): the different entries of every text, from (bucket, digest, two packed columns of longs)."""
+    first, second = packed.columns[2:]
+
+    def gather(table: pa.Table) -> pa.Table:
+        columns = [ta.gathered(table[c], np.int64) for c in ("digest", first, second)]
+        order = np.lexsort(columns[::-1])
+        digest, a, b = (c[order] for c in columns)
+        new = np.ones(len(digest), dtype=bool)
+        new[1:] = (digest[1:] != digest[:-1]) | (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+        digest, a, b = digest[new], a[new], b[new]
+        texts, starts = np.unique(digest, return_index=True)
+        entries = pa.StructArray.from_arrays([pa.array(a), pa.array(b)], [first, second])
+        return pa.table({"digest": texts, name: pa.ListArray.from_arrays(pa.array(np.append(starts, len(a)), pa.int32()), entries)})
+
+    return packed.groupBy("bucket").applyInArrow(gather, f"digest long, {name} array<struct<{first}:long,{second}:long>>")
 
 
 def recurring_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """(digest, place, key) of anchors that recur; copies of a text count as one text."""
+    """Packed (place, key) of anchors that recur, for ``by_text``; copies of a text count as one text.
+
+    Rows of bucket -1 hold keys that may occur over HOT_ANCHOR times, as copies are not told apart there.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -124,19 +151,32 @@ def recurring_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         if held:
             yield _deal_places(held, buckets)
 
-    return (docs.select("text").mapInArrow(spread, "bucket long, key binary, digest binary, place binary")
-            .groupBy("bucket").applyInArrow(_recurring, "digest long, place long, key long"))
+    def recurring(table: pa.Table) -> pa.Table:
+        key, digest, place = _recurring(table)
+        found = _deal_to_texts(digest, buckets, {"place": place, "key": key})
+        if table["bucket"][0].as_py() < 0:
+            return found
+        keys, at = np.unique(ta.gathered(table["key"], np.uint64), return_inverse=True)
+        common = keys[np.bincount(at, ta.gathered(table["n"], np.uint32), len(keys)) > HOT_ANCHOR]
+        named = pa.table({"bucket": [-1], "digest": [b""], "place": [b""], "key": [common.tobytes()]}, schema=found.schema)
+        return pa.concat_tables([found, named]) if len(common) else found
+
+    return (docs.select("text").mapInArrow(spread, "bucket long, key binary, digest binary, place binary, n binary")
+            .groupBy("bucket").applyInArrow(recurring, "bucket long, digest binary, place binary, key binary"))
 
 
 def _deal_places(held: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
     key, digest, place = _places(held)
     bucket = (key % np.uint64(buckets)).astype(np.int64)
     # Two places stand for a key among other tasks' places. The rest are known to recur and are spread
-    # over negative buckets, so that no task gets all places of a very common key.
+    # over negative buckets, so that no task gets all places of a very common key. The first one counts them.
     known = np.zeros(len(key), dtype=bool)
     known[2:] = key[2:] == key[:-2]
     bucket[known] = -1 - (ta.mix(digest[known].view(np.uint64) + place[known]) % np.uint64(buckets)).astype(np.int64)
-    return ta.deal(bucket, {"key": key, "digest": digest, "place": place})
+    n = np.ones(len(key), dtype=np.uint32)
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, int)
+    n[first] += np.maximum(np.diff(np.append(first, len(key))) - 2, 0).astype(np.uint32)
+    return ta.deal(bucket, {"key": key, "digest": digest, "place": place, "n": n})
 
 
 def _common(strings: np.ndarray, valid: np.ndarray) -> np.ndarray:
@@ -201,8 +241,8 @@ def repeated_around(surroundings: np.ndarray, before: np.ndarray, after: np.ndar
     return reach_left, reach_right
 
 
-def repeated_spans(rows: DataFrame, places: int) -> DataFrame:
-    """(digest, start, end) of repeated strings, from texts (digest, text, anchors) with recurring anchors."""
+def repeated_spans(rows: DataFrame, places: int, groups: int) -> DataFrame:
+    """Packed (start, end) of repeated strings, from texts (digest, text, anchors) with recurring anchors."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = max(1, -(-places // BUCKET_PLACES))
@@ -225,15 +265,15 @@ def repeated_spans(rows: DataFrame, places: int) -> DataFrame:
         around = ta.gathered(table["around"], np.uint8).reshape(-1, LEFT + SPAN)
         left, right = repeated_around(around, np.minimum(at, LEFT), np.minimum(size - at, SPAN))
         some = right > 0
-        return pa.table({"digest": digest[some], "start": (at - left)[some], "end": (at + right)[some]})
+        return _deal_to_texts(digest[some], groups, {"start": (at - left)[some], "end": (at + right)[some]})
 
     return (rows.select("digest", F.col("text").cast("binary").alias("text"), "anchors")
             .mapInArrow(spread, "bucket long, digest binary, place binary, around binary, size binary")
-            .groupBy("bucket").applyInArrow(search, "digest long, start long, end long"))
+            .groupBy("bucket").applyInArrow(search, "bucket long, digest binary, start binary, end binary"))
 
 
-def repeated_strings(rows: DataFrame, places: int) -> DataFrame:
-    """(digest, start, end) of repeated strings around very common anchors, compared one by one.
+def repeated_strings(rows: DataFrame, places: int, groups: int) -> DataFrame:
+    """Packed (start, end) of repeated strings around very common anchors, compared one by one.
 
     The strings' hashes are spread over tasks, so a passage that much of the corpus shares is no burden.
     """
@@ -255,10 +295,13 @@ def repeated_strings(rows: DataFrame, places: int) -> DataFrame:
         if held:
             yield _deal_places(held, buckets)
 
+    def recurring(table: pa.Table) -> pa.Table:
+        _, digest, place = _recurring(table)
+        return _deal_to_texts(digest, groups, {"start": place, "end": place + SPAN})
+
     return (rows.select("digest", F.col("text").cast("binary").alias("text"), "anchors")
-            .mapInArrow(spread, "bucket long, key binary, digest binary, place binary")
-            .groupBy("bucket").applyInArrow(_recurring, "digest long, place long, key long")
-            .select("digest", F.col("place").alias("start"), (F.col("place") + SPAN).alias("end")))
+            .mapInArrow(spread, "bucket long, key binary, digest binary, place binary, n binary")
+            .groupBy("bucket").applyInArrow(recurring, "bucket long, digest binary, start binary, end binary"))
 
 
 def _deal_surroundings(held: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
@@ -289,23 +332,24 @@ def find_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     recurring_anchors(docs, buckets).write.parquet(f"{root}/anchors")
     found = spark.read.parquet(f"{root}/anchors")
     firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    hot = found.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > HOT_ANCHOR)
-    hot.write.parquet(f"{root}/hot")
-    hot = spark.read.parquet(f"{root}/hot")
-    n_hot = hot.agg(F.sum("n")).first()[0] or 0
-    marked = found.join(hot, "key", "left").withColumn("hot", F.col("n").isNotNull()) if n_hot else found.withColumn("hot", F.lit(False))
-    # A set, as a place that several tasks know to recur is found more than once.
-    places = marked.groupBy("digest").agg(F.collect_set(F.struct("place", "key", "hot")).alias("anchors"))
+    places = by_text(found.where("bucket >= 0"), "anchors")
     places.join(firsts, "digest").select("doc_id", "digest", "anchors").write.parquet(f"{root}/places")
     places = spark.read.parquet(f"{root}/places")
+    n_places = places.agg(F.sum(F.size("anchors"))).first()[0] or 0
+    # Few keys can be as common as that.
+    common = [k for r in found.where("bucket = -1").select("key").collect() for k in np.frombuffer(r["key"], np.int64).tolist()]
+    of = lambda keys: lambda a: a["key"].isin(keys)
+    hot = {r["key"]: r["n"] for r in places.select(F.explode(F.filter("anchors", of(common))).alias("a")).groupBy("a.key")
+           .agg(F.count("*").alias("n")).where(F.col("n") > HOT_ANCHOR).collect()} if common else {}
     (with_ids(docs.select("doc_id", "text"), places).join(places, "doc_id")
      .select("digest", "text", "anchors").write.parquet(f"{root}/holders"))
     holders = spark.read.parquet(f"{root}/holders")
-    around = lambda hot: holders.withColumn("anchors", F.filter("anchors", lambda a: a["hot"] == hot)).where(F.size("anchors") > 0)
-    spans = repeated_spans(around(False), found.count() - n_hot)
-    if n_hot:
-        spans = spans.union(repeated_strings(around(True), n_hot))
-    spans = spans.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    around = lambda wanted: holders.withColumn("anchors", F.filter("anchors", wanted)).where(F.size("anchors") > 0)
+    n_hot = sum(hot.values())
+    spans = repeated_spans(around(lambda a: ~of(list(hot))(a)) if hot else holders, n_places - n_hot, buckets)
+    if hot:
+        spans = spans.union(repeated_strings(around(of(list(hot))), n_hot, buckets))
+    spans = by_text(spans, "spans")
     return texts.join(firsts.select("digest", "copies"), "digest"), holders.select("digest", "text").join(spans, "digest")
 
 

@@ -165,6 +165,15 @@ def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected.linked_components(texts)
 
 
+def test_places_in_near_copies_travel_packed(spark):
+    passage = " ".join(str(n * n) for n in range(400))
+    docs = spark.createDataFrame([(i, f"{passage} {i}") for i in range(50)], "doc_id long, text string")
+    found = repeats.recurring_anchors(docs, 2)
+    assert found.count() <= 8  # two groups of texts from each of four buckets
+    sizes = [len(r["anchors"]) for r in repeats.by_text(found, "anchors").collect()]
+    assert len(sizes) == 50 and min(sizes) > 10
+
+
 def test_repeated_strings(docs, texts):
     once = docs.dropDuplicates(["doc_id"])
     want = expected.without_repeated(texts)
