@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +32,11 @@ TOP = 2000
 """Phrases reported for each language."""
 
 HELD = 500_000
-"""Words or windows a task tallies before it passes them on."""
+"""Phrases a task tallies before it passes them on."""
+HELD_WORDS = 2_000_000
 HELD_WINDOWS = 2_000_000
+BUCKET_BYTES = 32_000_000
+"""Bytes of text whose words one task adds up."""
 BUCKET_WORDS = 4_000_000
 """Words of text whose windows one task adds up."""
 SHARD_PHRASES = 1_000_000
@@ -62,6 +66,13 @@ class Stream(NamedTuple):
         out[np.arange(len(self.keys)) + np.concatenate([[0], np.cumsum(apart)])[:len(self.keys)]] = self.keys
         return out
 
+    def texts(self, at: np.ndarray) -> pa.Array:
+        """The words at some places, as bytes."""
+        w = self.words
+        edges = np.column_stack([w.starts, w.ends]).ravel()  # every second span is what stands between two words
+        spans = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(self.data)])
+        return spans.take(pa.array(2 * at))
+
 
 def streams(batch: pa.RecordBatch) -> Iterator[Stream]:
     """The words of a batch (text, lang)."""
@@ -77,35 +88,65 @@ def streams(batch: pa.RecordBatch) -> Iterator[Stream]:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(key, lang, word, n) of every word in (text, lang)."""
+    """(lang, key, word, n) of the words in (text, lang) that occur LEAST times.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n: dict[int, int] = {}
-        names: list[tuple[str, str]] = []
+    Rows without a word count the rarer ones together, so that each language's rows add up to all its words.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, -(-size // BUCKET_BYTES))
 
-        def rows() -> pa.RecordBatch:
-            langs, words = zip(*names)
-            return pa.RecordBatch.from_arrays([pa.array(np.fromiter(n, np.uint64, len(n)).view(np.int64)), pa.array(langs), pa.array(words),
-                                               pa.array(n.values(), pa.int64())], ["key", "lang", "word", "n"])
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        names: list[pa.Array] = []
+        langs: dict[str, int] = {}
+
+        def merged() -> None:
+            words = pa.concat_arrays(names)
+            key, n, lang, at = _added_up(*(np.concatenate(c) for c in zip(*held)), np.arange(len(words)))
+            held[:], names[:] = [(key, n, lang)], [words.take(pa.array(at))]
+
+        def passed_on() -> pa.RecordBatch:
+            """One row for each language and bucket. Words hold no line feeds, so these stand between them."""
+            merged()
+            key, n, lang = held[0]
+            group = lang * buckets + (key % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            sizes = np.unique(group, return_counts=True)[1]
+            lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), names[0].take(pa.array(order)))
+            dealt = ta.deal(group, {"key": key, "n": n})
+            group = dealt.column(0).to_numpy()
+            known = list(langs)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([known[k] for k in group // buckets], pa.string()), pa.array(group % buckets), *dealt.columns[1:],
+                 pc.binary_join(lists, pa.scalar(b"\n", pa.large_binary())).cast(pa.binary())], ["lang", "bucket", "key", "n", "words"])
 
         for batch in batches:
+            own = batch.column(1).dictionary_encode()
+            codes = np.array([langs.setdefault(x, len(langs)) for x in own.dictionary.to_pylist()], np.int64)[own.indices.to_numpy()]
             for s in streams(batch):
-                keys, at, times = np.unique(s.keys, return_index=True, return_counts=True)
-                for key, k, more in zip(keys.tolist(), at.tolist(), times.tolist()):
-                    if key in n:
-                        n[key] += more
-                    else:
-                        n[key] = more
-                        names.append((batch.column(1)[s.first + int(s.words.doc[k])].as_py(), s.data[s.words.starts[k]:s.words.ends[k]].tobytes().decode("utf-8")))
-                if len(n) > HELD:
-                    yield rows()
-                    n.clear()
-                    names.clear()
-        if n:
-            yield rows()
-
-    return (docs.mapInArrow(count, "key long, lang string, word string, n long")
-            .groupBy("key", "lang", "word").agg(F.sum("n").alias("n")))
+                key, n, at = _added_up(s.keys, np.ones(len(s.keys), np.int64), np.arange(len(s.keys)))
+                held.append((key, n, codes[s.first + s.words.doc[at]]))
+                names.append(s.texts(at))
+                if sum(len(h[0]) for h in held) > HELD_WORDS:
+                    merged()
+                    if len(held[0][0]) > HELD_WORDS // 2:
+                        yield passed_on()
+                        held, names = [], []
+        if held:
+            yield passed_on()
+
+    def add_up(table: pa.Table) -> pa.Table:
+        key = ta.gathered(table["key"], np.uint64)
+        key, n, at = _added_up(key, ta.gathered(table["n"], np.int64), np.arange(len(key)))
+        words = b"\n".join(table["words"].to_pylist()).split(b"\n")
+        often = n >= LEAST
+        return pa.table({"lang": pa.array([table["lang"][0].as_py()] * (int(often.sum()) + 1), pa.string()),
+                         "key": pa.array([*key[often].view(np.int64).tolist(), None], pa.int64()),
+                         "word": pa.array([*(words[k].decode("utf-8") for k in at[often].tolist()), None], pa.string()),
+                         "n": pa.array([*n[often].tolist(), int(n[~often].sum())], pa.int64())})
+
+    return (docs.mapInArrow(spread, "lang string, bucket long, key binary, n binary, words binary")
+            .groupBy("lang", "bucket").applyInArrow(add_up, "lang string, key long, word string, n long"))
 
 
 def _bitmap(rows: DataFrame) -> np.ndarray:
@@ -197,36 +238,40 @@ def busy_windows(docs: DataFrame, buckets: int, word_bits, pair_bits=None) -> Da
 
 
 def candidate_phrases(docs: DataFrame, buckets: int, word_bits, busy_bits) -> DataFrame:
-    """``words`` of all different busy windows."""
+    """``words`` of all different busy windows that occur LEAST times.
+
+    Busy windows share places in their map with rare ones, the more so the larger the corpus. Counting them by
+    their whole hashes leaves out the rare ones, so that the tries grow with the phrases they are to find.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
+        held: list[tuple[np.ndarray, ...]] = []
 
-        def passed_on() -> pa.RecordBatch:
-            key, words = np.fromiter(held, np.uint64, len(held)), np.array(list(held.values()))
-            return ta.deal((key % np.uint64(buckets)).astype(np.int64), {"key": key, "words": words})
+        def passed_on(key: np.ndarray, n: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+            return ta.deal((key % np.uint64(buckets)).astype(np.int64), {"key": key, "n": n, "words": words})
 
         for batch in batches:
             for s in streams(batch):
                 words = s.separated()
                 for width, at, keys in _linked_windows(words, word_bits.value, busy_bits.value):
                     busy = _marked(busy_bits.value, keys)
-                    keys, first = np.unique(keys[busy], return_index=True)
-                    for key, k in zip(keys.tolist(), at[busy][first].tolist()):
-                        if key not in held:
-                            held[key] = np.pad(words[k:k + width], (0, LONGEST - width))
-                if len(held) > HELD:
-                    yield passed_on()
-                    held.clear()
+                    key, n, first = _added_up(keys[busy], np.ones(int(busy.sum()), np.int64), at[busy])
+                    held.append((key, n, np.pad(words[first[:, None] + np.arange(width)], ((0, 0), (0, LONGEST - width)))))
+                if sum(len(h[0]) for h in held) > HELD:
+                    held = [_joined(held)]
+                    if len(held[0][0]) > HELD // 2:
+                        yield passed_on(*held[0])
+                        held = []
         if held:
-            yield passed_on()
+            yield passed_on(*_joined(held))
 
-    def different(table: pa.Table) -> pa.Table:
-        _, at = np.unique(ta.gathered(table["key"], np.uint64), return_index=True)
-        return pa.table({"words": _lists(ta.gathered(table["words"], np.uint64).reshape(-1, LONGEST)[at])})
+    def frequent(table: pa.Table) -> pa.Table:
+        key = ta.gathered(table["key"], np.uint64)
+        _, n, at = _added_up(key, ta.gathered(table["n"], np.int64), np.arange(len(key)))
+        return pa.table({"words": _lists(ta.gathered(table["words"], np.uint64).reshape(-1, LONGEST)[at[n >= LEAST]])})
 
-    return (docs.mapInArrow(spread, "bucket long, key binary, words binary")
-            .groupBy("bucket").applyInArrow(different, "words array<long>"))
+    return (docs.mapInArrow(spread, "bucket long, key binary, n binary, words binary")
+            .groupBy("bucket").applyInArrow(frequent, "words array<long>"))
 
 
 def _lists(words: np.ndarray) -> pa.Array:
@@ -375,7 +420,7 @@ def mine_collocations(docs: DataFrame) -> DataFrame:
     texts = docs.select("text", lang.alias("lang"))
     words = stored(count_words(texts))
     totals = stored(words.groupBy("lang").agg(F.sum("n").alias("n")))
-    frequent = stored(words.where(F.col("n") >= LEAST))
+    frequent = stored(words.where("word is not null"))
     buckets = max(1, -(-(totals.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS))
 
     word_bits = sc.broadcast(_bitmap(frequent))

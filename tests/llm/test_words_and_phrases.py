@@ -63,6 +63,13 @@ def test_forms_are_followed_to_the_last(spark):
     assert found == {f"w{k}": "w11" for k in range(11)} | {"x": "y"}
 
 
+def test_crowded_maps_add_no_candidates(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "LEAST", 3)
+    docs = spark.createDataFrame([(f"red fox {i} ran {i + 50}", "en") for i in range(5)], "text string, lang string")
+    full = spark.sparkContext.broadcast(np.full(collocations.FILTER_BITS // 8, 255, np.uint8))
+    assert collocations.candidate_phrases(docs, 2, full, full).count() == 1
+
+
 @pytest.mark.parametrize("least, shard", [(100, 1_000_000), (6, 150)])
 def test_collocations(docs, monkeypatch, least, shard):
     monkeypatch.setattr(collocations, "LEAST", least)
