@@ -40,9 +40,11 @@ class BinSpec:
         return max(len(self.edges) - 1, 0)
 
 
-def value_counts(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Distinct ``(feature, value)`` pairs with their row counts; null values kept as one group each."""
-    return long_form(df, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+def value_counts(df: DataFrame, features: Sequence[str], label: str | None = None) -> DataFrame:
+    """Distinct ``(feature, value)`` pairs with their row counts ``n``; null values kept as one group each.
+    With a ``label``, ``bad`` is its sum over the rows."""
+    bad = [F.sum(label).cast("long").alias("bad")] if label else []
+    return long_form(df, features, [label] if label else []).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"), *bad)
 
 
 def medians(counts: DataFrame) -> DataFrame:
@@ -192,17 +194,6 @@ def bin_rows(specs: dict[str, BinSpec]) -> list[tuple]:
     return rows
 
 
-def training_bin(value: Column, edges: Sequence[float]) -> Column:
-    """Bin number on exact edges, right-closed, the first bin also holding its lower edge;
-    null outside [first, last] or for a null value."""
-    if len(edges) < 2:
-        return F.lit(None).cast("int")
-    expr = F.when(value.isNull() | (value < edges[0]) | (value > edges[-1]), F.lit(None).cast("int"))
-    for i in range(1, len(edges) - 1):
-        expr = expr.when(value <= edges[i], F.lit(i - 1))
-    return expr.otherwise(F.lit(len(edges) - 2))
-
-
 def published_bin(value: Column, lowers: Sequence[float], uppers: Sequence[float]) -> Column:
     """Bin number of the level with ``lower < value <= upper``; null for null, NaN or no match."""
     v = nan_to_null(value.cast("double"))
@@ -210,9 +201,3 @@ def published_bin(value: Column, lowers: Sequence[float], uppers: Sequence[float
     for i, (lo, hi) in enumerate(zip(lowers, uppers)):
         expr = expr.when((v > lo) & (v <= hi), F.lit(i))
     return expr.otherwise(F.lit(None).cast("int"))
-
-
-def filled_value(col: str, median: float | None) -> Column:
-    """Raw value as double, NaN as null, with nulls taking the training median."""
-    v = nan_to_null(F.col(col).cast("double"))
-    return v if median is None else F.coalesce(v, F.lit(float(median)))

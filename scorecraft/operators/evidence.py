@@ -1,8 +1,7 @@
 """Weight of Evidence: level counts, WOE, Information Value, monotonicity and re-binning.
 
-Every statistic here comes from one count table ``(feature, level, total, bad, good)`` built in a
-single pass over the rows: each row is unpivoted into its level per feature and the pairs are
-aggregated with a map-side partial step. WOE, IV, bad rates, monotonicity and the constant-feature
+Every statistic here comes from one count table ``(feature, level, total, bad, good)``: texts are counted
+in a pass over the rows, and bins add up the counts of the distinct values that they were fitted on. WOE, IV, bad rates, monotonicity and the constant-feature
 check are small computations over that table, so the number of scans does not grow with the
 number of features.
 """
@@ -19,22 +18,27 @@ from pyspark.sql import functions as F
 from scorecraft import TARGET
 from scorecraft.functions import isotonic
 from scorecraft.functions import sqltext as sq
-from scorecraft.operators.binning import BinSpec, filled_value, training_bin
+from scorecraft.operators.binning import BinSpec
 
 IV_EPS = 1e-6
 
 
-def level_columns(df: DataFrame, specs: dict[str, BinSpec], categorical: Sequence[str]) -> list[tuple[str, Column]]:
-    """Per feature, the training level of a row as text: the bin number of the median-filled value
-    on exact edges, or the exact category (null kept)."""
-    out = []
-    for f, s in specs.items():
-        if s.method == "skip":
-            continue
-        out.append((f, training_bin(filled_value(f, s.median), s.edges).cast("string")))
-    for f in categorical:
-        out.append((f, F.col(f).cast("string")))
-    return out
+def bin_counts(values: DataFrame, specs: dict[str, BinSpec]) -> DataFrame:
+    """Total, bad and good rows per numeric feature and training bin, from the counts of its distinct values.
+
+    Missing values take the median; bins lie on exact edges and are written as text.
+    """
+    fitted = {f: s for f, s in specs.items() if s.method != "skip"}
+    of = lambda kind, by: F.try_element_at(F.create_map(*(c for f, v in by.items() for c in (F.lit(f), v.cast(kind)))), F.col("feature"))
+    if not fitted:
+        return values.select("feature", F.lit("").alias("level"), *(F.lit(0).cast("long").alias(c) for c in ("total", "bad", "good"))).limit(0)
+    edges = of("array<double>", {f: F.array(*map(F.lit, s.edges)) for f, s in fitted.items()})
+    rows = values.filter(F.col("feature").isin(*fitted)).select(
+        "feature", F.coalesce("value", of("double", {f: F.lit(s.median) for f, s in fitted.items()})).alias("_v"), edges.alias("_edges"), "n", "bad")
+    inner = F.slice("_edges", F.lit(2), F.size("_edges") - 2)
+    level = F.when(F.col("_v").between(F.get("_edges", F.lit(0)), F.element_at("_edges", -1)), F.size(F.filter(inner, lambda e: e < F.col("_v"))))
+    return rows.groupBy("feature", level.cast("string").alias("level")).agg(
+        F.sum("n").alias("total"), F.sum("bad").alias("bad")).withColumn("good", F.col("total") - F.col("bad"))
 
 
 def good_bad_counts(df: DataFrame, levels: list[tuple[str, Column]], label: str = TARGET) -> DataFrame:
@@ -186,12 +190,6 @@ def training_bin_woe_sql(feature: str, spec: BinSpec, bins: BinWoe) -> str:
     edges; anything outside, and every row of a skipped feature, is 0."""
     if spec.method == "skip":
         return "0.0D"
-    v = sq.clean_double(feature)
-    if spec.median is not None:
-        v = f"coalesce({v}, {sq.double(spec.median)})"
     woe = bins.woe.get(feature, {})
-    outside = f"{v} IS NULL OR {v} < {sq.double(spec.edges[0])} OR {v} > {sq.double(spec.edges[-1])}"
-    branches = [(outside, "0.0D")] + [
-        (f"{v} <= {sq.double(spec.edges[i])}", sq.double(woe.get(i - 1, 0.0))) for i in range(1, len(spec.edges) - 1)
-    ]
-    return sq.case(branches, sq.double(woe.get(spec.n_bins - 1, 0.0)))
+    levels = [(lo, hi, sq.double(woe.get(i, 0.0))) for i, (lo, hi) in enumerate(zip(spec.edges, spec.edges[1:]))]
+    return sq.step(feature, levels, "0.0D", True, spec.median)

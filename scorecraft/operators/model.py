@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,30 +15,58 @@ from scorecraft import TARGET
 from scorecraft.functions import sqltext as sq
 
 
-def _moments(encoded: DataFrame, features: Sequence[str], label: str, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Gradient and Hessian of the summed log loss at ``beta`` (intercept first), and the loss,
-    from one aggregation over the rows: 1 + k + k(k + 1) / 2 sums for k features.
+def block_sums(rows: DataFrame, columns: Sequence[str], size: int, of_block: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all rows of ``size`` figures that ``of_block`` finds for a block of them at once.
 
-    The log-odds and probability are projected once per row and the sums are stated as SQL text,
-    so building each step's plan costs a handful of calls into the JVM rather than hundreds.
+    A block is a matrix with one column of doubles for each of ``columns``. Tasks add up their blocks and Spark
+    adds up the tasks, so only the ``size`` sums reach the driver.
     """
-    cols = [f"`{f}`" for f in features]
-    z = " + ".join([sq.double(beta[0])] + [f"{sq.double(b)} * {c}" for b, c in zip(beta[1:], cols)])
-    rows = encoded.selectExpr(*cols, f"CAST(`{label}` AS DOUBLE) AS _y", f"{z} AS _z").selectExpr(
-        *cols, "_y", "_z", "1.0D / (1.0D + exp(-_z)) AS _p")
-    xs = ["1.0D"] + cols
-    k = len(xs)
-    aggs = [f"sum((_p - _y) * {x}) AS g{i}" for i, x in enumerate(xs)]
-    aggs += [f"sum(_p * (1.0D - _p) * {xs[i]} * {xs[j]}) AS h{i}_{j}" for i in range(k) for j in range(i, k)]
-    # log(1 + exp(z)) - y z, written to stay finite for large |z|.
-    aggs.append("sum(greatest(_z, 0.0D) + log1p(exp(-abs(_z))) - _y * _z) AS loss")
-    row = rows.selectExpr(*aggs).first()
-    g = np.array([row[f"g{i}"] for i in range(k)], dtype=float)
+    def added(batches):
+        total = np.zeros(size)
+        for batch in batches:
+            total += of_block(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]))
+        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in total], [f"s{i}" for i in range(size)])
+
+    parts = rows.select(*(F.col(sq.ident(c)).cast("double") for c in columns)).mapInArrow(
+        added, ", ".join(f"s{i} double" for i in range(size)))
+    return np.array(parts.agg(*(F.sum(f"s{i}") for i in range(size))).first(), dtype=float)
+
+
+def _moments(encoded: DataFrame, features: Sequence[str], label: str, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Gradient and Hessian of the summed log loss at ``beta`` (intercept first), and the loss,
+    from one aggregation over the rows: 1 + k + k(k + 1) / 2 sums for k coefficients."""
+    k = len(beta)
+    upper = np.triu_indices(k)
+
+    def of_block(block):
+        x, y = np.column_stack([np.ones(len(block)), block[:, :-1]]), block[:, -1]
+        z = x @ beta
+        small = np.exp(-np.abs(z))
+        p = np.where(z >= 0, 1.0, small) / (1.0 + small)
+        hessian = (x * (p * (1.0 - p))[:, None]).T @ x
+        # log(1 + exp(z)) - y z, written to stay finite for large |z|.
+        loss = np.sum(np.maximum(z, 0.0) + np.log1p(small) - y * z)
+        return np.concatenate([x.T @ (p - y), hessian[upper], [loss]])
+
+    sums = block_sums(encoded, [*features, label], k + len(upper[0]) + 1, of_block)
     h = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            h[i, j] = h[j, i] = row[f"h{i}_{j}"]
-    return g, h, float(row["loss"])
+    h[upper] = sums[k:-1]
+    return sums[:k], np.triu(h) + np.triu(h, 1).T, float(sums[-1])
+
+
+def correlations(encoded: DataFrame, features: Sequence[str], means: Sequence[float]) -> np.ndarray:
+    """Pearson correlation of every two columns, given their means, from one pass over the rows."""
+    k, centre = len(features), np.array(means, dtype=float)
+
+    def of_block(block):
+        x = block - centre
+        return np.concatenate([(x.T @ x).ravel(), x.sum(axis=0), [len(x)]])
+
+    sums = block_sums(encoded, features, k * k + k + 1, of_block)
+    rest = sums[k * k:-1]  # What rounding has left of the means.
+    cov = sums[:k * k].reshape(k, k) - np.outer(rest, rest) / sums[-1]
+    spread = np.sqrt(np.diag(cov))
+    return np.clip(cov / np.outer(spread, spread), -1.0, 1.0)
 
 
 def fit_logistic(encoded: DataFrame, features: Sequence[str], label: str = TARGET,

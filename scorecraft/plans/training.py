@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from scorecraft.operators.bundle import METRICS_SCHEMA, bundle_tables, write_bun
 from scorecraft.operators.metrics import psi_by_group, psi_shares, rounded_score, side_metrics
 from scorecraft.operators.model import fit_logistic
 from scorecraft.operators.scoring import NumericLevel, Scorecard
-from scorecraft.session import cut_lineage, stored
+from scorecraft.session import stored
 
 
 @dataclass
@@ -61,19 +62,22 @@ class WoeFit:
 def fit_woe(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
             categorical: Sequence[str] = CATEGORICAL_FEATURES, label: str = TARGET,
             q: int = 10, rebin: bool = False) -> WoeFit:
-    """Bin, count and encode in two passes over the rows (one for distinct values, one for levels)."""
+    """Bin, count and encode in two passes over the rows (one for distinct numbers, one for texts)."""
     specs: dict[str, BinSpec] = {}
+    parts = []
+    if categorical:
+        parts.append(ev.good_bad_counts(rows, [(f, F.col(f).cast("string")) for f in categorical], label).transform(stored))
     if numeric:
-        counts_by_value = value_counts(rows, numeric).transform(stored)
-        specs = fit_bins(rows, numeric, q, counts=counts_by_value)
-    level_cols = ev.level_columns(rows, specs, categorical)
-    counts = ev.good_bad_counts(rows, level_cols, label).transform(stored)
+        values = value_counts(rows, numeric, label).transform(stored)
+        specs = fit_bins(rows, numeric, q, counts=values.drop("bad"))
+        parts.append(ev.bin_counts(values, specs))
+    counts = reduce(DataFrame.unionByName, parts).transform(stored)
     rebinned, original = None, None
     if rebin:
         rebinned = ev.monotonic_rebin(ev.bad_rates(counts, list(specs))).transform(stored)
         original = specs
         specs = ev.merged_specs(specs, rebinned.collect())
-        counts = ev.good_bad_counts(rows, ev.level_columns(rows, specs, categorical), label).transform(stored)
+        counts = reduce(DataFrame.unionByName, [*parts[:-1], ev.bin_counts(values, specs)]).transform(stored)
     woe = ev.woe_table(counts).transform(stored)
     bins = ev.BinWoe.from_table(woe, specs)
     enc_levels = ev.encoded_levels(counts, woe).transform(stored)
@@ -88,6 +92,7 @@ class TrainedScorecard:
     fit: WoeFit
     card: Scorecard
     n_train: int
+    encoded: DataFrame  # the label and one WOE column per final feature of every training row
 
 
 def build_scorecard(fit: WoeFit, intercept: float, coefs: Sequence[float], n_train: int,
@@ -119,12 +124,13 @@ def build_scorecard(fit: WoeFit, intercept: float, coefs: Sequence[float], n_tra
 def train_scorecard(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
                     categorical: Sequence[str] = CATEGORICAL_FEATURES, label: str = TARGET,
                     q: int = 10, rebin: bool = False) -> TrainedScorecard:
-    """Fit bins and WOE on ``rows``, drop constant encodings, fit the penalised regression."""
-    rows = rows.transform(stored)
+    """Fit bins and WOE on ``rows``, drop constant encodings, fit the penalised regression.
+
+    ``rows`` are read several times, so they should come from a stored table."""
     fit = fit_woe(rows, numeric, categorical, label, q, rebin)
-    encoded = cut_lineage(fit.encoded(rows, [label], fit.kept))
+    encoded = fit.encoded(rows, [label], fit.kept).transform(stored)
     intercept, coefs, n = fit_logistic(encoded, fit.kept, label)
-    return TrainedScorecard(fit, build_scorecard(fit, intercept, coefs, n, label), n)
+    return TrainedScorecard(fit, build_scorecard(fit, intercept, coefs, n, label), n, encoded)
 
 
 def coefficient_rows(t: TrainedScorecard) -> DataFrame:
@@ -163,13 +169,13 @@ def card_tables(t: TrainedScorecard, model_id: int, status: str = "challenger",
     return models, levels_df.unionByName(texts, allowMissingColumns=True)
 
 
-def training_pd(fit: WoeFit, card: Scorecard, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` and the pd of training rows from their training encoding (median fill, exact edges)."""
-    z = sq.weighted_sum(card.intercept, [(c, sq.ident(f)) for _, f, _, c in card.ordered])
-    return fit.encoded(rows, keep, [f for _, f, _, _ in card.ordered]).select(*keep, F.expr(sq.logistic(z)).alias("pd"))
+def training_pd(t: TrainedScorecard, label: str = TARGET) -> DataFrame:
+    """Label and pd of every training row from its training encoding (median fill, exact edges)."""
+    z = sq.weighted_sum(t.card.intercept, [(c, sq.ident(f)) for _, f, _, c in t.card.ordered])
+    return t.encoded.select(label, F.expr(sq.logistic(z)).alias("pd"))
 
 
-def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, model_id: int, root: str,
+def publish(t: TrainedScorecard, test_rows: DataFrame, model_id: int, root: str,
             label: str = TARGET) -> dict[str, DataFrame]:
     """Write the bundle of a trained scorecard under ``root``: model, features, bins, woe, metrics
     (train and test AUC and KS, score PSI) and IV, plus the monotonicity report of its bins.
@@ -177,11 +183,11 @@ def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, mo
     Training rows are scored with their training encoding and test rows with the published
     bins, as the fit and later scoring see them.
     """
-    spark = train_rows.sparkSession
+    spark = test_rows.sparkSession
     models, levels = card_tables(t, model_id)
     tables = bundle_tables(models, levels)
     side = lambda name, rows: rows.select(F.lit(name).alias("sample"), label, rounded_score(F.col("pd")).alias("score"))
-    scored = side("train", training_pd(t.fit, t.card, train_rows, [label])).unionByName(
+    scored = side("train", training_pd(t, label)).unionByName(
         side("test", lookup.score(test_rows, t.card, t.fit.categories()))).transform(stored)
     auc_df, ks_df, quantiles = side_metrics(scored, (), "sample", "score", label)
     auc = {r["sample"]: r["auc"] for r in auc_df.collect()}
@@ -200,8 +206,7 @@ def publish(t: TrainedScorecard, train_rows: DataFrame, test_rows: DataFrame, mo
 
 def train_split_and_save(split: DataFrame, model_id: int, root: str, label: str = TARGET, rebin: bool = False) -> TrainedScorecard:
     """Train on the rows whose ``sample`` is train, measure on the others and save the bundle under ``root``."""
-    split = split.transform(stored)
-    train_rows = split.filter(F.col("sample") == "train")
-    t = train_scorecard(train_rows, label=label, rebin=rebin)
-    publish(t, train_rows, split.filter(F.col("sample") == "test"), model_id, root, label)
+    split = split.select("sample", label, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES).transform(stored)
+    t = train_scorecard(split.filter(F.col("sample") == "train"), label=label, rebin=rebin)
+    publish(t, split.filter(F.col("sample") == "test"), model_id, root, label)
     return t
