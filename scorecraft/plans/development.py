@@ -18,12 +18,12 @@ from scorecraft.operators.binning import (
     approx_quantile_edges, bin_rows, filled_counts, fit_bins, medians, profile_filled, quantile_edges,
     value_counts,
 )
-from scorecraft.operators.model import fit_logistic
+from scorecraft.operators.model import correlations, fit_logistic
 from scorecraft.operators.sampling import stratified_split as split_rows
 from scorecraft.plans.sql_fragments import DEVELOPMENT_SAMPLE_SQL, clean_double, numeric_long
 from scorecraft.plans.bundles import next_model_id, score_requests_with
 from scorecraft.plans.training import TrainedScorecard, coefficient_rows, fit_woe, train_split_and_save
-from scorecraft.session import cut_lineage, scratch_path, stored
+from scorecraft.session import scratch_path, stored
 from scorecraft.sources.tables import read_table
 
 KEY = "application_id"
@@ -231,12 +231,14 @@ def feature_correlation(spark: SparkSession, base: str) -> DataFrame:
     Strongly correlated features carry the same information, and the fit splits its weight between them."""
     sample = dev_sample(spark, base)
     fit = fit_woe(sample)
-    pairs = list(combinations(sorted(fit.kept), 2))
-    if not pairs:
-        return spark.createDataFrame([], "feature_a string, feature_b string, correlation double")
-    one_row = fit.encoded(sample, (), fit.kept).agg(F.array(*(
-        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.corr(a, b).alias("correlation")) for a, b in pairs)).alias("all"))
-    return one_row.select(F.inline("all"))
+    names = sorted(fit.kept)
+    found = []
+    if len(names) > 1:
+        means = {r["feature"]: r["mean"] for r in fit.enc_levels.groupBy("feature").agg(
+            (F.sum(F.col("enc") * F.col("total")) / F.sum("total")).alias("mean")).collect()}
+        table = correlations(fit.encoded(sample, (), names), names, [means[f] for f in names])
+        found = [(names[i], names[j], float(table[i, j])) for i, j in combinations(range(len(names)), 2)]
+    return spark.createDataFrame(found, "feature_a string, feature_b string, correlation double")
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
@@ -246,7 +248,7 @@ def stratified_split(spark: SparkSession, base: str) -> DataFrame:
 def logistic_fit(spark: SparkSession, base: str) -> DataFrame:
     d = dev_sample(spark, base)
     fit = fit_woe(d)
-    enc = cut_lineage(fit.encoded(d, [TARGET], fit.kept))
+    enc = fit.encoded(d, [TARGET], fit.kept).transform(stored)
     intercept, coefs, _ = fit_logistic(enc, fit.kept)
     rows = [("intercept", intercept)] + list(zip(fit.kept, coefs))
     return spark.createDataFrame(rows, "term string, coefficient double")
