@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorecraft.operators import lookup
 from scorecraft.operators import scoring as sc
 from scorecraft.operators.bundle import BUNDLE_TABLES, bundle_checks, bundle_tables, published_form, read_bundle, write_bundle
+from scorecraft.operators.prepare import reduce_repeats
 from scorecraft.plans.scoring import published_tables, unique_requests
 from scorecraft.session import scratch_path, stored
 from scorecraft.sources.tables import read_table
@@ -57,7 +58,7 @@ def score_requests_with(root: str, requests: DataFrame) -> DataFrame:
     """
     spark = requests.sparkSession
     card, categories = load_bundle(spark, root)
-    scored = lookup.score(earliest_copies(requests), card, categories)
+    scored = lookup.score(reduce_repeats(requests, "request_id", earliest_copies), card, categories)
     return scored.select("request_id", "pd").transform(stored)
 
 

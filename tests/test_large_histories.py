@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from scorecraft import CATEGORICAL_FEATURES
-from scorecraft.operators import evidence, sampling
+from scorecraft.operators import evidence, prepare, sampling
 from scorecraft.operators import scoring as sc
 from scorecraft.operators.binning import BinSpec, value_counts
 from scorecraft.operators.model import correlations
@@ -79,3 +79,17 @@ def test_each_year_encodes_its_training_rows_once(spark, monkeypatch):
     monkeypatch.setattr(training.WoeFit, "encoded", lambda self, *a: encoded.append(1) or inner(self, *a))
     out = upkeep.walk_forward(history(spark)).collect()
     assert len(out) == len(encoded) == 2 and all(0 < r["auc"] <= 1 for r in out)
+
+
+def test_only_records_with_a_repeated_key_are_reduced(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, "a"), (2, 1, "b"), (2, 2, "c"), (3, 1, None), (None, 1, "d"), (None, 3, "e")], "k long, t int, s string")
+    reduced = []
+
+    def latest(df):
+        reduced.extend(df.collect())
+        return prepare.latest_per_key(df, "k", ["t"])
+
+    out = prepare.reduce_repeats(rows, "k", latest)
+    assert {tuple(r) for r in out.collect()} == {(1, 1, "a"), (2, 2, "c"), (3, 1, None), (None, 3, "e")}
+    assert sorted(r["s"] for r in reduced) == ["b", "c", "d", "e"]
