@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, TARGET
@@ -19,7 +19,7 @@ from scorecraft.operators.binning import (
     value_counts,
 )
 from scorecraft.operators.model import correlations, fit_logistic
-from scorecraft.operators.sampling import stratified_split as split_rows
+from scorecraft.operators.sampling import hash_start, stratified_split as split_rows
 from scorecraft.plans.sql_fragments import DEVELOPMENT_SAMPLE_SQL, clean_double, numeric_long
 from scorecraft.plans.bundles import next_model_id, score_requests_with
 from scorecraft.plans.training import TrainedScorecard, coefficient_rows, fit_woe, train_split_and_save
@@ -48,11 +48,12 @@ def _feature_order(spark: SparkSession, features) -> DataFrame:
     return spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _pos int")
 
 
-def sample_and_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """The development sample, from one reduction of the history. Records whose label is not valid are
-    written to a quarantine table beside it."""
-    latest = prepare.latest_records(applications(spark, base)).transform(stored)
-    prepare.quarantined(latest).write.parquet(scratch_path(spark, "label_quarantine"))
+def sample_and_quarantine(spark: SparkSession, base: str, *more: Column) -> DataFrame:
+    """The development sample and the columns ``more``, from one reduction of the history. Records whose label
+    is not valid are written to a quarantine table beside it."""
+    records = prepare.latest_records(applications(spark, base))
+    latest = records.select("*", *more).transform(stored)
+    prepare.quarantined(latest.select(*records.columns)).write.parquet(scratch_path(spark, "label_quarantine"))
     return latest.filter(prepare.label_is_valid())
 
 
@@ -242,7 +243,8 @@ def feature_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
-    return split_rows(dev_sample(spark, base).select(KEY, TARGET), KEY, TARGET, 0.3, 42)
+    sample = prepare.development_sample(applications(spark, base)).select(KEY, TARGET, hash_start(KEY, 42))
+    return split_rows(sample.transform(stored), KEY, TARGET, 0.3, 42)
 
 
 def logistic_fit(spark: SparkSession, base: str) -> DataFrame:
@@ -256,7 +258,7 @@ def logistic_fit(spark: SparkSession, base: str) -> DataFrame:
 
 def train_and_save(spark: SparkSession, base: str, root: str, rebin: bool = False) -> TrainedScorecard:
     """Train on the training side of the labelled history and save the bundle under ``root``."""
-    sample = sample_and_quarantine(spark, base)
+    sample = sample_and_quarantine(spark, base, hash_start(KEY, 42))
     prepare.require_two_classes(sample)
     return train_split_and_save(split_rows(sample, KEY, TARGET, 0.3, 42), next_model_id(spark, base), root, rebin=rebin)
 

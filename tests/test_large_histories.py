@@ -93,3 +93,9 @@ def test_only_records_with_a_repeated_key_are_reduced(spark):
     out = prepare.reduce_repeats(rows, "k", latest)
     assert {tuple(r) for r in out.collect()} == {(1, 1, "a"), (2, 2, "c"), (3, 1, None), (None, 3, "e")}
     assert sorted(r["s"] for r in reduced) == ["b", "c", "d", "e"]
+
+
+def test_stored_hash_starts_give_the_same_split(spark):
+    rows = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(5000)], "application_id long, loan_status int")
+    split = lambda df: sorted(map(tuple, sampling.stratified_split(df).collect()))
+    assert split(rows.select("*", sampling.hash_start())) == split(rows)
