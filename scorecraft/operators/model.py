@@ -70,13 +70,15 @@ def correlations(encoded: DataFrame, features: Sequence[str], means: Sequence[fl
 
 
 def fit_logistic(encoded: DataFrame, features: Sequence[str], label: str = TARGET,
-                 max_iter: int = 100, tol: float = 1e-9) -> tuple[float, list[float], int]:
+                 max_iter: int = 100, tol: float = 1e-9,
+                 start: tuple[float, dict[str, float]] | None = None) -> tuple[float, list[float], int]:
     """Minimise ``sum(log loss) + |w|^2 / 2`` with an unpenalised intercept on unscaled columns.
 
     Newton's method: each step is one distributed aggregation of the gradient and Hessian (the
     rows never leave the executors; only k + 1 + (k + 1)(k + 2) / 2 numbers reach the driver) and a
     (k + 1)-sized solve. The objective is strictly convex, so steps are damped only when they fail
-    to decrease it; iteration stops when every gradient component is below ``tol * n``.
+    to decrease it; iteration stops when every gradient component is below ``tol * n``. A fit on similar rows can
+    lend its intercept and coefficients as ``start``, which saves steps.
     Returns (intercept, coefficients in ``features`` order, training rows).
     """
     stats = encoded.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("bad")).first()
@@ -88,6 +90,8 @@ def fit_logistic(encoded: DataFrame, features: Sequence[str], label: str = TARGE
     k = len(features)
     beta = np.zeros(k + 1)
     beta[0] = math.log(bad / (n - bad))
+    if start:
+        beta[:] = [start[0], *(start[1].get(f, 0.0) for f in features)]
     penalty = np.ones(k + 1)
     penalty[0] = 0.0
 

@@ -15,7 +15,7 @@ from scorecraft.operators import evidence as ev
 from scorecraft.operators import lookup
 from scorecraft.operators.binning import BinSpec, fit_bins, published_edges, value_counts
 from scorecraft.operators.bundle import METRICS_SCHEMA, bundle_tables, write_bundle
-from scorecraft.operators.metrics import psi_by_group, psi_shares, rounded_score, side_metrics
+from scorecraft.operators.metrics import rounded_score, score_counts, split_metrics
 from scorecraft.operators.model import fit_logistic
 from scorecraft.operators.scoring import NumericLevel, Scorecard
 from scorecraft.session import stored
@@ -59,16 +59,30 @@ class WoeFit:
         return ev.bad_rates(self.counts, list(self.specs))
 
 
+def level_counts(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str = TARGET,
+                 by: Sequence[str] = ()) -> tuple[DataFrame | None, DataFrame | None]:
+    """What a fit counts, per value of ``by``: rows and their labels for every exact text and every distinct number."""
+    apart = {"by": by} if by else {}
+    texts = values = None
+    if categorical:
+        texts = ev.good_bad_counts(rows, [(f, F.col(f).cast("string")) for f in categorical], label, **apart).transform(stored)
+    if numeric:
+        values = value_counts(rows, numeric, label, **apart).transform(stored)
+    return texts, values
+
+
 def fit_woe(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
             categorical: Sequence[str] = CATEGORICAL_FEATURES, label: str = TARGET,
-            q: int = 10, rebin: bool = False) -> WoeFit:
-    """Bin, count and encode in two passes over the rows (one for distinct numbers, one for texts)."""
+            q: int = 10, rebin: bool = False, counted: tuple[DataFrame, DataFrame] | None = None) -> WoeFit:
+    """Bin, count and encode in two passes over the rows (one for distinct numbers, one for texts).
+
+    The passes are spared where ``counted`` holds their stored results, as ``level_counts`` returns them."""
     specs: dict[str, BinSpec] = {}
     parts = []
+    texts, values = counted or level_counts(rows, numeric, categorical, label)
     if categorical:
-        parts.append(ev.good_bad_counts(rows, [(f, F.col(f).cast("string")) for f in categorical], label).transform(stored))
+        parts.append(texts)
     if numeric:
-        values = value_counts(rows, numeric, label).transform(stored)
         specs = fit_bins(rows, numeric, q, counts=values.drop("bad"))
         parts.append(ev.bin_counts(values, specs))
     counts = reduce(DataFrame.unionByName, parts).transform(stored)
@@ -123,13 +137,16 @@ def build_scorecard(fit: WoeFit, intercept: float, coefs: Sequence[float], n_tra
 
 def train_scorecard(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
                     categorical: Sequence[str] = CATEGORICAL_FEATURES, label: str = TARGET,
-                    q: int = 10, rebin: bool = False) -> TrainedScorecard:
+                    q: int = 10, rebin: bool = False, counted: tuple[DataFrame, DataFrame] | None = None,
+                    start: Scorecard | None = None) -> TrainedScorecard:
     """Fit bins and WOE on ``rows``, drop constant encodings, fit the penalised regression.
 
-    ``rows`` are read several times, so they should come from a stored table."""
-    fit = fit_woe(rows, numeric, categorical, label, q, rebin)
+    ``rows`` are read several times, so they should come from a stored table. The regression begins at the
+    coefficients of ``start``, if given, and ends at the same optimum from anywhere."""
+    fit = fit_woe(rows, numeric, categorical, label, q, rebin, counted)
     encoded = fit.encoded(rows, [label], fit.kept).transform(stored)
-    intercept, coefs, n = fit_logistic(encoded, fit.kept, label)
+    intercept, coefs, n = fit_logistic(
+        encoded, fit.kept, label, start=start and (start.intercept, {f: c for _, f, _, c in start.features}))
     return TrainedScorecard(fit, build_scorecard(fit, intercept, coefs, n, label), n, encoded)
 
 
@@ -188,16 +205,10 @@ def publish(t: TrainedScorecard, test_rows: DataFrame, model_id: int, root: str,
     tables = bundle_tables(models, levels)
     side = lambda name, rows: rows.select(F.lit(name).alias("sample"), label, rounded_score(F.col("pd")).alias("score"))
     scored = side("train", training_pd(t, label)).unionByName(
-        side("test", lookup.score(test_rows, t.card, t.fit.categories()))).transform(stored)
-    auc_df, ks_df, quantiles = side_metrics(scored, (), "sample", "score", label)
-    auc = {r["sample"]: r["auc"] for r in auc_df.collect()}
-    ks = {r["sample"]: r["ks"] for r in ks_df.collect()}
-    train_s, test_s = scored.filter(F.col("sample") == "train"), scored.filter(F.col("sample") == "test")
-    edges = {(): quantiles[("train",)]} if ("train",) in quantiles else {}
-    psi_rows = psi_by_group(psi_shares(train_s, test_s, (), (), edges, "score", 10), ()).collect() if edges else []
-    values = [("auc_train", auc.get("train")), ("auc_test", auc.get("test")), ("ks_train", ks.get("train")),
-              ("ks_test", ks.get("test")), ("psi", psi_rows[0]["psi"] if psi_rows else None)]
-    tables["metrics"] = spark.createDataFrame([(model_id, k, v) for k, v in values], METRICS_SCHEMA)
+        side("test", lookup.score(test_rows, t.card, t.fit.categories())))
+    found = split_metrics(score_counts(scored, ["sample"], "score", label).transform(stored)).first()
+    values = [(model_id, k, found[k]) for k in ("auc_train", "auc_test", "ks_train", "ks_test", "psi")]
+    tables["metrics"] = spark.createDataFrame(values, METRICS_SCHEMA)
     tables["iv"] = t.fit.iv().select(F.lit(model_id).cast("long").alias("model_id"), "feature", "iv")
     write_bundle(tables, root)
     ev.monotonicity(t.fit.bad_rates()).write.mode("overwrite").parquet(f"{root}/monotonicity")
@@ -205,8 +216,9 @@ def publish(t: TrainedScorecard, test_rows: DataFrame, model_id: int, root: str,
 
 
 def train_split_and_save(split: DataFrame, model_id: int, root: str, label: str = TARGET, rebin: bool = False) -> TrainedScorecard:
-    """Train on the rows whose ``sample`` is train, measure on the others and save the bundle under ``root``."""
-    split = split.select("sample", label, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES).transform(stored)
+    """Train on the rows whose ``sample`` is train, measure on the others and save the bundle under ``root``.
+
+    ``split`` is read several times, so it should come from a stored table."""
     t = train_scorecard(split.filter(F.col("sample") == "train"), label=label, rebin=rebin)
     publish(t, split.filter(F.col("sample") == "test"), model_id, root, label)
     return t

@@ -65,5 +65,5 @@ def train_from_csv_upload(spark: SparkSession, base: str) -> DataFrame:
     """Train the scorecard from raw upload lines and save its bundle with metrics, IV and monotonicity."""
     root = scratch_path(spark, "upload_training")
     rows = latest_upload_rows(ingest(upload_lines(spark, base), root))
-    split = stratified_split(rows, "application_id", TARGET, 0.3, 42)
+    split = stratified_split(rows, "application_id", TARGET, 0.3, 42).transform(stored)
     return coefficient_rows(train_split_and_save(split, next_model_id(spark, base), f"{root}/bundle"))

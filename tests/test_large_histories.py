@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from scorecraft import CATEGORICAL_FEATURES
-from scorecraft.operators import evidence, prepare, sampling
+from conftest import data_dir
+from scorecraft.operators import evidence, metrics, prepare, sampling
 from scorecraft.operators import scoring as sc
 from scorecraft.operators.binning import BinSpec, value_counts
 from scorecraft.operators.model import correlations
-from scorecraft.plans import training, upkeep
+from scorecraft.plans import training, upkeep, validation
 
 
 def card_of(edges):
@@ -99,3 +100,10 @@ def test_stored_hash_starts_give_the_same_split(spark):
     rows = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(5000)], "application_id long, loan_status int")
     split = lambda df: sorted(map(tuple, sampling.stratified_split(df).collect()))
     assert split(rows.select("*", sampling.hash_start())) == split(rows)
+
+
+def test_scores_are_counted_once_for_all_checks(spark, monkeypatch):
+    counted = []
+    inner = metrics.score_counts
+    monkeypatch.setattr(metrics, "score_counts", lambda *a: counted.append(1) or inner(*a))
+    assert validation.acceptance_gate(spark, data_dir()).count() > 0 and len(counted) == 1
