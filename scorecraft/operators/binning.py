@@ -40,11 +40,11 @@ class BinSpec:
         return max(len(self.edges) - 1, 0)
 
 
-def value_counts(df: DataFrame, features: Sequence[str], label: str | None = None) -> DataFrame:
+def value_counts(df: DataFrame, features: Sequence[str], label: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Distinct ``(feature, value)`` pairs with their row counts ``n``; null values kept as one group each.
-    With a ``label``, ``bad`` is its sum over the rows."""
+    With a ``label``, ``bad`` is its sum over the rows. Columns ``by`` are counted apart."""
     bad = [F.sum(label).cast("long").alias("bad")] if label else []
-    return long_form(df, features, [label] if label else []).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"), *bad)
+    return long_form(df, features, [*by, *([label] if label else [])]).groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("n"), *bad)
 
 
 def medians(counts: DataFrame) -> DataFrame:

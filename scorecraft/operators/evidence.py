@@ -41,12 +41,12 @@ def bin_counts(values: DataFrame, specs: dict[str, BinSpec]) -> DataFrame:
         F.sum("n").alias("total"), F.sum("bad").alias("bad")).withColumn("good", F.col("total") - F.col("bad"))
 
 
-def good_bad_counts(df: DataFrame, levels: list[tuple[str, Column]], label: str = TARGET) -> DataFrame:
-    """Total, bad and good rows per ``(feature, level)``, in one aggregation over all features."""
+def good_bad_counts(df: DataFrame, levels: list[tuple[str, Column]], label: str = TARGET, by: Sequence[str] = ()) -> DataFrame:
+    """Total, bad and good rows per ``(feature, level)`` and columns ``by``, in one aggregation over all features."""
     pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), c.alias("level")) for f, c in levels]))
     return (
-        df.select(F.col(label).alias("_y"), pairs.alias("_p"))
-        .groupBy(F.col("_p.feature").alias("feature"), F.col("_p.level").alias("level"))
+        df.select(*by, F.col(label).alias("_y"), pairs.alias("_p"))
+        .groupBy(*by, F.col("_p.feature").alias("feature"), F.col("_p.level").alias("level"))
         .agg(F.count(F.lit(1)).alias("total"), F.sum("_y").cast("long").alias("bad"))
         .withColumn("good", F.col("total") - F.col("bad"))
     )

@@ -107,3 +107,10 @@ def test_scores_are_counted_once_for_all_checks(spark, monkeypatch):
     inner = metrics.score_counts
     monkeypatch.setattr(metrics, "score_counts", lambda *a: counted.append(1) or inner(*a))
     assert validation.acceptance_gate(spark, data_dir()).count() > 0 and len(counted) == 1
+
+
+def test_levels_of_all_years_are_counted_in_one_pass(spark, monkeypatch):
+    counted = []
+    inner = evidence.good_bad_counts
+    monkeypatch.setattr(evidence, "good_bad_counts", lambda *a, **k: counted.append(1) or inner(*a, **k))
+    assert len(upkeep.walk_forward(history(spark)).collect()) == 2 and len(counted) == 1
